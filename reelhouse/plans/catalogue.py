@@ -42,7 +42,7 @@ def film_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same sets in SQL (DuckDB dialect), over views film_rows, landing_files
 # and language_codes. Parsing follows the rules of reelhouse.functions.parsing.
 
-def _sql_parse(column: str, type_name: str) -> str:
+def sql_parse(column: str, type_name: str) -> str:
     t = f"trim({column}, ' ')"
     if type_name == "double":
         return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
@@ -64,7 +64,7 @@ def _typed_select(alias: str = "") -> str:
     parts = []
     for c in RECORD_COLUMNS:
         if c in TYPED_COLUMNS:
-            parts.append(f"{_sql_parse(prefix + c, TYPED_COLUMNS[c])} AS {c}")
+            parts.append(f"{sql_parse(prefix + c, TYPED_COLUMNS[c])} AS {c}")
         else:
             parts.append(prefix + c)
     return ", ".join(parts)
