@@ -20,13 +20,16 @@ from reelhouse.layout import (
     GOLD_CLUSTER_COLUMNS,
     KEY,
     LIST_SEPARATOR,
+    RAW_COLUMNS,
     REQUIRED,
     SILVER_DROPPED,
+    SOURCE_FILE,
     TYPED_COLUMNS,
 )
 from reelhouse.operators.clean import cast_columns, ensure_key, filter_required, prune_columns
 from reelhouse.operators.layout import cluster_by_range
 from reelhouse.operators.multivalue import explode_multivalue
+from reelhouse.sources.csv_landing import csv_folder_ingest
 from reelhouse.sources.tables import Commit, MergeReport, TableStore, files_for
 
 BRONZE = "bronze.films"
@@ -47,6 +50,12 @@ class SilverRun:
     commits: list[Commit]
 
 
+def ingest_landing_folder(store: TableStore, folder: str, table: str = BRONZE) -> Commit:
+    """Overwrite Bronze with every direct `.csv` file of a landing folder, aligned by header names."""
+    records = csv_folder_ingest(store.spark, folder, RAW_COLUMNS, ".csv", SOURCE_FILE)
+    return bronze_load(store, records, table)
+
+
 def bronze_load(store: TableStore, records: DataFrame, table: str = BRONZE) -> Commit:
     """Overwrite Bronze with the landing records as they are; returns the version (rows written)."""
     return store.save(records, table, mode="overwrite", operation="overwrite")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime join choice,
@@ -41,13 +43,22 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="reelhouse-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder path under the shared folder for one job run's tables."""
     return f"{shared_dir(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the functions of `module_name` by value when Spark sends them to Python workers.
+
+    Workers then need only pandas and pyarrow, not this package on their path.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -160,6 +160,15 @@ class TableStore:
                 return self._read_commit(e)
         raise VersionNotFound(f"{table} has no version {version}")
 
+    def read_added(self, table: str, version: int) -> DataFrame:
+        """Rows that an append or merge `version` added (its own load only), without older rows."""
+        entries = self._entries(table)
+        e = next((x for x in entries if x.version == version), None)
+        if e is None:
+            raise VersionNotFound(f"{table} has no version {version}")
+        schema = StructType.fromJson(json.loads(e.schema_json))
+        return self.spark.read.schema(schema).parquet(e.loads[-1])
+
     # -- writes -------------------------------------------------------------
     def _write_load(self, df: DataFrame, table: str, version: int, max_records_per_file: int | None) -> tuple[str, int]:
         path = f"{self.location(table)}/data/load-{version:06d}-{uuid.uuid4().hex[:10]}"
@@ -194,7 +203,7 @@ class TableStore:
         version = 0 if prev is None else prev.version + 1
         schema_json = df.schema.json()
         if mode == "append" and prev is not None:
-            if StructType.fromJson(json.loads(prev.schema_json)) != df.schema:
+            if _shape(StructType.fromJson(json.loads(prev.schema_json))) != _shape(df.schema):
                 raise ValueError(f"append to {table}: schema differs from the table's")
         path, rows = self._write_load(df, table, version, max_records_per_file)
         if mode == "append" and prev is not None:
@@ -276,6 +285,10 @@ class TableStore:
         return self.save(transform(self.read(table)), table, "overwrite", operation, max_records_per_file)
 
 
+def _shape(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def files_for(rows: int, rows_per_file: int) -> int:
     """Number of files needed for `rows` at `rows_per_file` each (at least one)."""
     return max(1, math.ceil(rows / max(1, rows_per_file)))
