@@ -268,6 +268,20 @@ class TableStore:
         self.commit(c)
         return report
 
+    def upsert(self, source: DataFrame, table: str, keys: Sequence[str] = ("id",)) -> Commit:
+        """Replace the target rows whose key appears in `source` by the source rows; insert new keys.
+
+        `source` must hold at most one row per key (see `latest_delivery`).
+        The new version is the untouched target rows plus the source rows,
+        written as one overwrite; older versions stay readable.
+        """
+        if not self.exists(table):
+            return self.save(source, table, "overwrite", "upsert")
+        prev = self.current(table)
+        target = self._read_commit(prev)
+        kept = target.join(source.select(*keys).dropDuplicates(), list(keys), "left_anti").select(*target.columns)
+        return self.save(kept.unionByName(source.select(*target.columns)), table, "overwrite", "upsert")
+
     # -- maintenance --------------------------------------------------------
     def restore(self, table: str, version: int) -> Commit:
         """Make an old version current again as a new version; no version is erased and no data copied."""
