@@ -88,12 +88,14 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[Commit] | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "TableStore":
         """Start a new, empty warehouse at `root` (fails if one exists there)."""
         store = cls(spark, root)
         spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(store.log_path)
+        store._known = []
         return store
 
     # -- metadata -----------------------------------------------------------
@@ -112,15 +114,24 @@ class TableStore:
                 return None
             raise
 
+    def refresh(self) -> None:
+        """Forget the cached commit log (needed only if another process wrote to the warehouse)."""
+        self._known = None
+
+    def _all_entries(self) -> list[Commit]:
+        # The log is small (one row per version) and this object is its only
+        # writer, so it is read once and then kept up to date by `commit`.
+        if self._known is None:
+            log = self._log()
+            rows = [] if log is None else log.collect()
+            self._known = [
+                Commit(r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count, list(r.loads), r.schema_json)
+                for r in rows
+            ]
+        return self._known
+
     def _entries(self, table: str) -> list[Commit]:
-        log = self._log()
-        if log is None:
-            return []
-        rows = log.filter(F.col("table") == table).orderBy("version").collect()
-        return [
-            Commit(r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count, list(r.loads), r.schema_json)
-            for r in rows
-        ]
+        return sorted((c for c in self._all_entries() if c.table == table), key=lambda c: c.version)
 
     def exists(self, table: str) -> bool:
         """True when the table has at least one committed version."""
@@ -214,7 +225,9 @@ class TableStore:
         """Append the log rows of `commits` in one write, making them visible together."""
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         rows = [c.as_row(now) for c in commits]
+        known = self._all_entries()
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        known.extend(commits)
         return list(commits)
 
     def save(self, df: DataFrame, table: str, mode: str = "overwrite", operation: str | None = None, max_records_per_file: int | None = None) -> Commit:
