@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 LOG_SCHEMA = (
     "table string, version int, base_version int, operation string, rows_written bigint, "
-    "row_count bigint, loads array<string>, schema_json string, loaded_at timestamp"
+    "row_count bigint, loads array<string>, schema_json string, loaded_at timestamp, txn string"
 )
 
 
@@ -50,6 +50,7 @@ class Commit:
     row_count: int
     loads: list[str] = field(default_factory=list)
     schema_json: str = ""
+    txn: str | None = None
 
     def as_row(self, loaded_at: datetime.datetime) -> tuple:
         return (
@@ -62,6 +63,7 @@ class Commit:
             self.loads,
             self.schema_json,
             loaded_at,
+            self.txn,
         )
 
 
@@ -125,7 +127,7 @@ class TableStore:
             log = self._log()
             rows = [] if log is None else log.collect()
             self._known = [
-                Commit(r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count, list(r.loads), r.schema_json)
+                Commit(r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count, list(r.loads), r.schema_json, r.txn)
                 for r in rows
             ]
         return self._known
@@ -133,6 +135,10 @@ class TableStore:
     def _entries(self, table: str) -> list[Commit]:
         return sorted((c for c in self._all_entries() if c.table == table), key=lambda c: c.version)
 
+    def committed(self, txn: str) -> bool:
+        """True when a commit tagged with `txn` (for example a stream's batch id) is in the log."""
+        return any(c.txn == txn for c in self._all_entries())
+
     def exists(self, table: str) -> bool:
         """True when the table has at least one committed version."""
         return bool(self._entries(table))
@@ -221,8 +227,15 @@ class TableStore:
             return Commit(table, version, prev.base_version, operation or "append", rows, prev.row_count + rows, prev.loads + [path], prev.schema_json)
         return Commit(table, version, version, operation or "overwrite", rows, rows, [path], schema_json)
 
-    def commit(self, *commits: Commit) -> list[Commit]:
-        """Append the log rows of `commits` in one write, making them visible together."""
+    def commit(self, *commits: Commit, txn: str | None = None) -> list[Commit]:
+        """Append the log rows of `commits` in one write, making them visible together.
+
+        `txn` tags the rows so that a writer can tell a finished step (such as
+        a stream's micro-batch) from one still to do; see `committed`.
+        """
+        if txn is not None:
+            for c in commits:
+                c.txn = txn
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         rows = [c.as_row(now) for c in commits]
         known = self._all_entries()
