@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from reelhouse.layout import KEY, SOURCE_FILE
 
 
-def _first_order(arrival: str, file_col: str) -> Column:
+_RANKED = ("vote_count", "popularity")
+
+
+def _rest(columns: Sequence[str], arrival: str, file_col: str, key: str) -> list[Column]:
+    # Remaining columns break any tie left, so the pick is the same on every run
+    # and every task retry (struct order puts nulls first).
+    used = {arrival, file_col, key, *_RANKED}
+    return [F.col(c) for c in columns if c not in used]
+
+
+def _first_order(arrival: str, file_col: str, rest: Sequence[Column] = ()) -> Column:
     # Earliest arrival, then smaller path, then smallest vote_count and popularity, nulls last.
     return F.struct(
         F.col(arrival),
@@ -26,10 +36,11 @@ def _first_order(arrival: str, file_col: str) -> Column:
         F.col("vote_count"),
         F.col("popularity").isNull(),
         F.col("popularity"),
+        *rest,
     )
 
 
-def _latest_order(arrival: str, file_col: str) -> Column:
+def _latest_order(arrival: str, file_col: str, rest: Sequence[Column] = ()) -> Column:
     # Latest arrival, then larger path, then largest vote_count and popularity, nulls last.
     return F.struct(
         F.col(arrival),
@@ -38,6 +49,7 @@ def _latest_order(arrival: str, file_col: str) -> Column:
         F.col("vote_count"),
         F.col("popularity").isNotNull(),
         F.col("popularity"),
+        *rest,
     )
 
 
@@ -51,24 +63,26 @@ def first_delivery(records: DataFrame, key: str = KEY, arrival: str = "arrived_a
     """One row per non-null key: the row from the earliest-arriving file.
 
     Ties go to the smaller file path, then the smallest `vote_count`, then the
-    smallest `popularity` (typed values, nulls last). `records` must be typed
-    and carry the arrival column; the output has `columns` (default: all but
-    the arrival column).
+    smallest `popularity` (typed values, nulls last), then the remaining
+    columns in order. `records` must be typed and carry the arrival column;
+    the output has `columns` (default: all but the arrival column).
     """
-    cols = list(columns) if columns is not None else [c for c in records.columns if c != arrival]
+    everything = [c for c in records.columns if c != arrival]
+    cols = list(columns) if columns is not None else everything
     keyed = records.filter(F.col(key).isNotNull())
-    return _pick(keyed, key, cols, _first_order(arrival, file_col), latest=False)
+    return _pick(keyed, key, cols, _first_order(arrival, file_col, _rest(everything, arrival, file_col, key)), latest=False)
 
 
 def latest_delivery(records: DataFrame, key: str = KEY, arrival: str = "arrived_at", file_col: str = SOURCE_FILE, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-null key: the row from the latest-arriving file.
 
     Ties go to the larger file path, then the largest `vote_count`, then the
-    largest `popularity` (nulls last).
+    largest `popularity` (nulls last), then the remaining columns in order.
     """
-    cols = list(columns) if columns is not None else [c for c in records.columns if c != arrival]
+    everything = [c for c in records.columns if c != arrival]
+    cols = list(columns) if columns is not None else everything
     keyed = records.filter(F.col(key).isNotNull())
-    return _pick(keyed, key, cols, _latest_order(arrival, file_col), latest=True)
+    return _pick(keyed, key, cols, _latest_order(arrival, file_col, _rest(everything, arrival, file_col, key)), latest=True)
 
 
 def redelivery_changes(records: DataFrame, key: str = KEY, arrival: str = "arrived_at", file_col: str = SOURCE_FILE) -> DataFrame:
@@ -82,10 +96,11 @@ def redelivery_changes(records: DataFrame, key: str = KEY, arrival: str = "arriv
     keyed = records.filter(F.col(key).isNotNull())
     distinct_rows = keyed.dropDuplicates([c for c in keyed.columns if c != arrival])
     measures = F.struct(F.col(file_col), F.col("vote_count"), F.col("vote_average"), F.col("popularity"))
+    rest = _rest([c for c in keyed.columns if c != arrival], arrival, file_col, key)
     per_id = distinct_rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.min_by(measures, _first_order(arrival, file_col)).alias("f"),
-        F.max_by(measures, _latest_order(arrival, file_col)).alias("l"),
+        F.min_by(measures, _first_order(arrival, file_col, rest)).alias("f"),
+        F.max_by(measures, _latest_order(arrival, file_col, rest)).alias("l"),
     )
     return per_id.filter(F.col("deliveries") >= 2).select(
         F.col(key),

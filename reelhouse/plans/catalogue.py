@@ -77,10 +77,17 @@ LANDING_RECORDS_SQL = (
 
 TYPED_RECORDS_SQL = f"SELECT {_typed_select('e')} FROM ({LANDING_RECORDS_SQL}) e"
 
+def tie_break_sql(alias: str, descending: bool = False) -> str:
+    """The remaining record columns as ORDER BY terms, nulls lowest (as in a Spark struct)."""
+    used = {"id", "src_file", "vote_count", "popularity"}
+    term = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
+    return ", ".join(f"{alias}.{c} {term}" for c in RECORD_COLUMNS if c not in used)
+
+
 FILM_SET_SQL = (
     f"SELECT * EXCLUDE (arrived_at, rn) FROM ("
     f"SELECT t.*, l.arrived_at, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at, t.src_file, "
-    f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST) AS rn "
+    f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST, {tie_break_sql('t')}) AS rn "
     f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
     f"WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
 )

@@ -18,7 +18,7 @@ from reelhouse.operators import audit, groups
 from reelhouse.operators.clean import filter_required
 from reelhouse.operators.deliveries import latest_delivery
 from reelhouse.plans import layers
-from reelhouse.plans.catalogue import TYPED_RECORDS_SQL, film_set, typed_records, with_sets
+from reelhouse.plans.catalogue import TYPED_RECORDS_SQL, film_set, tie_break_sql, typed_records, with_sets
 from reelhouse.plans.pipeline import new_store
 from reelhouse.sources.landing import eligible_files, load_landing, read_table
 from reelhouse.sources.tables import MergeReport, TableStore
@@ -89,7 +89,7 @@ def merge_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_STATE_SQL = (
     f"SELECT {_SILVER_SELECT} FROM (SELECT t.*, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at DESC, t.src_file DESC, "
-    "t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST) AS rn "
+    f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True)}) AS rn "
     f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
     "WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
 )

@@ -17,6 +17,7 @@ from reelhouse.plans.catalogue import (
     RECORD_COLUMNS,
     conformed_sql,
     film_set,
+    tie_break_sql,
     typed_records,
     with_sets,
 )
@@ -210,7 +211,7 @@ REDELIVERY_CHANGES_SQL = with_sets(
     "(SELECT id, COUNT(*) AS deliveries FROM (SELECT DISTINCT * FROM typed WHERE title IS NOT NULL AND id IS NOT NULL) GROUP BY id HAVING COUNT(*) >= 2) d "
     "JOIN f fi ON fi.id = d.id JOIN ("
     "SELECT * EXCLUDE (rn) FROM (SELECT t.*, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at DESC, t.src_file DESC, "
-    "t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST) AS rn FROM typed t JOIN landing_files l ON l.file_path = t.src_file "
+    f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True)}) AS rn FROM typed t JOIN landing_files l ON l.file_path = t.src_file "
     "WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1) la ON la.id = d.id"
 )
 
