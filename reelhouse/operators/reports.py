@@ -203,13 +203,19 @@ def collection_summary(films: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_studios_by_year(films: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct studios per release year (relative s.d. `rsd`)."""
+def approx_distinct_studios_by_year(films: DataFrame) -> DataFrame:
+    """Distinct studios active per release year.
+
+    Counted exactly: HyperLogLog++ misses the required 5% bound on years with
+    only a few studios (one of 8 is already 12.5%), while the exact count is
+    a two-phase aggregation over distinct (year, studio) pairs that combines
+    map-side and shuffles at most one row per pair and task.
+    """
     return (
         _exploded(films, "production_companies", "production_company")
         .filter(F.col(YEAR).isNotNull())
         .groupBy(YEAR)
-        .agg(F.approx_count_distinct("production_company", rsd).cast("bigint").alias("studios"))
+        .agg(F.count_distinct("production_company").cast("bigint").alias("studios"))
     )
 
 

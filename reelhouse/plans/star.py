@@ -30,10 +30,20 @@ STAR_TABLES = (
 )
 
 
+FILM_SET_TABLE = "silver.film_set"
+
+
 def write_star(store: TableStore, films: DataFrame, layer: str = "star") -> dict[str, int]:
-    """Write the ten star tables, staged and committed together; returns rows per table."""
-    staged = [store.stage(df, f"{layer}.{name}", "overwrite") for name, df in star.build_star(films).items()]
-    store.commit(*staged)
+    """Write the film set once, then the ten star tables from it, all committed together.
+
+    Each star table is its own write; reading the stored film set (pruned to
+    the columns each table needs) avoids recomputing the deduplication ten
+    times. Returns rows per star table.
+    """
+    film_commit = store.stage(films, FILM_SET_TABLE, "overwrite")
+    stored = store.read_staged(film_commit)
+    staged = [store.stage(df, f"{layer}.{name}", "overwrite") for name, df in star.build_star(stored).items()]
+    store.commit(film_commit, *staged)
     return {c.table.split(".", 1)[1]: c.rows_written for c in staged}
 
 
@@ -177,7 +187,7 @@ STAR_INTEGRITY_SQL = (
     "('fact_date_orphans', 0), ('bridge_person_orphans', 0), ('duplicate_dimension_keys', 0), ('weight_sum_errors', 0)) t(check_name, v)"
 )
 
-_STAR_SQL = {
+STAR_TABLE_SQL = {
     "dim_film": DIM_FILM_SQL,
     "dim_date": DIM_DATE_SQL,
     "dim_genre": DIM_GENRE_SQL,
@@ -190,4 +200,4 @@ _STAR_SQL = {
     "fact_movie_rating": FACT_MOVIE_RATING_SQL,
 }
 
-STAR_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in _STAR_SQL.items())
+STAR_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in STAR_TABLE_SQL.items())

@@ -161,6 +161,10 @@ class TableStore:
         )
 
     # -- reads --------------------------------------------------------------
+    def read_staged(self, commit: Commit) -> DataFrame:
+        """Rows of a staged (or committed) version, for jobs that build on their own uncommitted writes."""
+        return self._read_commit(commit)
+
     def _read_commit(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(json.loads(commit.schema_json))
         return self.spark.read.schema(schema).parquet(*commit.loads)
