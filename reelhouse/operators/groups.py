@@ -32,7 +32,7 @@ def match_keys(films: DataFrame) -> DataFrame:
         F.concat(F.lit("t|"), F.col("release_date").cast("string"), F.lit("|"), title),
     )
     keys = F.filter(F.array(by_imdb, by_title), lambda k: k.isNotNull())
-    return films.select(F.col(KEY), F.explode(keys).alias("key"))
+    return films.select(F.col(KEY), F.explode(keys).alias("key")).dropDuplicates()
 
 
 def connected_labels(edges: DataFrame, node: str = KEY, key: str = "key") -> DataFrame:
@@ -42,6 +42,8 @@ def connected_labels(edges: DataFrame, node: str = KEY, key: str = "key") -> Dat
     the components' diameter, not the data volume.
     """
     shared_dir(edges.sparkSession)
+    # The edges are computed once and kept for all rounds.
+    edges = edges.checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
     labels = labels.checkpoint()
     while True:
@@ -58,8 +60,22 @@ def connected_labels(edges: DataFrame, node: str = KEY, key: str = "key") -> Dat
             return labels
 
 
+def shared_keys_only(edges: DataFrame, key: str = "key") -> DataFrame:
+    """Edges whose key is shared by two or more nodes; the others cannot link anything.
+
+    The per-key count combines map-side, so even a key shared by a third of
+    all films costs one partial row per task.
+    """
+    shared = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(key)
+    return edges.join(shared, key, "left_semi")
+
+
 def duplicate_film_groups(films: DataFrame) -> DataFrame:
-    """One row per film in a group of two or more: `group_id` (smallest id) and `group_size`."""
-    labels = connected_labels(match_keys(films))
+    """One row per film in a group of two or more: `group_id` (smallest id) and `group_size`.
+
+    Only films with a key shared by another film take part in the iterative
+    propagation, so its rounds run over the duplicate candidates alone.
+    """
+    labels = connected_labels(shared_keys_only(match_keys(films)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return labels.join(sizes, "label").select(F.col(KEY), F.col("label").alias("group_id"), "group_size")
