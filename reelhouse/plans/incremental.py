@@ -56,7 +56,24 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(layers.SILVER)
 
 
+def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before, inserted and after for each arrival-day run of the incremental load."""
+    store = new_store(spark, "daily-report")
+    runs = run_daily_loads(store, load_landing(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    return spark.createDataFrame(runs, "arrival_date date, rows_before bigint, rows_inserted bigint, rows_after bigint")
+
+
 _SILVER_SELECT = ", ".join(SILVER_COLUMNS)
+DAILY_LOAD_COUNTS_SQL = (
+    f"WITH s AS (SELECT t.id, CAST(l.arrived_at AS DATE) AS day FROM ({TYPED_RECORDS_SQL}) t "
+    "JOIN landing_files l ON l.file_path = t.src_file WHERE t.title IS NOT NULL), "
+    "firstb AS (SELECT id, min(day) AS d FROM s WHERE id IS NOT NULL GROUP BY id), "
+    "ins AS (SELECT s.day, count(*) AS n FROM s LEFT JOIN firstb ON firstb.id = s.id WHERE s.id IS NULL OR s.day = firstb.d GROUP BY s.day), "
+    "days AS (SELECT DISTINCT CAST(arrived_at AS DATE) AS day FROM landing_files WHERE file_path NOT LIKE '%/%' AND file_path LIKE '%.csv'), "
+    "j AS (SELECT days.day, coalesce(ins.n, 0) AS n FROM days LEFT JOIN ins ON ins.day = days.day) "
+    "SELECT day AS arrival_date, CAST(coalesce(sum(n) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rows_before, "
+    "CAST(n AS BIGINT) AS rows_inserted, CAST(sum(n) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rows_after FROM j"
+)
 DAILY_LOADS_SQL = (
     f"WITH s AS (SELECT t.*, CAST(l.arrived_at AS DATE) AS day FROM ({TYPED_RECORDS_SQL}) t "
     "JOIN landing_files l ON l.file_path = t.src_file WHERE t.title IS NOT NULL), "

@@ -222,3 +222,34 @@ def zorder_multi_column(spark: SparkSession, data_dir: str, columns=("release_da
     store = run_to_gold(spark, data_dir, "zorder")
     store.rewrite(layers.GOLD, lambda df: zorder(df, list(columns), num_files), "zorder")
     return store.read(layers.GOLD)
+
+
+def bridge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Silver bridge: its rows, and those whose id has no titled film in the Silver film table.
+
+    Bridges are split from every Bronze record, untitled ones and null ids
+    included, while the film table keeps titled records only; this report
+    measures the gap that the star schema's conformed bridges close.
+    """
+    store = run_to_silver(spark, data_dir, "bridge-orphans")
+    films = store.read(layers.SILVER).select("id").filter(F.col("id").isNotNull()).dropDuplicates()
+    parts = []
+    for _, name, table in BRIDGES:
+        bridge = store.read(layers.bridge_table(table)).select("id")
+        orphan = bridge.join(films.withColumn("_film", F.lit(True)), "id", "left").select(F.col("_film").isNull().alias("_orphan"))
+        parts.append(
+            orphan.agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_orphan"), 1)).alias("orphan_rows")).select(
+                F.lit(table).alias("bridge"), "rows", "orphan_rows"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+BRIDGE_ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS bridge, count(*) AS rows, count(*) FILTER (WHERE b.id IS NULL OR b.id NOT IN "
+    f"(SELECT id FROM ({SILVER_ROWS_SQL}) WHERE id IS NOT NULL)) AS orphan_rows FROM ({_bridge_sql(column, name)}) b"
+    for column, name, table in BRIDGES
+)

@@ -44,6 +44,8 @@ CASES = {
     "merge_upsert_latest": (incremental.merge_upsert_latest, incremental.LATEST_STATE_SQL),
     "duplicate_film_groups": (incremental.duplicate_film_groups, incremental.DUPLICATE_GROUPS_SQL),
     "daily_incremental_load": (incremental.daily_incremental_load, incremental.DAILY_LOADS_SQL),
+    "daily_load_report": (incremental.daily_load_report, incremental.DAILY_LOAD_COUNTS_SQL),
+    "bridge_orphans": (pipeline.bridge_orphans, pipeline.BRIDGE_ORPHANS_SQL),
     "conform_bridges": (star.conform_bridges, star.CONFORMED_GENRES_SQL),
     "genre_profitability": (star.genre_profitability, star.GENRE_PROFIT_SQL),
     "star_schema_build": (star.star_schema_build, star.STAR_ROW_COUNTS_SQL),
