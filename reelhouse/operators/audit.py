@@ -24,18 +24,32 @@ def _delay_micros() -> Column:
     return F.timestamp_diff("MICROSECOND", F.col("exported_at"), F.col("arrived_at"))
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of the whole row (null-aware), as a 128-bit row identity.
+
+    Counting distinct rows by fingerprint shuffles a few bytes per row instead
+    of every text column; a false match needs two 64-bit collisions between
+    rows of the same file.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(*cols).alias("_fp1"), F.xxhash64(*reversed(cols)).alias("_fp2")]
+
+
 def _file_stats(film_rows: DataFrame) -> DataFrame:
     """Per file: records, null ids, untitled records, distinct ids and exact repeats.
 
-    Whole-row duplicates are collapsed first by an aggregation on all columns
-    (combined map-side), then a per-file aggregation counts the rest.
+    Whole-row duplicates are collapsed first by an aggregation on the file and
+    the row's fingerprint (combined map-side), then a per-file aggregation
+    counts the rest.
     """
-    cols = film_rows.columns
-    distinct_rows = film_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = film_rows.select(SOURCE_FILE, KEY, F.col("title").isNull().alias("_untitled"), *row_fingerprint(film_rows))
+    distinct_rows = keyed.groupBy(SOURCE_FILE, "_fp1", "_fp2").agg(
+        F.count(F.lit(1)).alias("_n"), F.first(KEY, ignorenulls=True).alias(KEY), F.first("_untitled").alias("_untitled")
+    )
     return distinct_rows.groupBy(SOURCE_FILE).agg(
         F.sum("_n").alias("records"),
         F.sum(F.when(F.col(KEY).isNull(), F.col("_n")).otherwise(0)).alias("null_ids"),
-        F.sum(F.when(F.col("title").isNull(), F.col("_n")).otherwise(0)).alias("untitled"),
+        F.sum(F.when(F.col("_untitled"), F.col("_n")).otherwise(0)).alias("untitled"),
         F.count_distinct(KEY).alias("distinct_ids"),
         (F.sum("_n") - F.count(F.lit(1))).alias("exact_repeats"),
     )

@@ -54,3 +54,11 @@ def test_components_match_brute_force(spark):
     df = spark.createDataFrame(films, "id string, imdb_id string, title string, release_date date")
     got = {tuple(r) for r in duplicate_film_groups(df).collect()}
     assert got == brute_force(films)
+
+
+def test_hot_key_shared_by_a_third_of_films(spark):
+    d = datetime.date(2010, 1, 1)
+    films = [(str(i), "tt-hot" if i % 3 == 0 else None, f"Title {i % 50}", d if i % 7 == 0 else None) for i in range(300)]
+    df = spark.createDataFrame(films, "id string, imdb_id string, title string, release_date date")
+    got = {tuple(r) for r in duplicate_film_groups(df).collect()}
+    assert got == brute_force(films)

@@ -53,3 +53,19 @@ def test_compact_bounds_file_count(spark, workdir):
     assert max(sizes) <= 40000
     assert len(sizes) <= 2 + 2
     assert [r.operation for r in store.history("gold.grid").collect()] == ["overwrite", "compact"]
+
+
+def test_cluster_splits_a_hot_value_over_files(spark, workdir):
+    # a third of the rows share one date; it must not end up in a single file
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    rows = spark.range(30000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("2020-01-01")).otherwise(F.date_add(F.lit("2000-01-01"), (F.col("id") % 5000).cast("int"))).cast("date").alias("d"),
+    )
+    store.save(cluster_by_range(rows, ["d"], 12), "gold.hot")
+    files = store.read("gold.hot").groupBy(F.col("_metadata.file_path")).agg(
+        F.min("d").alias("lo"), F.max("d").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    assert max(r.n for r in files) < 10000
+    ordered = sorted((r.lo, r.hi) for r in files)
+    assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
