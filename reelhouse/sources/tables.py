@@ -263,16 +263,22 @@ class TableStore:
 
         Null keys never match, so null-key rows are always inserted; repeated
         new keys are all inserted. Target rows are never rewritten: the new
-        rows become one appended load. The target's keys are deduplicated
-        before the anti-join, so a hot key costs one row per task.
+        rows become one appended load.
+
+        The target's key column is first filtered down to the keys the source
+        holds (a semi-join whose small side, the source's distinct keys,
+        adaptive execution broadcasts when it is small), so an increment that
+        is small next to the table shuffles neither the table nor its keys;
+        the source is then anti-joined with those few matches.
         """
         prev = self.current(table)
         target = self._read_commit(prev)
         missing = [c for c in target.columns if c not in source.columns]
         if missing:
             raise ValueError(f"merge into {table}: source lacks columns {missing}")
-        target_keys = target.select(*keys).dropDuplicates()
-        new_rows = source.join(target_keys, list(keys), "left_anti").select(*target.columns)
+        source_keys = source.select(*keys).dropDuplicates()
+        matched = target.select(*keys).join(source_keys, list(keys), "left_semi").dropDuplicates()
+        new_rows = source.join(matched, list(keys), "left_anti").select(*target.columns)
         c = self.stage(new_rows, table, mode="append", operation="merge", after=prev)
         return c, MergeReport(prev.row_count, c.rows_written, c.row_count)
 
