@@ -114,3 +114,15 @@ def redelivery_changes(records: DataFrame, key: str = KEY, arrival: str = "arriv
         F.col("f.popularity").alias("first_popularity"),
         F.col("l.popularity").alias("latest_popularity"),
     )
+
+
+def one_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per non-null key, chosen deterministically (smallest whole row); null keys all stay.
+
+    For merge sources that must not insert a key twice but carry no arrival
+    time to choose by.
+    """
+    cols = df.columns
+    order = F.struct(*[F.col(c) for c in cols if c != key])
+    keyed = _pick(df.filter(F.col(key).isNotNull()), key, cols, order, latest=False)
+    return keyed.unionByName(df.filter(F.col(key).isNull()))

@@ -113,27 +113,34 @@ def film_profitability(films: DataFrame) -> DataFrame:
     return films.select(KEY, "title", "budget", "revenue", _profit().alias("profit"), _roi().alias("roi"))
 
 
-def _ranked(top: DataFrame, order: list[Column], columns: list[str], k: int) -> DataFrame:
-    # The top-k is taken first (one partial top-k per task, then a merge); the
-    # rank is then numbered over at most k rows in a single small partition.
-    w = Window.orderBy(*order)
-    return top.withColumn("rank", F.row_number().over(w)).select("rank", *columns)
+def _ranked(candidates: DataFrame, sort_key: list[Column], columns: list[str], k: int) -> DataFrame:
+    """The first `k` rows by ascending `sort_key`, numbered 1..k.
+
+    `orderBy(...).limit(k)` runs as a per-task top-k and a merge of at most
+    k rows per task. The k winners are then gathered into one sorted array and
+    numbered with `posexplode`, a bounded step of k rows (no unpartitioned
+    window over the data).
+    """
+    keyed = candidates.select(F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(sort_key)]).alias("_key"), *columns)
+    top = keyed.orderBy("_key").limit(k)
+    gathered = top.agg(F.array_sort(F.collect_list(F.struct("_key", *columns))).alias("_rows"))
+    return gathered.select(F.posexplode("_rows").alias("_pos", "_row")).select(
+        (F.col("_pos") + 1).cast("int").alias("rank"), *[F.col(f"_row.{c}").alias(c) for c in columns]
+    )
 
 
 def top_rated(films: DataFrame, k: int = 100, min_votes: int = 0) -> DataFrame:
     """The `k` best-rated films: rating desc, then votes desc (null as 0), then id."""
     votes = F.coalesce(F.col("vote_count"), F.lit(0))
-    order = [F.col("vote_average").desc(), F.col("_votes").desc(), F.col(KEY).asc()]
-    cand = films.filter((F.col("vote_average") != 0) & (votes >= min_votes)).withColumn("_votes", votes)
-    top = cand.orderBy(*order).limit(k)
-    return _ranked(top, order, [KEY, "title", "vote_average", "vote_count"], k)
+    cand = films.filter((F.col("vote_average") != 0) & (votes >= min_votes))
+    sort_key = [-F.col("vote_average"), -votes.cast("bigint"), F.col(KEY)]
+    return _ranked(cand, sort_key, [KEY, "title", "vote_average", "vote_count"], k)
 
 
 def top_popular(films: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most popular films: popularity desc, then id."""
-    order = [F.col("popularity").desc(), F.col(KEY).asc()]
-    top = films.filter(F.col("popularity").isNotNull()).orderBy(*order).limit(k)
-    return _ranked(top, order, [KEY, "title", "popularity"], k)
+    cand = films.filter(F.col("popularity").isNotNull())
+    return _ranked(cand, [-F.col("popularity"), F.col(KEY)], [KEY, "title", "popularity"], k)
 
 
 def genre_year_rollup(films: DataFrame) -> DataFrame:

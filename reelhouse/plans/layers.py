@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.layout import (
     BRIDGES,
@@ -27,6 +28,7 @@ from reelhouse.layout import (
     TYPED_COLUMNS,
 )
 from reelhouse.operators.clean import cast_columns, ensure_key, filter_required, prune_columns
+from reelhouse.operators.deliveries import one_per_key
 from reelhouse.operators.layout import cluster_by_range
 from reelhouse.operators.multivalue import explode_multivalue
 from reelhouse.sources.csv_landing import csv_folder_ingest
@@ -77,16 +79,23 @@ def silver_bridges(bronze: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def silver_load(store: TableStore, bronze: DataFrame | None = None) -> SilverRun:
+def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate: bool = False) -> SilverRun:
     """One Silver run from Bronze (default: Bronze's current version).
 
     Creates the film table when absent, otherwise merges insert-only on `id`;
     overwrites the bridges. Errors are raised; nothing is committed unless
-    every write succeeded.
+    every write succeeded. By default every titled row is merged as it comes,
+    so an id repeated within one run is inserted repeatedly and null ids on
+    every run; `deduplicate=True` keeps one row per id of the run (chosen
+    deterministically) and leaves rows without an id out, so that ids stay
+    unique across runs.
     """
     if bronze is None:
         bronze = store.read(BRONZE)
-    film_commit, report = store.stage_create_or_merge(silver_films(bronze), SILVER, [KEY])
+    films = silver_films(bronze)
+    if deduplicate:
+        films = one_per_key(films.filter(F.col(KEY).isNotNull()), KEY)
+    film_commit, report = store.stage_create_or_merge(films, SILVER, [KEY])
     staged = [film_commit]
     for table, frame in silver_bridges(bronze).items():
         staged.append(store.stage(frame, bridge_table(table), mode="overwrite", operation="overwrite"))

@@ -190,6 +190,18 @@ class TableStore:
         schema = StructType.fromJson(json.loads(e.schema_json))
         return self.spark.read.schema(schema).parquet(e.loads[-1])
 
+    def register_view(self, table: str, view: str | None = None, version: int | None = None) -> str:
+        """Expose a table version to SQL users as a temporary view (default name: `layer_table`)."""
+        name = view or table.replace(".", "_")
+        self.read(table, version).createOrReplaceTempView(name)
+        return name
+
+    def export(self, table: str, catalog_table: str, mode: str = "overwrite") -> None:
+        """Copy the current version into the session catalog (`saveAsTable`), creating its schema if needed."""
+        if "." in catalog_table:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog_table.rsplit('.', 1)[0]}")
+        self.read(table).write.mode(mode).saveAsTable(catalog_table)
+
     # -- writes -------------------------------------------------------------
     def _write_load(self, df: DataFrame, table: str, version: int, max_records_per_file: int | None) -> tuple[str, int]:
         path = f"{self.location(table)}/data/load-{version:06d}-{uuid.uuid4().hex[:10]}"

@@ -100,3 +100,30 @@ def test_upsert_file_by_file_equals_all_at_once(spark, workdir):
     for b in batches:
         store.upsert(spark.createDataFrame(b, SCHEMA), "silver.current", ["id"])
     assert ids(store.read("silver.current")) == [("1", "a3"), ("2", "b2"), ("3", "c2")]
+
+
+def test_register_view_for_sql(spark, workdir):
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    store.save(spark.createDataFrame([("1", "A"), ("2", "B")], SCHEMA), "gold.films")
+    name = store.register_view("gold.films")
+    assert spark.sql(f"SELECT count(*) FROM {name} WHERE title <> 'A'").first()[0] == 1
+
+
+def test_silver_load_deduplicate_option(spark, workdir):
+    from reelhouse.layout import RAW_COLUMNS
+    from reelhouse.plans import layers
+
+    cols = list(RAW_COLUMNS) + ["src_file"]
+
+    def rec(i, title):
+        row = dict.fromkeys(cols)
+        row.update(id=i, title=title, src_file="a.csv")
+        return tuple(row[c] for c in cols)
+
+    bronze = spark.createDataFrame([rec("1", "B"), rec("1", "A"), rec(None, "N"), rec("2", "C")], ", ".join(f"{c} string" for c in cols))
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    layers.silver_load(store, bronze, deduplicate=True)
+    assert sorted((r.id or "", r.title) for r in store.read(layers.SILVER).collect()) == [("1", "A"), ("2", "C")]
+    store2 = TableStore.create(spark, os.path.join(workdir, "wh2"))
+    layers.silver_load(store2, bronze)
+    assert store2.read(layers.SILVER).count() == 4
