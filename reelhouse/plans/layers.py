@@ -96,9 +96,8 @@ def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate:
     if deduplicate:
         films = one_per_key(films.filter(F.col(KEY).isNotNull()), KEY)
     film_commit, report = store.stage_create_or_merge(films, SILVER, [KEY])
-    staged = [film_commit]
-    for table, frame in silver_bridges(bronze).items():
-        staged.append(store.stage(frame, bridge_table(table), mode="overwrite", operation="overwrite"))
+    bridges = [(frame, bridge_table(table), "overwrite", "overwrite") for table, frame in silver_bridges(bronze).items()]
+    staged = [film_commit] + store.stage_all(bridges)
     store.commit(*staged)
     return SilverRun(report, staged)
 

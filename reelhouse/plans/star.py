@@ -42,7 +42,7 @@ def write_star(store: TableStore, films: DataFrame, layer: str = "star") -> dict
     """
     film_commit = store.stage(films, FILM_SET_TABLE, "overwrite")
     stored = store.read_staged(film_commit)
-    staged = [store.stage(df, f"{layer}.{name}", "overwrite") for name, df in star.build_star(stored).items()]
+    staged = store.stage_all([(df, f"{layer}.{name}", "overwrite") for name, df in star.build_star(stored).items()])
     store.commit(film_commit, *staged)
     return {c.table.split(".", 1)[1]: c.rows_written for c in staged}
 

@@ -243,6 +243,19 @@ class TableStore:
             return Commit(table, version, prev.base_version, operation or "append", rows, prev.row_count + rows, prev.loads + [path], prev.schema_json)
         return Commit(table, version, version, operation or "overwrite", rows, rows, [path], schema_json)
 
+    def stage_all(self, writes: Sequence[tuple], max_parallel: int = 8) -> list[Commit]:
+        """Stage several independent writes at once, each `(df, table, mode[, operation])`.
+
+        The writes run as concurrent Spark jobs (one driver thread each), so
+        small jobs overlap and large ones share the cluster. Nothing is
+        committed; the first error is raised after all writes have finished.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+            futures = [pool.submit(self.stage, *w) for w in writes]
+            return [f.result() for f in futures]
+
     def commit(self, *commits: Commit, txn: str | None = None) -> list[Commit]:
         """Append the log rows of `commits` in one write, making them visible together.
 
