@@ -103,3 +103,21 @@ def zorder(df: DataFrame, columns: Sequence[str], num_files: int, bits: int = 8)
 def compact(df: DataFrame, num_files: int) -> DataFrame:
     """Merge input partitions into at most `num_files` without a shuffle."""
     return df.coalesce(max(1, num_files))
+
+
+def file_ranges(df: DataFrame, column: str) -> DataFrame:
+    """Per data file of a table read: row count and the min and max of `column` (what Parquet keeps)."""
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(column).alias("lo"), F.max(column).alias("hi")
+    )
+
+
+def files_to_read(df: DataFrame, column: str, lo, hi) -> DataFrame:
+    """Files whose min-max range of `column` meets [lo, hi]: those a filter on it cannot skip.
+
+    Returns one row: `files` in the table and `files_read` for the filter.
+    Files holding only nulls in `column` are skipped by such a filter.
+    """
+    ranges = file_ranges(df, column)
+    meets = F.col("hi").isNotNull() & (F.col("lo") <= F.lit(hi)) & (F.col("hi") >= F.lit(lo))
+    return ranges.agg(F.count(F.lit(1)).alias("files"), F.count(F.when(meets, 1)).alias("files_read"))

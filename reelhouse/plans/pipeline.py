@@ -19,7 +19,7 @@ from reelhouse.operators.clean import (
     prune_columns,
     split_quarantine,
 )
-from reelhouse.operators.layout import cluster_by_range, compact, zorder
+from reelhouse.operators.layout import cluster_by_range, compact, files_to_read, zorder
 from reelhouse.operators.multivalue import explode_multivalue
 from reelhouse.plans import layers
 from reelhouse.plans.catalogue import LANDING_RECORDS_SQL, TYPED_RECORDS_SQL, sql_parse
@@ -253,3 +253,26 @@ BRIDGE_ORPHANS_SQL = " UNION ALL ".join(
     f"(SELECT id FROM ({SILVER_ROWS_SQL}) WHERE id IS NOT NULL)) AS orphan_rows FROM ({_bridge_sql(column, name)}) b"
     for column, name, table in BRIDGES
 )
+
+
+def gold_date_skipping(spark: SparkSession, data_dir: str, num_files: int = 16, year: int = 2020) -> DataFrame:
+    """How many Gold files a one-year release_date filter must read, by layout.
+
+    The same Silver rows are written as `num_files` files twice: in landing
+    order (rows spread round-robin, as appends leave them) and range-clustered
+    by release_date as Gold is published. For each layout the job counts the
+    files whose release_date range meets the year, i.e. the files Parquet
+    statistics cannot skip.
+    """
+    import datetime
+
+    store = run_to_silver(spark, data_dir, "date-skipping")
+    rows = store.read(layers.SILVER)
+    store.save(rows.repartition(num_files), "gold.landing_order")
+    store.save(cluster_by_range(rows, ["release_date"], num_files), "gold.clustered")
+    lo, hi = datetime.date(year, 1, 1), datetime.date(year, 12, 31)
+    parts = [
+        files_to_read(store.read(table), "release_date", lo, hi).select(F.lit(layout).alias("layout"), "files", "files_read")
+        for layout, table in (("landing_order", "gold.landing_order"), ("clustered_by_release_date", "gold.clustered"))
+    ]
+    return parts[0].unionByName(parts[1])

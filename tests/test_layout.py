@@ -69,3 +69,22 @@ def test_cluster_splits_a_hot_value_over_files(spark, workdir):
     assert max(r.n for r in files) < 10000
     ordered = sorted((r.lo, r.hi) for r in files)
     assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_files_to_read_counts_overlapping_ranges(spark, workdir):
+    from reelhouse.operators.layout import files_to_read
+
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    store.save(cluster_by_range(_grid(spark), ["x"], 16), "gold.sorted")
+    store.save(_grid(spark).repartition(16), "gold.spread")
+    sorted_read = files_to_read(store.read("gold.sorted"), "x", 100, 110).first()
+    spread_read = files_to_read(store.read("gold.spread"), "x", 100, 110).first()
+    assert sorted_read.files == 16 and sorted_read.files_read <= 2
+    assert spread_read.files == 16 and spread_read.files_read == 16
+
+
+def test_gold_date_skipping_job(spark, sf001):
+    from reelhouse.plans.pipeline import gold_date_skipping
+
+    rows = {r.layout: (r.files, r.files_read) for r in gold_date_skipping(spark, sf001).collect()}
+    assert rows["clustered_by_release_date"][1] < rows["landing_order"][1]
