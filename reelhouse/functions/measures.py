@@ -32,11 +32,3 @@ def exact_mean(c: Column | str) -> Column:
     """Mean of the non-null values, summed exactly as decimal; null when there are none."""
     c = _as_column(c)
     return F.sum(c.try_cast("decimal(24,6)")).cast("double") / F.count(c)
-
-
-def film_measures(rating: str = "vote_average", film: str = "id") -> list[Column]:
-    """`film_count` and `avg_rating` over films whose ratings were first passed through `rated`."""
-    return [
-        F.count(F.col(film)).alias("film_count"),
-        exact_mean(rating).alias("avg_rating"),
-    ]

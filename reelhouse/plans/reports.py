@@ -14,7 +14,6 @@ from reelhouse.operators import deliveries, reports
 from reelhouse.operators.clean import filter_required
 from reelhouse.plans.catalogue import (
     FILM_SET_SQL,
-    RECORD_COLUMNS,
     conformed_sql,
     film_set,
     tie_break_sql,
@@ -214,9 +213,3 @@ REDELIVERY_CHANGES_SQL = with_sets(
     f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True)}) AS rn FROM typed t JOIN landing_files l ON l.file_path = t.src_file "
     "WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1) la ON la.id = d.id"
 )
-
-
-def merge_upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state per film id: the latest delivery of each titled, keyed record."""
-    records = filter_required(load_landing(spark, data_dir, with_arrival=True), ("title", "id"))
-    return deliveries.latest_delivery(typed_records(records), columns=list(RECORD_COLUMNS))

@@ -1,7 +1,5 @@
 """Library jobs against their SQL statements (DuckDB) on the sample tables, clean and odd."""
 
-import os
-
 import pytest
 
 from oracle import assert_same
