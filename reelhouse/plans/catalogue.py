@@ -27,15 +27,35 @@ def typed_records(records: DataFrame) -> DataFrame:
     return cast_columns(records, TYPED_COLUMNS, on_error="null")
 
 
-def film_set_from(records_with_arrival: DataFrame) -> DataFrame:
-    """First delivery per id of the titled, keyed records; all record columns, typed."""
+# Columns the first-delivery pick always needs besides the arrival time.
+PICK_COLUMNS = (KEY, SOURCE_FILE, "vote_count", "popularity")
+
+
+def film_set_columns(columns=None) -> tuple[str, ...]:
+    """Record columns of a film set narrowed to `columns` (plus the pick columns), in table order."""
+    if columns is None:
+        return RECORD_COLUMNS
+    wanted = set(columns) | set(PICK_COLUMNS)
+    return tuple(c for c in RECORD_COLUMNS if c in wanted)
+
+
+def film_set_from(records_with_arrival: DataFrame, columns=None) -> DataFrame:
+    """First delivery per id of the titled, keyed records, typed.
+
+    With `columns`, only those (and the pick columns) are read and carried
+    through the per-id aggregation, so a report that needs a few columns
+    scans and shuffles only those; ties left after the pick keys are broken
+    on the carried columns.
+    """
     titled = filter_required(records_with_arrival, ("title", KEY))
-    return first_delivery(typed_records(titled), columns=list(RECORD_COLUMNS))
+    cols = film_set_columns(columns)
+    narrow = titled.select(*cols, "arrived_at")
+    return first_delivery(typed_records(narrow), columns=list(cols))
 
 
-def film_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The film set of the landing tables in `data_dir`."""
-    return film_set_from(load_landing(spark, data_dir, with_arrival=True))
+def film_set(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The film set of the landing tables in `data_dir` (optionally narrowed to `columns`)."""
+    return film_set_from(load_landing(spark, data_dir, with_arrival=True), columns)
 
 
 # ---------------------------------------------------------------------------
@@ -77,25 +97,31 @@ LANDING_RECORDS_SQL = (
 
 TYPED_RECORDS_SQL = f"SELECT {_typed_select('e')} FROM ({LANDING_RECORDS_SQL}) e"
 
-def tie_break_sql(alias: str, descending: bool = False) -> str:
+def tie_break_sql(alias: str, descending: bool = False, columns=None) -> str:
     """The remaining record columns as ORDER BY terms, nulls lowest (as in a Spark struct)."""
-    used = {"id", "src_file", "vote_count", "popularity"}
+    used = set(PICK_COLUMNS)
     term = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
-    return ", ".join(f"{alias}.{c} {term}" for c in RECORD_COLUMNS if c not in used)
+    return ", ".join(f"{alias}.{c} {term}" for c in film_set_columns(columns) if c not in used)
 
 
-FILM_SET_SQL = (
-    f"SELECT * EXCLUDE (arrived_at, rn) FROM ("
-    f"SELECT t.*, l.arrived_at, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at, t.src_file, "
-    f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST, {tie_break_sql('t')}) AS rn "
-    f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
-    f"WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
-)
+def film_set_sql(columns=None) -> str:
+    """The film set (optionally narrowed to `columns`) as SQL, with the same pick and tie-break."""
+    cols = ", ".join(film_set_columns(columns))
+    return (
+        f"SELECT {cols} FROM ("
+        f"SELECT t.*, l.arrived_at, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at, t.src_file, "
+        f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST, {tie_break_sql('t', columns=columns)}) AS rn "
+        f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
+        f"WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
+    )
+
+
+FILM_SET_SQL = film_set_sql()
 
 
-def with_sets(body: str) -> str:
-    """Prefix a query body with CTEs `e` (landing records), `typed` and `f` (film set)."""
-    return f"WITH e AS ({LANDING_RECORDS_SQL}), typed AS ({TYPED_RECORDS_SQL}), f AS ({FILM_SET_SQL})\n{body}"
+def with_sets(body: str, columns=None) -> str:
+    """Prefix a query body with CTEs `e` (landing records), `typed` and `f` (film set, maybe narrowed)."""
+    return f"WITH e AS ({LANDING_RECORDS_SQL}), typed AS ({TYPED_RECORDS_SQL}), f AS ({film_set_sql(columns)})\n{body}"
 
 
 def conformed_sql(source: str, column: str, name: str) -> str:

@@ -143,9 +143,12 @@ LATE_FILES_SQL = (
 )
 
 
+DUPLICATE_GROUP_COLUMNS = ("imdb_id", "title", "release_date")
+
+
 def duplicate_film_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films linked by a shared external id or the same title and date, grouped by component."""
-    return groups.duplicate_film_groups(film_set(spark, data_dir))
+    return groups.duplicate_film_groups(film_set(spark, data_dir, DUPLICATE_GROUP_COLUMNS))
 
 
 DUPLICATE_GROUPS_SQL = with_sets(
@@ -155,5 +158,6 @@ DUPLICATE_GROUPS_SQL = with_sets(
     "SELECT id, 't|' || CAST(release_date AS VARCHAR) || '|' || lower(trim(title, ' ')) FROM f "
     "WHERE release_date IS NOT NULL AND trim(title, ' ') <> ''), "
     "cc(id, label) AS (SELECT id, id FROM edges UNION SELECT e1.id, cc.label FROM cc JOIN edges e2 ON e2.id = cc.id JOIN edges e1 ON e1.k = e2.k) "
-    "SELECT * FROM cc) GROUP BY id)) WHERE group_size >= 2"
+    "SELECT * FROM cc) GROUP BY id)) WHERE group_size >= 2",
+    DUPLICATE_GROUP_COLUMNS,
 )

@@ -27,6 +27,24 @@ _AVG = "CAST(SUM(TRY_CAST(CASE WHEN vote_average <> 0 THEN vote_average END AS D
 _BUDGET = "CAST(SUM(CASE WHEN budget > 0 THEN budget END) AS BIGINT)"
 _REVENUE = "CAST(SUM(CASE WHEN revenue > 0 THEN revenue END) AS BIGINT)"
 
+# Columns each report reads from the film set (the pick columns are always added).
+REPORT_BASE_COLUMNS = ("release_date", "vote_average", "budget", "revenue")
+AGG_BY_YEAR_COLUMNS = REPORT_BASE_COLUMNS
+AGG_BY_GENRE_COLUMNS = REPORT_BASE_COLUMNS + ("genres",)
+AGG_BY_COUNTRY_COLUMNS = REPORT_BASE_COLUMNS + ("production_countries",)
+TREND_BY_GENRE_COLUMNS = REPORT_BASE_COLUMNS + ("genres",)
+TREND_BY_STUDIO_COLUMNS = REPORT_BASE_COLUMNS + ("production_companies",)
+AGG_BY_ORIGINAL_LANGUAGE_COLUMNS = REPORT_BASE_COLUMNS + ("original_language",)
+FILM_PROFITABILITY_COLUMNS = ("title", "budget", "revenue")
+TOP_RATED_COLUMNS = ("title", "vote_average", "vote_count")
+TOP_POPULAR_COLUMNS = ("title", "popularity")
+GENRE_YEAR_ROLLUP_COLUMNS = REPORT_BASE_COLUMNS + ("genres",)
+STUDIO_RANK_BY_YEAR_COLUMNS = REPORT_BASE_COLUMNS + ("production_companies",)
+COLLECTION_SUMMARY_COLUMNS = REPORT_BASE_COLUMNS + ("collection_name",)
+APPROX_DISTINCT_STUDIOS_BY_YEAR_COLUMNS = REPORT_BASE_COLUMNS + ("production_companies",)
+APPROX_MEDIAN_ROI_BY_GENRE_COLUMNS = ("budget", "revenue", "genres")
+APPROX_TOP_KEYWORDS_COLUMNS = ("keywords",)
+
 
 def dedupe_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film set: one typed row per film id, taken from its first delivery."""
@@ -38,112 +56,121 @@ FILM_SET_QUERY_SQL = FILM_SET_SQL
 
 def agg_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film count and mean rating per release year."""
-    return reports.agg_by_year(film_set(spark, data_dir))
+    return reports.agg_by_year(film_set(spark, data_dir, AGG_BY_YEAR_COLUMNS))
 
 
 FILMS_PER_YEAR_SQL = with_sets(
     f"SELECT CAST(year(release_date) AS INTEGER) AS release_year, COUNT(id) AS film_count, {_AVG} AS avg_rating "
-    "FROM f GROUP BY 1"
+    "FROM f GROUP BY 1",
+    AGG_BY_YEAR_COLUMNS,
 )
 
 
 def agg_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film count and mean rating per genre; a film counts once in each of its genres."""
-    return reports.agg_by_genre(film_set(spark, data_dir))
+    return reports.agg_by_genre(film_set(spark, data_dir, AGG_BY_GENRE_COLUMNS))
 
 
 FILMS_PER_GENRE_SQL = with_sets(
     f"SELECT b.genre, COUNT(f.id) AS film_count, {_AVG} AS avg_rating "
-    f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 1"
+    f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 1",
+    AGG_BY_GENRE_COLUMNS,
 )
 
 
 def agg_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films, mean rating and total known revenue per production country."""
-    return reports.agg_by_country(film_set(spark, data_dir))
+    return reports.agg_by_country(film_set(spark, data_dir, AGG_BY_COUNTRY_COLUMNS))
 
 
 FILMS_PER_COUNTRY_SQL = with_sets(
     f"SELECT b.production_country, COUNT(f.id) AS film_count, {_AVG} AS avg_rating, {_REVENUE} AS total_revenue "
-    f"FROM f JOIN ({conformed_sql('f', 'production_countries', 'production_country')}) b ON b.id = f.id GROUP BY 1"
+    f"FROM f JOIN ({conformed_sql('f', 'production_countries', 'production_country')}) b ON b.id = f.id GROUP BY 1",
+    AGG_BY_COUNTRY_COLUMNS,
 )
 
 
 def trend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly series per genre: films, mean rating, total budget and revenue."""
-    return reports.trend_by_genre(film_set(spark, data_dir))
+    return reports.trend_by_genre(film_set(spark, data_dir, TREND_BY_GENRE_COLUMNS))
 
 
 GENRE_TREND_SQL = with_sets(
     f"SELECT b.genre, CAST(year(f.release_date) AS INTEGER) AS release_year, COUNT(f.id) AS film_count, "
     f"{_AVG} AS avg_rating, {_BUDGET} AS total_budget, {_REVENUE} AS total_revenue "
-    f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 1, 2"
+    f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 1, 2",
+    TREND_BY_GENRE_COLUMNS,
 )
 
 
 def trend_by_studio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly series per production company."""
-    return reports.trend_by_studio(film_set(spark, data_dir))
+    return reports.trend_by_studio(film_set(spark, data_dir, TREND_BY_STUDIO_COLUMNS))
 
 
 STUDIO_TREND_SQL = with_sets(
     f"SELECT b.production_company, CAST(year(f.release_date) AS INTEGER) AS release_year, COUNT(f.id) AS film_count, "
     f"{_AVG} AS avg_rating, {_BUDGET} AS total_budget, {_REVENUE} AS total_revenue "
-    f"FROM f JOIN ({conformed_sql('f', 'production_companies', 'production_company')}) b ON b.id = f.id GROUP BY 1, 2"
+    f"FROM f JOIN ({conformed_sql('f', 'production_companies', 'production_company')}) b ON b.id = f.id GROUP BY 1, 2",
+    TREND_BY_STUDIO_COLUMNS,
 )
 
 
 def agg_by_original_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films and mean rating per original language, with its English name."""
-    return reports.agg_by_original_language(film_set(spark, data_dir), read_table(spark, data_dir, "language_codes"))
+    return reports.agg_by_original_language(film_set(spark, data_dir, AGG_BY_ORIGINAL_LANGUAGE_COLUMNS), read_table(spark, data_dir, "language_codes"))
 
 
 FILMS_PER_LANGUAGE_SQL = with_sets(
     f"SELECT g.original_language, l.english_name, g.film_count, g.avg_rating FROM "
     f"(SELECT original_language, COUNT(id) AS film_count, {_AVG} AS avg_rating FROM f GROUP BY 1) g "
-    f"LEFT JOIN language_codes l ON l.iso_639_1 = g.original_language"
+    f"LEFT JOIN language_codes l ON l.iso_639_1 = g.original_language",
+    AGG_BY_ORIGINAL_LANGUAGE_COLUMNS,
 )
 
 
 def film_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and return on investment per film."""
-    return reports.film_profitability(film_set(spark, data_dir))
+    return reports.film_profitability(film_set(spark, data_dir, FILM_PROFITABILITY_COLUMNS))
 
 
 FILM_PROFIT_SQL = with_sets(
     "SELECT id, title, budget, revenue, "
     "CASE WHEN budget > 0 AND revenue > 0 THEN revenue - CAST(budget AS BIGINT) END AS profit, "
     "CAST(CASE WHEN budget > 0 AND revenue > 0 THEN revenue - CAST(budget AS BIGINT) END AS DOUBLE) / budget AS roi "
-    "FROM f"
+    "FROM f",
+    FILM_PROFITABILITY_COLUMNS,
 )
 
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best-rated films."""
-    return reports.top_rated(film_set(spark, data_dir), k=100, min_votes=0)
+    return reports.top_rated(film_set(spark, data_dir, TOP_RATED_COLUMNS), k=100, min_votes=0)
 
 
 TOP_RATED_SQL = with_sets(
     "SELECT CAST(row_number() OVER (ORDER BY vote_average DESC, coalesce(vote_count, 0) DESC, id ASC) AS INTEGER) AS rank, "
     "id, title, vote_average, vote_count FROM f WHERE vote_average <> 0 AND coalesce(vote_count, 0) >= 0 "
-    "ORDER BY rank LIMIT 100"
+    "ORDER BY rank LIMIT 100",
+    TOP_RATED_COLUMNS,
 )
 
 
 def top_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most popular films."""
-    return reports.top_popular(film_set(spark, data_dir), k=100)
+    return reports.top_popular(film_set(spark, data_dir, TOP_POPULAR_COLUMNS), k=100)
 
 
 TOP_POPULAR_SQL = with_sets(
     "SELECT CAST(row_number() OVER (ORDER BY popularity DESC, id ASC) AS INTEGER) AS rank, id, title, popularity "
-    "FROM f WHERE popularity IS NOT NULL ORDER BY rank LIMIT 100"
+    "FROM f WHERE popularity IS NOT NULL ORDER BY rank LIMIT 100",
+    TOP_POPULAR_COLUMNS,
 )
 
 
 def genre_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre by year measures with per-genre subtotals and a grand total."""
-    return reports.genre_year_rollup(film_set(spark, data_dir))
+    return reports.genre_year_rollup(film_set(spark, data_dir, GENRE_YEAR_ROLLUP_COLUMNS))
 
 
 GENRE_YEAR_ROLLUP_SQL = with_sets(
@@ -151,13 +178,14 @@ GENRE_YEAR_ROLLUP_SQL = with_sets(
     f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 2, 3 "
     f"UNION ALL SELECT 'genre', b.genre, CAST(NULL AS INTEGER), COUNT(f.id), {_AVG} "
     f"FROM f JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id GROUP BY 2 "
-    f"UNION ALL SELECT 'all', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), COUNT(id), {_AVG} FROM f"
+    f"UNION ALL SELECT 'all', CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), COUNT(id), {_AVG} FROM f",
+    GENRE_YEAR_ROLLUP_COLUMNS,
 )
 
 
 def studio_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release year, the ten studios with the highest total known revenue."""
-    return reports.studio_rank_by_year(film_set(spark, data_dir), k=10)
+    return reports.studio_rank_by_year(film_set(spark, data_dir, STUDIO_RANK_BY_YEAR_COLUMNS), k=10)
 
 
 STUDIO_RANK_SQL = with_sets(
@@ -165,35 +193,37 @@ STUDIO_RANK_SQL = with_sets(
     "SELECT *, CAST(row_number() OVER (PARTITION BY release_year ORDER BY total_revenue DESC, production_company ASC) AS INTEGER) AS rank FROM ("
     f"SELECT CAST(year(f.release_date) AS INTEGER) AS release_year, b.production_company, {_REVENUE} AS total_revenue, COUNT(f.id) AS film_count "
     f"FROM f JOIN ({conformed_sql('f', 'production_companies', 'production_company')}) b ON b.id = f.id "
-    "WHERE f.release_date IS NOT NULL GROUP BY 1, 2) WHERE total_revenue IS NOT NULL) WHERE rank <= 10"
+    "WHERE f.release_date IS NOT NULL GROUP BY 1, 2) WHERE total_revenue IS NOT NULL) WHERE rank <= 10",
+    STUDIO_RANK_BY_YEAR_COLUMNS,
 )
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per franchise: films, year span, total known revenue and mean rating."""
-    return reports.collection_summary(film_set(spark, data_dir))
+    return reports.collection_summary(film_set(spark, data_dir, COLLECTION_SUMMARY_COLUMNS))
 
 
 COLLECTION_SUMMARY_SQL = with_sets(
     f"SELECT collection_name, COUNT(id) AS film_count, CAST(min(year(release_date)) AS INTEGER) AS first_year, "
     f"CAST(max(year(release_date)) AS INTEGER) AS last_year, {_AVG} AS avg_rating, {_REVENUE} AS total_revenue "
-    "FROM f WHERE collection_name IS NOT NULL GROUP BY 1"
+    "FROM f WHERE collection_name IS NOT NULL GROUP BY 1",
+    COLLECTION_SUMMARY_COLUMNS,
 )
 
 
 def approx_distinct_studios_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct studios active per release year (within a few percent)."""
-    return reports.approx_distinct_studios_by_year(film_set(spark, data_dir))
+    return reports.approx_distinct_studios_by_year(film_set(spark, data_dir, APPROX_DISTINCT_STUDIOS_BY_YEAR_COLUMNS))
 
 
 def approx_median_roi_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median ROI per genre, with exact film counts."""
-    return reports.approx_median_roi_by_genre(film_set(spark, data_dir))
+    return reports.approx_median_roi_by_genre(film_set(spark, data_dir, APPROX_MEDIAN_ROI_BY_GENRE_COLUMNS))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 keywords carried by the most films."""
-    return reports.top_keywords(film_set(spark, data_dir), k=50)
+    return reports.top_keywords(film_set(spark, data_dir, APPROX_TOP_KEYWORDS_COLUMNS), k=50)
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:

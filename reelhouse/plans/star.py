@@ -29,6 +29,20 @@ STAR_TABLES = (
     "fact_movie_rating",
 )
 
+# Columns each single-table job reads from the film set (the pick columns are always added).
+CONFORM_BRIDGES_COLUMNS = ("genres",)
+DIM_FILM_COLUMNS = ("title", "release_date", "original_language", "overview", "status", "genres")
+DIM_DATE_COLUMNS = ("release_date",)
+DIM_GENRE_COLUMNS = ("genres",)
+DIM_LANGUAGE_COLUMNS = ("spoken_languages",)
+DIM_PRODUCTION_COLUMNS = ("production_companies", "production_countries")
+DIM_CASTING_COLUMNS = ("actors", "directors", "writers")
+FILM_CASTING_BRIDGE_COLUMNS = ("actors", "directors", "writers")
+DIM_COLLECTION_COLUMNS = ("collection_name",)
+FACT_FILMS_COLUMNS = ("genres", "release_date", "budget", "revenue", "runtime", "vote_average")
+FACT_MOVIE_RATING_COLUMNS = ("vote_average", "release_date")
+GENRE_PROFITABILITY_COLUMNS = ("genres", "release_date", "budget", "revenue", "runtime", "vote_average")
+
 
 FILM_SET_TABLE = "silver.film_set"
 
@@ -49,55 +63,55 @@ def write_star(store: TableStore, films: DataFrame, layer: str = "star") -> dict
 
 def conform_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed genre bridge: distinct non-empty (id, genre) pairs of the film set."""
-    return conform_bridge(film_set(spark, data_dir), "genres", "genre")
+    return conform_bridge(film_set(spark, data_dir, CONFORM_BRIDGES_COLUMNS), "genres", "genre")
 
 
-CONFORMED_GENRES_SQL = with_sets(conformed_sql("f", "genres", "genre"))
+CONFORMED_GENRES_SQL = with_sets(conformed_sql("f", "genres", "genre"), CONFORM_BRIDGES_COLUMNS)
 
 
 def dim_film(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_film(film_set(spark, data_dir))
+    return star.dim_film(film_set(spark, data_dir, DIM_FILM_COLUMNS))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_date(film_set(spark, data_dir))
+    return star.dim_date(film_set(spark, data_dir, DIM_DATE_COLUMNS))
 
 
 def dim_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_genre(film_set(spark, data_dir))
+    return star.dim_genre(film_set(spark, data_dir, DIM_GENRE_COLUMNS))
 
 
 def dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_language(film_set(spark, data_dir))
+    return star.dim_language(film_set(spark, data_dir, DIM_LANGUAGE_COLUMNS))
 
 
 def dim_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_production(film_set(spark, data_dir))
+    return star.dim_production(film_set(spark, data_dir, DIM_PRODUCTION_COLUMNS))
 
 
 def dim_casting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_casting(film_set(spark, data_dir))
+    return star.dim_casting(film_set(spark, data_dir, DIM_CASTING_COLUMNS))
 
 
 def film_casting_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.film_casting_bridge(film_set(spark, data_dir))
+    return star.film_casting_bridge(film_set(spark, data_dir, FILM_CASTING_BRIDGE_COLUMNS))
 
 
 def dim_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.dim_collection(film_set(spark, data_dir))
+    return star.dim_collection(film_set(spark, data_dir, DIM_COLLECTION_COLUMNS))
 
 
 def fact_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_films(film_set(spark, data_dir))
+    return star.fact_films(film_set(spark, data_dir, FACT_FILMS_COLUMNS))
 
 
 def fact_movie_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_movie_rating(film_set(spark, data_dir))
+    return star.fact_movie_rating(film_set(spark, data_dir, FACT_MOVIE_RATING_COLUMNS))
 
 
 def genre_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted budget, revenue and profit per genre from the film fact."""
-    films = film_set(spark, data_dir)
+    films = film_set(spark, data_dir, GENRE_PROFITABILITY_COLUMNS)
     return star.genre_profitability(star.fact_films(films), star.dim_genre(films))
 
 
@@ -121,44 +135,12 @@ def _tokens(column: str, name: str) -> str:
     return conformed_sql("f", column, name)
 
 
-DIM_FILM_SQL = with_sets(
-    "SELECT f.id, f.title, f.release_date, f.original_language, f.overview, f.status, g.genre_list FROM f LEFT JOIN "
-    f"(SELECT id, string_agg(genre, ', ' ORDER BY genre) AS genre_list FROM ({_tokens('genres', 'genre')}) GROUP BY id) g ON g.id = f.id"
-)
-
-DIM_DATE_SQL = with_sets(
-    "SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(day(d) AS INTEGER) AS day, "
-    "CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year, "
-    "CAST(isodow(d) AS INTEGER) AS iso_weekday FROM (SELECT CAST(unnest(generate_series(CAST(min(release_date) AS TIMESTAMP), "
-    "CAST(max(release_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM f HAVING min(release_date) IS NOT NULL)"
-)
-
-DIM_GENRE_SQL = with_sets(f"SELECT md5(genre) AS genre_id, genre AS genre_name FROM (SELECT DISTINCT genre FROM ({_tokens('genres', 'genre')}))")
-
-DIM_LANGUAGE_SQL = with_sets(
-    f"SELECT md5(l) AS language_id, l AS language_name FROM (SELECT DISTINCT l FROM ({_tokens('spoken_languages', 'l')}))"
-)
-
-DIM_PRODUCTION_SQL = with_sets(
-    "SELECT md5(kind || '|' || name) AS production_id, kind, name FROM (SELECT DISTINCT kind, name FROM ("
-    f"SELECT 'company' AS kind, n AS name FROM ({_tokens('production_companies', 'n')}) "
-    f"UNION ALL SELECT 'country', n FROM ({_tokens('production_countries', 'n')})))"
-)
-
 _CREDITS_SQL = (
     f"SELECT id, n AS name, 'actor' AS role FROM ({_tokens('actors', 'n')}) "
     f"UNION ALL SELECT id, n, 'director' FROM ({_tokens('directors', 'n')}) "
     f"UNION ALL SELECT id, n, 'writer' FROM ({_tokens('writers', 'n')})"
 )
 
-DIM_CASTING_SQL = with_sets(f"SELECT md5(name) AS person_id, name, role FROM (SELECT DISTINCT name, role FROM ({_CREDITS_SQL}))")
-
-FILM_CASTING_BRIDGE_SQL = with_sets(f"SELECT DISTINCT id AS film_id, md5(name) AS person_id, role FROM ({_CREDITS_SQL})")
-
-DIM_COLLECTION_SQL = with_sets(
-    "SELECT md5(collection_name) AS collection_id, collection_name FROM (SELECT DISTINCT collection_name FROM f WHERE collection_name IS NOT NULL)"
-)
-
 _FACT_FILMS_BODY = (
     "SELECT f.id AS film_id, CASE WHEN b.genre IS NOT NULL THEN md5(b.genre) END AS genre_id, "
     "CAST(strftime(f.release_date, '%Y%m%d') AS INTEGER) AS date_key, f.budget, f.revenue, f.runtime, f.popularity, "
@@ -166,11 +148,46 @@ _FACT_FILMS_BODY = (
     f"FROM f LEFT JOIN ({_tokens('genres', 'genre')}) b ON b.id = f.id "
     f"LEFT JOIN (SELECT id, count(*) AS n FROM ({_tokens('genres', 'genre')}) GROUP BY id) n ON n.id = f.id"
 )
-FACT_FILMS_SQL = with_sets(_FACT_FILMS_BODY)
 
-FACT_MOVIE_RATING_SQL = with_sets(
-    "SELECT id AS id_movie, vote_average, vote_count, CAST(year(release_date) AS INTEGER) AS release_year FROM f"
-)
+# Each star table over the film set `f`, as SQL bodies.
+STAR_TABLE_BODIES = {
+    "dim_film": (
+        "SELECT f.id, f.title, f.release_date, f.original_language, f.overview, f.status, g.genre_list FROM f LEFT JOIN "
+        f"(SELECT id, string_agg(genre, ', ' ORDER BY genre) AS genre_list FROM ({_tokens('genres', 'genre')}) GROUP BY id) g ON g.id = f.id"
+    ),
+    "dim_date": (
+        "SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(day(d) AS INTEGER) AS day, "
+        "CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter, CAST(year(d) AS INTEGER) AS year, "
+        "CAST(isodow(d) AS INTEGER) AS iso_weekday FROM (SELECT CAST(unnest(generate_series(CAST(min(release_date) AS TIMESTAMP), "
+        "CAST(max(release_date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM f HAVING min(release_date) IS NOT NULL)"
+    ),
+    "dim_genre": f"SELECT md5(genre) AS genre_id, genre AS genre_name FROM (SELECT DISTINCT genre FROM ({_tokens('genres', 'genre')}))",
+    "dim_language": f"SELECT md5(l) AS language_id, l AS language_name FROM (SELECT DISTINCT l FROM ({_tokens('spoken_languages', 'l')}))",
+    "dim_production": (
+        "SELECT md5(kind || '|' || name) AS production_id, kind, name FROM (SELECT DISTINCT kind, name FROM ("
+        f"SELECT 'company' AS kind, n AS name FROM ({_tokens('production_companies', 'n')}) "
+        f"UNION ALL SELECT 'country', n FROM ({_tokens('production_countries', 'n')})))"
+    ),
+    "dim_casting": f"SELECT md5(name) AS person_id, name, role FROM (SELECT DISTINCT name, role FROM ({_CREDITS_SQL}))",
+    "film_casting_bridge": f"SELECT DISTINCT id AS film_id, md5(name) AS person_id, role FROM ({_CREDITS_SQL})",
+    "dim_collection": (
+        "SELECT md5(collection_name) AS collection_id, collection_name FROM "
+        "(SELECT DISTINCT collection_name FROM f WHERE collection_name IS NOT NULL)"
+    ),
+    "fact_films": _FACT_FILMS_BODY,
+    "fact_movie_rating": "SELECT id AS id_movie, vote_average, vote_count, CAST(year(release_date) AS INTEGER) AS release_year FROM f",
+}
+
+DIM_FILM_SQL = with_sets(STAR_TABLE_BODIES["dim_film"], DIM_FILM_COLUMNS)
+DIM_DATE_SQL = with_sets(STAR_TABLE_BODIES["dim_date"], DIM_DATE_COLUMNS)
+DIM_GENRE_SQL = with_sets(STAR_TABLE_BODIES["dim_genre"], DIM_GENRE_COLUMNS)
+DIM_LANGUAGE_SQL = with_sets(STAR_TABLE_BODIES["dim_language"], DIM_LANGUAGE_COLUMNS)
+DIM_PRODUCTION_SQL = with_sets(STAR_TABLE_BODIES["dim_production"], DIM_PRODUCTION_COLUMNS)
+DIM_CASTING_SQL = with_sets(STAR_TABLE_BODIES["dim_casting"], DIM_CASTING_COLUMNS)
+FILM_CASTING_BRIDGE_SQL = with_sets(STAR_TABLE_BODIES["film_casting_bridge"], FILM_CASTING_BRIDGE_COLUMNS)
+DIM_COLLECTION_SQL = with_sets(STAR_TABLE_BODIES["dim_collection"], DIM_COLLECTION_COLUMNS)
+FACT_FILMS_SQL = with_sets(STAR_TABLE_BODIES["fact_films"], FACT_FILMS_COLUMNS)
+FACT_MOVIE_RATING_SQL = with_sets(STAR_TABLE_BODIES["fact_movie_rating"], FACT_MOVIE_RATING_COLUMNS)
 
 GENRE_PROFIT_SQL = with_sets(
     "SELECT d.genre_name, count(x.film_id) AS films, "
@@ -179,7 +196,8 @@ GENRE_PROFIT_SQL = with_sets(
     "CAST(sum(TRY_CAST(CASE WHEN x.revenue > 0 THEN x.revenue * x.genre_weight END AS DECIMAL(38,6))) AS DOUBLE) AS weighted_revenue, "
     "CAST(sum(TRY_CAST(CASE WHEN x.budget > 0 AND x.revenue > 0 THEN (x.revenue - x.budget) * x.genre_weight END AS DECIMAL(38,6))) AS DOUBLE) AS weighted_profit "
     f"FROM ({_FACT_FILMS_BODY}) x JOIN (SELECT md5(genre) AS genre_id, genre AS genre_name FROM (SELECT DISTINCT genre FROM ({_tokens('genres', 'genre')}))) d "
-    "ON d.genre_id = x.genre_id GROUP BY d.genre_name"
+    "ON d.genre_id = x.genre_id GROUP BY d.genre_name",
+    GENRE_PROFITABILITY_COLUMNS,
 )
 
 STAR_INTEGRITY_SQL = (
@@ -200,4 +218,9 @@ STAR_TABLE_SQL = {
     "fact_movie_rating": FACT_MOVIE_RATING_SQL,
 }
 
-STAR_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in STAR_TABLE_SQL.items())
+# The star build writes every table from one full film set.
+STAR_ROW_COUNTS_SQL = with_sets(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({body})) AS row_count" for name, body in STAR_TABLE_BODIES.items()
+    )
+)

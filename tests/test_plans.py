@@ -38,3 +38,13 @@ def test_film_set_aggregates_once_per_id_without_a_window(spark, sf001):
     text = plan(film_set(spark, sf001))
     assert "Window" not in text
     assert "min_by" in text
+
+
+def test_year_report_from_landing_reads_only_its_columns(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    text = plan(reports.agg_by_year(spark, sf001))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema == (
+        "struct<id:string,title:string,vote_average:string,vote_count:string,release_date:string,"
+        "revenue:string,budget:string,popularity:string,src_file:string>"
+    )
