@@ -38,6 +38,7 @@ def brute_force(films):
 
 def test_components_match_brute_force(spark):
     d = datetime.date(2001, 5, 1)
+    # made-up films for the test
     films = [
         ("1", "tt1", "Alpha", d),
         ("2", None, " alpha ", d),  # same title and date as 1
