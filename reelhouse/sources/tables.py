@@ -6,8 +6,10 @@ load-id convention:
 * every write goes to a new folder `<root>/<layer>/<table>/data/load-<version>-<id>`;
   nothing is ever rewritten in place, so no job overwrites its own input;
 * a version is the list of load folders that make it up: an overwrite starts a
-  new list, an append or merge adds one folder, a restore reuses an old list
-  (no data is copied);
+  new list, an append or merge adds one folder to the previous version's list,
+  a restore points at an old version (no data is copied). The log records only
+  the folders each version adds, so it grows with the number of versions, not
+  with its square;
 * the warehouse's commit log `<root>/_log` holds one row per committed
   version. Data written by a job that fails before its log row is written is
   never read. Several tables can commit in one log append, so a multi-table
@@ -34,7 +36,7 @@ from pyspark.sql.types import StructType
 
 LOG_SCHEMA = (
     "table string, version int, base_version int, operation string, rows_written bigint, "
-    "row_count bigint, loads array<string>, schema_json string, loaded_at timestamp, txn string"
+    "row_count bigint, loads array<string>, schema_json string, loaded_at timestamp, txn string, restored_from int"
 )
 
 
@@ -48,9 +50,10 @@ class Commit:
     operation: str
     rows_written: int
     row_count: int
-    loads: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
     schema_json: str = ""
     txn: str | None = None
+    restored_from: int | None = None
 
     def as_row(self, loaded_at: datetime.datetime) -> tuple:
         return (
@@ -60,10 +63,11 @@ class Commit:
             self.operation,
             self.rows_written,
             self.row_count,
-            self.loads,
+            self.added,
             self.schema_json,
             loaded_at,
             self.txn,
+            self.restored_from,
         )
 
 
@@ -127,7 +131,10 @@ class TableStore:
             log = self._log()
             rows = [] if log is None else log.collect()
             self._known = [
-                Commit(r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count, list(r.loads), r.schema_json, r.txn)
+                Commit(
+                    r.table, r.version, r.base_version, r.operation, r.rows_written, r.row_count,
+                    list(r.loads), r.schema_json, r.txn, r.restored_from,
+                )
                 for r in rows
             ]
         return self._known
@@ -165,9 +172,24 @@ class TableStore:
         """Rows of a staged (or committed) version, for jobs that build on their own uncommitted writes."""
         return self._read_commit(commit)
 
+    def load_folders(self, commit: Commit) -> list[str]:
+        """All load folders of a version: its own, then back along appends and restores."""
+        by_version = {c.version: c for c in self._entries(commit.table)}
+        by_version[commit.version] = commit
+        folders: list[str] = []
+        c = commit
+        while True:
+            if c.restored_from is not None:
+                c = by_version[c.restored_from]
+                continue
+            folders = c.added + folders
+            if c.base_version == c.version:
+                return folders
+            c = by_version[c.version - 1]
+
     def _read_commit(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(json.loads(commit.schema_json))
-        return self.spark.read.schema(schema).parquet(*commit.loads)
+        return self.spark.read.schema(schema).parquet(*self.load_folders(commit))
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """The table's rows at `version` (default: the latest committed version)."""
@@ -188,7 +210,7 @@ class TableStore:
         if e is None:
             raise VersionNotFound(f"{table} has no version {version}")
         schema = StructType.fromJson(json.loads(e.schema_json))
-        return self.spark.read.schema(schema).parquet(e.loads[-1])
+        return self.spark.read.schema(schema).parquet(e.added[-1])
 
     def register_view(self, table: str, view: str | None = None, version: int | None = None) -> str:
         """Expose a table version to SQL users as a temporary view (default name: `layer_table`)."""
@@ -240,7 +262,7 @@ class TableStore:
                 raise ValueError(f"append to {table}: schema differs from the table's")
         path, rows = self._write_load(df, table, version, max_records_per_file)
         if mode == "append" and prev is not None:
-            return Commit(table, version, prev.base_version, operation or "append", rows, prev.row_count + rows, prev.loads + [path], prev.schema_json)
+            return Commit(table, version, prev.base_version, operation or "append", rows, prev.row_count + rows, [path], prev.schema_json)
         return Commit(table, version, version, operation or "overwrite", rows, rows, [path], schema_json)
 
     def stage_all(self, writes: Sequence[tuple], max_parallel: int = 8) -> list[Commit]:
@@ -351,7 +373,7 @@ class TableStore:
         if old is None:
             raise VersionNotFound(f"{table} has no version {version}")
         new_version = entries[-1].version + 1
-        c = Commit(table, new_version, new_version, "restore", old.row_count, old.row_count, list(old.loads), old.schema_json)
+        c = Commit(table, new_version, new_version, "restore", old.row_count, old.row_count, [], old.schema_json, restored_from=version)
         self.commit(c)
         return c
 

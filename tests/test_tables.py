@@ -127,3 +127,18 @@ def test_silver_load_deduplicate_option(spark, workdir):
     store2 = TableStore.create(spark, os.path.join(workdir, "wh2"))
     layers.silver_load(store2, bronze)
     assert store2.read(layers.SILVER).count() == 4
+
+
+def test_log_records_only_added_folders(spark, workdir):
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    t = "silver.films"
+    store.save(spark.createDataFrame([("0", "x")], SCHEMA), t)
+    for i in range(1, 6):
+        store.save(spark.createDataFrame([(str(i), "x")], SCHEMA), t, mode="append")
+    store.restore(t, 2)
+    store.save(spark.createDataFrame([("9", "x")], SCHEMA), t, mode="append")
+    fresh = TableStore(spark, store.root)
+    log = spark.read.parquet(store.log_path).filter(F.col("table") == t).orderBy("version").collect()
+    assert [len(r.loads) for r in log] == [1, 1, 1, 1, 1, 1, 0, 1]
+    assert sorted(r.id for r in fresh.read(t).collect()) == ["0", "1", "2", "9"]
+    assert sorted(r.id for r in fresh.read(t, 5).collect()) == ["0", "1", "2", "3", "4", "5"]
