@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +35,21 @@ def arrival_days(landing_files: DataFrame) -> list:
 def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFrame) -> list[tuple]:
     """For each arrival day in order: Bronze from that day's files, then a Silver run.
 
+    The records are first written once, partitioned by their file's arrival
+    date, under the warehouse's staging folder; each day's run then reads only
+    its own partition (partition pruning) instead of scanning all records.
     Returns (day, rows_before, rows_inserted, rows_after) per run; each run
     records one Silver film table version. Re-running a finished day inserts
     only its null-id rows again.
     """
-    files = eligible_files(landing_files).select(F.col("file_path").alias(SOURCE_FILE), F.to_date("arrived_at").alias("_day"))
+    spark = store.spark
+    files = eligible_files(landing_files).select(F.col("file_path").alias(SOURCE_FILE), F.to_date("arrived_at").alias("arrival_date"))
+    staging = f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}"
+    records.join(files, SOURCE_FILE).select(*records.columns, "arrival_date").write.partitionBy("arrival_date").parquet(staging)
+    by_day = spark.read.schema(records.schema.add("arrival_date", "date")).parquet(staging)
     reports = []
     for day in arrival_days(landing_files):
-        todays = files.filter(F.col("_day") == F.lit(day)).select(SOURCE_FILE)
-        batch = records.join(todays, SOURCE_FILE, "left_semi").select(*records.columns)
+        batch = by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
         layers.bronze_load(store, batch)
         run = layers.silver_load(store)
         r: MergeReport = run.report
