@@ -99,6 +99,9 @@ LIST_SEPARATOR = ","
 # Gold files are laid out by this column so that date filters skip files.
 GOLD_CLUSTER_COLUMNS = ("release_date",)
 
+# Narrow columns hashed to split one heavy layout value over several files.
+SPREAD_COLUMNS = ("id", "src_file")
+
 # Credited-people columns and the role each one stands for.
 CASTING_ROLES = (("actors", "actor"), ("directors", "director"), ("writers", "writer"))
 

@@ -22,20 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 
-def spread_key(df: DataFrame) -> Column:
-    """A hash of the whole row, used as the last range key so that one value holding a third of
-    all rows is split over several files instead of landing in one task and one file."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+def spread_key(df: DataFrame, spread: Sequence[str] | None = None) -> Column:
+    """A hash used as the last range key, so that one value holding a third of all rows is split
+    over several files instead of landing in one task and one file.
+
+    `spread` names a few narrow columns that vary within a heavy value (say,
+    an id); by default the whole row is hashed.
+    """
+    return F.xxhash64(*[F.col(c) for c in (spread or df.columns)])
 
 
-def cluster_by_range(df: DataFrame, columns: Sequence[str], num_files: int) -> DataFrame:
+def cluster_by_range(df: DataFrame, columns: Sequence[str], num_files: int, spread: Sequence[str] | None = None) -> DataFrame:
     """Range-partition on `columns` into `num_files` partitions and sort each (nulls first).
 
     Files then cover disjoint ranges of `columns`, except that a heavy value
     may be shared by neighbouring files at their boundary.
     """
     cols = [F.col(c).asc_nulls_first() for c in columns]
-    keyed = df.withColumn("_spread", spread_key(df))
+    keyed = df.withColumn("_spread", spread_key(df, spread))
     return (
         keyed.repartitionByRange(max(1, num_files), *cols, F.col("_spread"))
         .sortWithinPartitions(*cols, "_spread")
@@ -89,10 +93,10 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, relative_er
     return z
 
 
-def zorder(df: DataFrame, columns: Sequence[str], num_files: int, bits: int = 8) -> DataFrame:
+def zorder(df: DataFrame, columns: Sequence[str], num_files: int, bits: int = 8, spread: Sequence[str] | None = None) -> DataFrame:
     """Rows ordered along a Z-curve over `columns`, range-partitioned into `num_files` partitions."""
     key = zorder_key(df, columns, bits)
-    keyed = df.withColumn("_zorder", key).withColumn("_spread", spread_key(df))
+    keyed = df.withColumn("_zorder", key).withColumn("_spread", spread_key(df, spread))
     return (
         keyed.repartitionByRange(max(1, num_files), F.col("_zorder"), F.col("_spread"))
         .sortWithinPartitions("_zorder", "_spread")

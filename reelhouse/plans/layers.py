@@ -25,6 +25,7 @@ from reelhouse.layout import (
     REQUIRED,
     SILVER_DROPPED,
     SOURCE_FILE,
+    SPREAD_COLUMNS,
     TYPED_COLUMNS,
 )
 from reelhouse.operators.clean import cast_columns, ensure_key, filter_required, prune_columns
@@ -111,10 +112,10 @@ def gold_publish(store: TableStore, rows_per_file: int = 1_000_000) -> Commit:
     silver = store.current(SILVER)
     rows = store.read(SILVER)
     n = files_for(silver.row_count, rows_per_file)
-    return store.save(cluster_by_range(rows, GOLD_CLUSTER_COLUMNS, n), GOLD, "overwrite", "publish", rows_per_file)
+    return store.save(cluster_by_range(rows, GOLD_CLUSTER_COLUMNS, n, SPREAD_COLUMNS), GOLD, "overwrite", "publish", rows_per_file)
 
 
 def gold_append(store: TableStore, new_rows: DataFrame, rows: int, rows_per_file: int = 1_000_000) -> Commit:
     """Append newly merged Silver rows to Gold, the new files clustered by release date."""
     n = files_for(rows, rows_per_file)
-    return store.save(cluster_by_range(new_rows, GOLD_CLUSTER_COLUMNS, n), GOLD, "append", "append", rows_per_file)
+    return store.save(cluster_by_range(new_rows, GOLD_CLUSTER_COLUMNS, n, SPREAD_COLUMNS), GOLD, "append", "append", rows_per_file)

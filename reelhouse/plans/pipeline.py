@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.layout import BRIDGES, SILVER_COLUMNS, TYPED_COLUMNS, VALIDATION_ORDER
+from reelhouse.layout import BRIDGES, SILVER_COLUMNS, SPREAD_COLUMNS, TYPED_COLUMNS, VALIDATION_ORDER
 from reelhouse.operators.clean import (
     cast_columns,
     filter_required,
@@ -213,14 +213,14 @@ def cluster_table(spark: SparkSession, data_dir: str, columns=("release_date",),
     """Rewrite Gold range-clustered by release date as a new version."""
     store = run_to_gold(spark, data_dir, "cluster")
     rows = store.current(layers.GOLD).row_count
-    store.rewrite(layers.GOLD, lambda df: cluster_by_range(df, list(columns), files_for(rows, rows_per_file)), "cluster")
+    store.rewrite(layers.GOLD, lambda df: cluster_by_range(df, list(columns), files_for(rows, rows_per_file), SPREAD_COLUMNS), "cluster")
     return store.read(layers.GOLD)
 
 
 def zorder_multi_column(spark: SparkSession, data_dir: str, columns=("release_date", "popularity"), num_files: int = 16) -> DataFrame:
     """Rewrite Gold in Z-order over release date and popularity, as a new version."""
     store = run_to_gold(spark, data_dir, "zorder")
-    store.rewrite(layers.GOLD, lambda df: zorder(df, list(columns), num_files), "zorder")
+    store.rewrite(layers.GOLD, lambda df: zorder(df, list(columns), num_files, spread=SPREAD_COLUMNS), "zorder")
     return store.read(layers.GOLD)
 
 
@@ -269,7 +269,7 @@ def gold_date_skipping(spark: SparkSession, data_dir: str, num_files: int = 16,
     store = run_to_silver(spark, data_dir, "date-skipping")
     rows = store.read(layers.SILVER)
     store.save(rows.repartition(num_files), "gold.landing_order")
-    store.save(cluster_by_range(rows, ["release_date"], num_files), "gold.clustered")
+    store.save(cluster_by_range(rows, ["release_date"], num_files, SPREAD_COLUMNS), "gold.clustered")
     lo, hi = datetime.date(year, 1, 1), datetime.date(year, 12, 31)
     parts = [
         files_to_read(store.read(table), "release_date", lo, hi).select(F.lit(layout).alias("layout"), "files", "files_read")
