@@ -212,6 +212,17 @@ class TableStore:
         schema = StructType.fromJson(json.loads(e.schema_json))
         return self.spark.read.schema(schema).parquet(e.added[-1])
 
+    def diff(self, table: str, from_version: int, to_version: int) -> DataFrame:
+        """Rows added and removed between two versions, as multisets, with a `change` column.
+
+        `exceptAll` keeps repeats: a row held twice before and once after
+        is reported removed once.
+        """
+        old, new = self.read(table, from_version), self.read(table, to_version)
+        added = new.exceptAll(old).withColumn("change", F.lit("added"))
+        removed = old.exceptAll(new.select(*old.columns)).withColumn("change", F.lit("removed"))
+        return added.unionByName(removed, allowMissingColumns=True)
+
     def register_view(self, table: str, view: str | None = None, version: int | None = None) -> str:
         """Expose a table version to SQL users as a temporary view (default name: `layer_table`)."""
         name = view or table.replace(".", "_")

@@ -142,3 +142,12 @@ def test_log_records_only_added_folders(spark, workdir):
     assert [len(r.loads) for r in log] == [1, 1, 1, 1, 1, 1, 0, 1]
     assert sorted(r.id for r in fresh.read(t).collect()) == ["0", "1", "2", "9"]
     assert sorted(r.id for r in fresh.read(t, 5).collect()) == ["0", "1", "2", "3", "4", "5"]
+
+
+def test_diff_between_versions_keeps_repeats(spark, workdir):
+    store = TableStore.create(spark, os.path.join(workdir, "wh"))
+    t = "silver.films"
+    store.save(spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B")], SCHEMA), t)
+    store.save(spark.createDataFrame([("1", "A"), ("3", "C")], SCHEMA), t)
+    got = sorted((r.id, r.title, r.change) for r in store.diff(t, 0, 1).collect())
+    assert got == [("1", "A", "removed"), ("2", "B", "removed"), ("3", "C", "added")]
