@@ -99,6 +99,24 @@ def agg_by_original_language(films: DataFrame, language_codes: DataFrame) -> Dat
     )
 
 
+def language_code_audit(films: DataFrame, language_codes: DataFrame) -> DataFrame:
+    """Per original_language text: films, and whether the lookup knows the code exactly,
+    only after lower-casing ('case'), or not at all; a missing code is 'missing'.
+
+    The lookup is joined after the aggregation, on the lower-cased code.
+    """
+    per_code = films.groupBy("original_language").agg(F.count(F.col(KEY)).alias("film_count"))
+    codes = language_codes.select(F.col("iso_639_1").alias("_code"))
+    joined = per_code.join(codes, F.lower(F.col("original_language")) == F.col("_code"), "left")
+    match = (
+        F.when(F.col("original_language").isNull(), F.lit("missing"))
+        .when(F.col("_code") == F.col("original_language"), F.lit("exact"))
+        .when(F.col("_code").isNotNull(), F.lit("case"))
+        .otherwise(F.lit("unknown"))
+    )
+    return joined.select("original_language", match.alias("match"), "film_count")
+
+
 def _profit() -> Column:
     known = (F.col("budget") > 0) & (F.col("revenue") > 0)
     return F.when(known, F.col("revenue") - F.col("budget").cast("bigint"))

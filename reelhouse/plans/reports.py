@@ -129,6 +129,23 @@ FILMS_PER_LANGUAGE_SQL = with_sets(
 )
 
 
+LANGUAGE_CODE_AUDIT_COLUMNS = ("original_language",)
+
+
+def language_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films per original language code, and whether the language lookup knows the code."""
+    return reports.language_code_audit(film_set(spark, data_dir, LANGUAGE_CODE_AUDIT_COLUMNS), read_table(spark, data_dir, "language_codes"))
+
+
+LANGUAGE_CODE_AUDIT_SQL = with_sets(
+    "SELECT g.original_language, CASE WHEN g.original_language IS NULL THEN 'missing' "
+    "WHEN l.iso_639_1 = g.original_language THEN 'exact' WHEN l.iso_639_1 IS NOT NULL THEN 'case' ELSE 'unknown' END AS match, "
+    "g.film_count FROM (SELECT original_language, COUNT(id) AS film_count FROM f GROUP BY 1) g "
+    "LEFT JOIN language_codes l ON l.iso_639_1 = lower(g.original_language)",
+    LANGUAGE_CODE_AUDIT_COLUMNS,
+)
+
+
 def film_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and return on investment per film."""
     return reports.film_profitability(film_set(spark, data_dir, FILM_PROFITABILITY_COLUMNS))

@@ -19,6 +19,7 @@ CASES = {
     "genre_year_rollup": (reports.genre_year_rollup, reports.GENRE_YEAR_ROLLUP_SQL),
     "studio_rank_by_year": (reports.studio_rank_by_year, reports.STUDIO_RANK_SQL),
     "collection_summary": (reports.collection_summary, reports.COLLECTION_SUMMARY_SQL),
+    "language_code_audit": (reports.language_code_audit, reports.LANGUAGE_CODE_AUDIT_SQL),
     "redelivery_changes": (reports.redelivery_changes, reports.REDELIVERY_CHANGES_SQL),
     "cast_columns": (pipeline.cast_columns_job, catalogue.TYPED_RECORDS_SQL),
     "filter_required": (pipeline.filter_required_job, pipeline.TITLED_RECORDS_SQL),
