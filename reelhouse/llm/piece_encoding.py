@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +33,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 500_000
 NEVER = float("inf")
 NO_PIECE, UNKNOWN = -1, -2
-SINGLE = (1,)
-#: Texts whose new words are searched together.
-AT_ONCE = 500
+SHORT = (2, 1)
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -49,17 +48,25 @@ class Vocabulary:
         self.ids = {t: i for i, t in enumerate(self.texts) if i not in special}
         self.rank = {t: -model.get_score(i) for t, i in self.ids.items()}
         self.bytes = {int(self.texts[i], 16) if self.texts[i].startswith("0x") else int(self.texts[i][1:-1], 16): i for i in byte_ids}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
-        self.special = special
+        # What each id decodes to, as bytes and as text; bytes of longer characters have no text of their own.
+        byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.raw = [byte_of.get(i, b"" if i in special else t.encode()) for i, t in enumerate(self.texts)]
+        self.plain = [r.decode("utf-8", "replace") for r in self.raw]
+        self.part_of_character = np.array([i in byte_of and byte_of[i] > b"\x7f" for i in range(len(self.raw))])
         self.longest = max(map(len, self.ids))
-        # The last two characters of each piece, with the lengths of the pieces that end in them.
+        # The last three characters of each longer piece, with the lengths of the pieces that may end in them.
         ending: dict[str, set[int]] = {}
         for t in self.ids:
-            if len(t) > 1:
-                ending.setdefault(t[-2:], {1}).add(len(t))
+            if len(t) > 2:
+                ending.setdefault(t[-3:], {1, 2}).add(len(t))
         self.lengths = {tail: tuple(sorted(found, reverse=True)) for tail, found in ending.items()}
 
 
+def _words(text: str) -> list[str]:
+    """A text cut before each run of space marks, after the mark that every text starts with."""
+    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
 class Encoder:
     """Encodes and decodes texts; one per task, so that words and piece pairs are worked out once."""
 
@@ -107,13 +114,14 @@ class Encoder:
         """
         pieces, pairs, texts, longest, lengths = self.v.ids, self.pairs, self.v.texts, self.v.longest, self.v.lengths
         ids: list[int] = []
+        window = 8 * longest
         other, last, came = self.before  # per position from base on: its last piece and where that starts
         base = shared = 0
         while shared < len(last) - 1 and shared < len(text) and other[shared] == text[shared]:
             shared += 1
         del last[shared + 1 :], came[shared + 1 :]
         for end in range(shared + 1, len(text) + 1):
-            for length in lengths.get(text[end - 2 : end], SINGLE) if end > 1 else SINGLE:
+            for length in lengths.get(text[end - 3 : end], SHORT) if end > 2 else SHORT:
                 start = end - length
                 if start < base:
                     continue
@@ -134,7 +142,7 @@ class Encoder:
                 last.append(piece)
                 came.append(start)
                 break
-            if len(last) > 8 * longest:
+            if end - base > window:
                 boundary = self._meeting(came, base, end - longest + 1, end)
                 self._commit(text, last, came, base, boundary, ids)
                 last, came, base = last[boundary - base :], came[boundary - base :], boundary
@@ -164,24 +172,30 @@ class Encoder:
             at = start
         ids += reversed(path)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text. No piece holds a space mark after another character, so all paths meet before each word."""
-        split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    def learn(self, texts: Iterable[str]) -> None:
+        """Search every word of the texts that is not known yet, all in one sorted sweep."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        for word in sorted({w for words in split for w in words}.difference(self.words)):
+        new: set[str] = set()
+        for text in texts:
+            new.update(_words(text))
+        for word in sorted(new.difference(self.words)):
             self.words[word] = self.search(word)
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; control ids give nothing, the leading space mark is dropped."""
-        texts, byte_of = self.v.texts, self.v.byte_of
-        if not any(i in self.v.special for i in set(ids)):
-            joined = "".join([texts[i] for i in ids])
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text. No piece holds a space mark after another character, so all paths meet before each word."""
+        words = _words(text)
+        if not self.words.keys() >= set(words):
+            self.learn([text])
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of ids; control ids give nothing, the leading space mark is dropped."""
+        if self.v.part_of_character[ids].any():
+            text = b"".join(map(self.v.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")
         else:
-            raw = [bytes([byte_of[i]]) if i in byte_of else b"" if i in self.v.special else texts[i].encode("utf-8", "surrogatepass") for i in ids]
-            joined = b"".join(raw).decode("utf-8", "replace")
-        return joined.replace(SPACE, " ")[1:] if joined.startswith(SPACE) else joined.replace(SPACE, " ")
+            text = "".join(map(self.v.plain.__getitem__, ids.tolist()))
+        return text.replace(SPACE, " ").removeprefix(" ")
 
 
 def read_vocabulary(model_path: str | None = None) -> Vocabulary:
@@ -199,8 +213,8 @@ def encoded(vocabulary: Vocabulary, text: str = TEXT) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            parts = [encoder.encode([t.as_py() or "" for t in texts[i : i + AT_ONCE]]) for i in range(0, len(texts), AT_ONCE)]
-            yield pa.array(chain.from_iterable(parts), pa.list_(pa.int32()), size=len(texts))
+            encoder.learn(t.as_py() or "" for t in texts)
+            yield pa.array((np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts), pa.list_(pa.int32()), size=len(texts))
 
     return encode(F.col(text))
 
@@ -212,9 +226,10 @@ def decoded(vocabulary: Vocabulary, ids: str = "ids") -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for lists in batches:
-            yield pa.array([encoder.decode(i.as_py() or []) for i in lists], pa.string())
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            yield pa.array([encoder.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
-    return decode(F.col(ids))
+    return decode(F.coalesce(F.col(ids), F.array().cast("array<int>")))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
