@@ -53,7 +53,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
         .agg(F.count(F.lit(1)).alias("documents"), F.min(place).alias("kept_place"))
         .filter(F.col("documents") >= min_documents)
     )
-    dropped = occurrences.join(common, "digest").select(ID, TEXT_KEY, F.explode("bits").alias("b"), (place == F.col("kept_place")).alias("holds_first"), "first")
+    # Written out, so that the join shuffles both sides and adaptive execution can split a very common line.
+    dropped = occurrences.join(stored(common), "digest").select(ID, TEXT_KEY, F.explode("bits").alias("b"), (place == F.col("kept_place")).alias("holds_first"), "first")
     if keep_first:
         dropped = dropped.filter(~(F.col("holds_first") & (F.col("b.word") == F.floor(F.col("first") / 64)) & (F.col("b.bit") == F.expr("shiftleft(1L, first % 64)"))))
     words = dropped.groupBy(ID, TEXT_KEY, F.col("b.word").alias("word")).agg(F.bitwise_not(F.bit_or("b.bit")).alias("keep"))

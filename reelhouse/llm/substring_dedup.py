@@ -149,7 +149,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .drop("seen")
     )
     part = F.pmod(F.xxhash64(ID, TEXT_KEY, "start"), F.col("parts"))
-    live = kmers.join(shared, "minimiser").groupBy(ID, TEXT_KEY).agg(F.collect_list(F.struct("start", "windows", "minimiser", part.alias("part"), "parts")).alias("live"))
+    # Written out, so that the join shuffles both sides and adaptive execution can split a frequent minimiser.
+    live = kmers.join(stored(shared), "minimiser").groupBy(ID, TEXT_KEY).agg(F.collect_list(F.struct("start", "windows", "minimiser", part.alias("part"), "parts")).alias("live"))
     schema = f"minimiser long, part long, parts long, start long, words binary, {ID} long, {TEXT_KEY} long"
     packed = match_rows(rows, live, "inner").select(ID, TEXT, TEXT_KEY, "live").mapInArrow(lambda b: _pack(b, window), schema)
 
