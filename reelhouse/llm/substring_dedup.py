@@ -158,7 +158,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         sent = strings.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
         return sent.mapInArrow(lambda b: _count(b, window), f"{ID} long, {TEXT_KEY} long, first long, last long, words binary")
 
-    found = stored(counted(packed))
+    found = counted(packed)
     copies = found.filter(F.col("words").isNotNull()).select(
         F.xxhash64("words").alias("minimiser"), F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("parts"), F.col("first").alias("start"), "words", ID, TEXT_KEY
     )
