@@ -25,13 +25,16 @@ def _delay_micros() -> Column:
 
 
 def row_fingerprint(df: DataFrame) -> list[Column]:
-    """Two independent 64-bit hashes of the whole row (null-aware), as a 128-bit row identity.
+    """Two independent 64-bit hashes of the whole row, as a 128-bit row identity.
+
+    Hashes skip nulls, so each also takes in which columns are null.
 
     Counting distinct rows by fingerprint shuffles a few bytes per row instead
     of every text column; a false match needs two 64-bit collisions between
     rows of the same file.
     """
     cols = [F.col(c) for c in df.columns]
+    cols = [F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols]), *cols]
     return [F.xxhash64(*cols).alias("_fp1"), F.xxhash64(*reversed(cols)).alias("_fp2")]
 
 

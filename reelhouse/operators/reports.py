@@ -9,6 +9,8 @@ genre holding a third of all films) therefore cost one partial row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +81,21 @@ def trend_by_list(films: DataFrame, column: str, name: str) -> DataFrame:
     return _exploded(films, column, name).groupBy(name, YEAR).agg(*_rating_measures(), *_money_measures())
 
 
+def trends_by_period(films: DataFrame, periods: tuple[str, ...] = ("month", "quarter")) -> DataFrame:
+    """Series per genre and studio over calendar periods: one row per kind, name, period and its first day.
+
+    Films without a release date form a group of their own in each period.
+    """
+    kinds = (("genre", "genres"), ("production_company", "production_companies"))
+    listed = reduce(DataFrame.unionByName, [_base(films, F.col("release_date"), F.lit(kind).alias("kind"), F.explode(conformed_tokens(column)).alias("name")) for kind, column in kinds])
+    starts = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("release_date", p).alias("period_start")) for p in periods])
+    return (
+        listed.withColumn("p", F.explode(starts))
+        .groupBy("kind", "name", "p.period", "p.period_start")
+        .agg(*_rating_measures(), *_money_measures())
+    )
+
+
 def trend_by_genre(films: DataFrame) -> DataFrame:
     return trend_by_list(films, "genres", "genre")
 

@@ -149,26 +149,33 @@ def fact_movie_rating(films: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_sum(value: Column) -> Column:
-    # Exact decimal sum of the per-row products, so the total does not depend on row order.
-    return F.sum(value.try_cast("decimal(38,6)")).cast("double")
+def _whole_sum(value: Column) -> Column:
+    return F.sum(value.try_cast("decimal(38,0)"))
 
 
 def genre_profitability(facts: DataFrame, genres: DataFrame) -> DataFrame:
-    """Weighted budget, revenue and profit per genre; a film split over genres counts once in total."""
-    w = F.col("genre_weight")
+    """Weighted budget, revenue and profit per genre; a film split over genres counts once in total.
+
+    Whole amounts are summed per number of genres and divided once, so that thirds do not lose digits
+    row by row and totals do not depend on row order.
+    """
     both = (F.col("budget") > 0) & (F.col("revenue") > 0)
-    per_genre = (
+    per_share = (
         facts.filter(F.col("genre_id").isNotNull())
-        .groupBy("genre_id")
+        .groupBy("genre_id", F.round(1 / F.col("genre_weight")).cast("int").alias("genres"))
         .agg(
             F.count("film_id").alias("films"),
-            _weighted_sum(w).alias("weighted_films"),
-            _weighted_sum(F.when(F.col("budget") > 0, F.col("budget") * w)).alias("weighted_budget"),
-            _weighted_sum(F.when(F.col("revenue") > 0, F.col("revenue") * w)).alias("weighted_revenue"),
-            _weighted_sum(F.when(both, (F.col("revenue") - F.col("budget")) * w)).alias("weighted_profit"),
+            _whole_sum(F.lit(1)).alias("weighted_films"),
+            _whole_sum(F.when(F.col("budget") > 0, F.col("budget"))).alias("weighted_budget"),
+            _whole_sum(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("weighted_revenue"),
+            _whole_sum(F.when(both, F.col("revenue") - F.col("budget"))).alias("weighted_profit"),
         )
     )
+    weighted = ("weighted_films", "weighted_budget", "weighted_revenue", "weighted_profit")
+    per_genre = per_share.groupBy("genre_id").agg(
+        F.sum("films").alias("films"),
+        *[F.sum((F.col(c).cast("double") / F.col("genres")).cast("decimal(38,12)")).cast("double").alias(c) for c in weighted],
+    )
     return per_genre.join(genres, "genre_id").select(
         "genre_name", "films", "weighted_films", "weighted_budget", "weighted_revenue", "weighted_profit"
     )

@@ -11,11 +11,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.layout import KEY, SILVER_COLUMNS, SOURCE_FILE
+from reelhouse.layout import BRIDGES, KEY, SILVER_COLUMNS, SOURCE_FILE
 from reelhouse.operators import audit, groups
 from reelhouse.operators.clean import filter_required
 from reelhouse.operators.deliveries import latest_delivery
@@ -71,6 +72,14 @@ def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(runs, "arrival_date date, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
 
+def daily_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four list bridges after one Bronze and Silver run per arrival day, as (bridge, id, value)."""
+    store = new_store(spark, "daily-bridges")
+    run_daily_loads(store, load_landing(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    parts = [store.read(layers.bridge_table(table)).select(F.lit(name).alias("bridge"), KEY, F.col(name).alias("value")) for _, name, table in BRIDGES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 _SILVER_SELECT = ", ".join(SILVER_COLUMNS)
 DAILY_LOAD_COUNTS_SQL = (
     f"WITH s AS (SELECT t.id, CAST(l.arrived_at AS DATE) AS day FROM ({TYPED_RECORDS_SQL}) t "

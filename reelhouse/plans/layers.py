@@ -70,9 +70,14 @@ def silver_films(bronze: DataFrame) -> DataFrame:
     return ensure_key(prune_columns(typed, SILVER_DROPPED), KEY)
 
 
-def silver_bridges(bronze: DataFrame) -> dict[str, DataFrame]:
-    """The raw list bridges of Bronze, untitled rows included, keyed like the film table."""
+def silver_bridges(bronze: DataFrame, known: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The raw list bridges of Bronze, untitled rows included, keyed like the film table.
+
+    Records whose id is among the `known` films are left out; a null id is never known.
+    """
     keyed = bronze if KEY in bronze.columns else ensure_key(cast_columns(bronze, {"release_date": "date"}), KEY)
+    if known is not None:
+        keyed = keyed.join(known.select(KEY).join(keyed.select(KEY).distinct(), KEY, "left_semi").distinct(), KEY, "left_anti")
     return {
         table: explode_multivalue(keyed, KEY, column, name, LIST_SEPARATOR)
         for column, name, table in BRIDGES
@@ -83,8 +88,9 @@ def silver_bridges(bronze: DataFrame) -> dict[str, DataFrame]:
 def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate: bool = False) -> SilverRun:
     """One Silver run from Bronze (default: Bronze's current version).
 
-    Creates the film table when absent, otherwise merges insert-only on `id`;
-    overwrites the bridges. Errors are raised; nothing is committed unless
+    Creates the film table when absent, otherwise merges insert-only on `id`.
+    The bridges grow with it: a record's list entries are added when the film
+    table did not hold its id before the run. Errors are raised; nothing is committed unless
     every write succeeded. By default every titled row is merged as it comes,
     so an id repeated within one run is inserted repeatedly and null ids on
     every run; `deduplicate=True` keeps one row per id of the run (chosen
@@ -96,8 +102,12 @@ def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate:
     films = silver_films(bronze)
     if deduplicate:
         films = one_per_key(films.filter(F.col(KEY).isNotNull()), KEY)
+    known = store.read(SILVER) if store.exists(SILVER) else None
     film_commit, report = store.stage_create_or_merge(films, SILVER, [KEY])
-    bridges = [(frame, bridge_table(table), "overwrite", "overwrite") for table, frame in silver_bridges(bronze).items()]
+    bridges = []
+    for table, frame in silver_bridges(bronze, known).items():
+        mode = "append" if known is not None and store.exists(bridge_table(table)) else "overwrite"
+        bridges.append((frame, bridge_table(table), mode, mode))
     staged = [film_commit] + store.stage_all(bridges)
     store.commit(*staged)
     return SilverRun(report, staged)

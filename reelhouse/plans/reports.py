@@ -116,6 +116,23 @@ STUDIO_TREND_SQL = with_sets(
 )
 
 
+def trends_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and quarterly series per genre and per production company."""
+    return reports.trends_by_period(film_set(spark, data_dir, REPORT_BASE_COLUMNS + ("genres", "production_companies")))
+
+
+PERIOD_TRENDS_SQL = with_sets(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS kind, b.{name} AS name, '{period}' AS period, CAST(date_trunc('{period}', f.release_date) AS DATE) AS period_start, "
+        f"COUNT(f.id) AS film_count, {_AVG} AS avg_rating, {_BUDGET} AS total_budget, {_REVENUE} AS total_revenue "
+        f"FROM f JOIN ({conformed_sql('f', column, name)}) b ON b.id = f.id GROUP BY ALL"
+        for column, name in (("genres", "genre"), ("production_companies", "production_company"))
+        for period in ("month", "quarter")
+    ),
+    REPORT_BASE_COLUMNS + ("genres", "production_companies"),
+)
+
+
 def agg_by_original_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films and mean rating per original language, with its English name."""
     return reports.agg_by_original_language(film_set(spark, data_dir, AGG_BY_ORIGINAL_LANGUAGE_COLUMNS), read_table(spark, data_dir, "language_codes"))

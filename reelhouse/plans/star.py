@@ -190,13 +190,13 @@ FACT_FILMS_SQL = with_sets(STAR_TABLE_BODIES["fact_films"], FACT_FILMS_COLUMNS)
 FACT_MOVIE_RATING_SQL = with_sets(STAR_TABLE_BODIES["fact_movie_rating"], FACT_MOVIE_RATING_COLUMNS)
 
 GENRE_PROFIT_SQL = with_sets(
-    "SELECT d.genre_name, count(x.film_id) AS films, "
-    "CAST(sum(TRY_CAST(x.genre_weight AS DECIMAL(38,6))) AS DOUBLE) AS weighted_films, "
-    "CAST(sum(TRY_CAST(CASE WHEN x.budget > 0 THEN x.budget * x.genre_weight END AS DECIMAL(38,6))) AS DOUBLE) AS weighted_budget, "
-    "CAST(sum(TRY_CAST(CASE WHEN x.revenue > 0 THEN x.revenue * x.genre_weight END AS DECIMAL(38,6))) AS DOUBLE) AS weighted_revenue, "
-    "CAST(sum(TRY_CAST(CASE WHEN x.budget > 0 AND x.revenue > 0 THEN (x.revenue - x.budget) * x.genre_weight END AS DECIMAL(38,6))) AS DOUBLE) AS weighted_profit "
-    f"FROM ({_FACT_FILMS_BODY}) x JOIN (SELECT md5(genre) AS genre_id, genre AS genre_name FROM (SELECT DISTINCT genre FROM ({_tokens('genres', 'genre')}))) d "
-    "ON d.genre_id = x.genre_id GROUP BY d.genre_name",
+    "SELECT d.genre_name, CAST(sum(films) AS BIGINT) AS films, "
+    + ", ".join(f"CAST(sum(CAST(CAST({c} AS DOUBLE) / genres AS DECIMAL(38,12))) AS DOUBLE) AS {c}" for c in ("weighted_films", "weighted_budget", "weighted_revenue", "weighted_profit"))
+    + " FROM (SELECT x.genre_id, round(1 / x.genre_weight) AS genres, count(x.film_id) AS films, count(*) AS weighted_films, "
+    "sum(CASE WHEN x.budget > 0 THEN x.budget END) AS weighted_budget, sum(CASE WHEN x.revenue > 0 THEN x.revenue END) AS weighted_revenue, "
+    "sum(CASE WHEN x.budget > 0 AND x.revenue > 0 THEN x.revenue - x.budget END) AS weighted_profit "
+    f"FROM ({_FACT_FILMS_BODY}) x GROUP BY 1, 2) s JOIN (SELECT md5(genre) AS genre_id, genre AS genre_name FROM (SELECT DISTINCT genre FROM ({_tokens('genres', 'genre')}))) d "
+    "ON d.genre_id = s.genre_id GROUP BY d.genre_name",
     GENRE_PROFITABILITY_COLUMNS,
 )
 
