@@ -38,7 +38,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Open elements that a new one of the same kind ends.
 SELF_ENDING = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
 #: Share of the page's best path ratio that a path needs where no tag tells the article.
-KEPT_SHARE = 0.25
+KEPT_SHARE = 0.4
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 NAME_PART = re.compile(r"[a-z]+")
 
