@@ -18,6 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +95,8 @@ def _packed(batch: pa.RecordBatch, rows: list[int], strings: list[bytes], kmers:
 PACKED = ["minimiser", "part", "parts", "start", "words", ID, TEXT_KEY]
 
 
-def _count(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of each bucket as word ranges; of split buckets also one copy of each window (`words`)."""
+def _count(batches: Iterator[pa.RecordBatch], window: int, copies: bool) -> Iterator[pa.RecordBatch]:
+    """Repeated windows of each bucket as word ranges; with `copies`, one copy of each window of split buckets instead."""
 
     def bucket(rows: list[tuple]) -> list[tuple]:
         windows = []
@@ -114,8 +115,10 @@ def _count(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             as_before = at > 0 and windows[at - 1][0] == text
             if as_before or (at + 1 < len(windows) and windows[at + 1][0] == text):
                 repeated.append((r, k))
-            if not as_before and rows[r][2] > 1:
+            if copies and not as_before:
                 found.append((rows[r][5], rows[r][6], rows[r][3] + k, 0, text))
+        if copies:
+            return found
         repeated.sort()
         for (r, _), run in groupby(enumerate(repeated), key=lambda x: (x[1][0], x[1][1] - x[0])):
             run = [k for _, (_, k) in run]
@@ -126,11 +129,12 @@ def _count(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate(kinds)], [ID, TEXT_KEY, "first", "last", "words"])
 
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    split = pc.field("parts") > 1
+    rows = (row for batch in batches for batch in [batch.filter(split) if copies else batch] for row in zip(*(c.to_pylist() for c in batch.columns)))
     found: list[tuple] = []
     for _, same in groupby(rows, key=lambda r: r[:2]):
         same = list(same)
-        if len(same) > 1 or same[0][2] > 1 or same[0][4].count(b" ") >= window:
+        if len(same) > 1 or copies or same[0][4].count(b" ") >= window:
             found += bucket(same)
         if len(found) > 20_000:
             yield table(found)
@@ -154,16 +158,14 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     schema = f"minimiser long, part long, parts long, start long, words binary, {ID} long, {TEXT_KEY} long"
     packed = match_rows(rows, live, "inner").select(ID, TEXT, TEXT_KEY, "live").mapInArrow(lambda b: _pack(b, window), schema)
 
-    def counted(strings: DataFrame) -> DataFrame:
+    def counted(strings: DataFrame, copies: bool = False) -> DataFrame:
         sent = strings.repartition("minimiser", "part").sortWithinPartitions("minimiser", "part")
-        return sent.mapInArrow(lambda b: _count(b, window), f"{ID} long, {TEXT_KEY} long, first long, last long, words binary")
+        return sent.mapInArrow(lambda b: _count(b, window, copies), f"{ID} long, {TEXT_KEY} long, first long, last long, words binary")
 
-    found = counted(packed)
-    copies = found.filter(F.col("words").isNotNull()).select(
+    copies = counted(packed, copies=True).select(
         F.xxhash64("words").alias("minimiser"), F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("parts"), F.col("first").alias("start"), "words", ID, TEXT_KEY
     )
-    ranges = found.filter(F.col("words").isNull()).unionByName(counted(copies))
-    return ranges.select(ID, TEXT_KEY, "first", "last")
+    return counted(packed).unionByName(counted(copies)).select(ID, TEXT_KEY, "first", "last")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
