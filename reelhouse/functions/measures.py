@@ -29,6 +29,7 @@ def known_amount(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values, summed exactly as decimal; null when there are none."""
+    """Mean of the values that fit an exact decimal, summed as such; null when there are none."""
     c = _as_column(c)
-    return F.sum(c.try_cast("decimal(24,6)")).cast("double") / F.count(c)
+    exact = c.try_cast("decimal(24,6)")
+    return F.sum(exact).cast("double") / F.count(exact)

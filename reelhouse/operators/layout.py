@@ -7,7 +7,8 @@ whose range cannot match. These transforms arrange rows before a write:
   partition, so file ranges do not overlap (one column: a plain sort);
 * `zorder`: interleave the bits of per-column quantile buckets (a Z-order
   curve), so filters on any one of several columns skip files;
-* `compact`: fewer, larger files without a shuffle.
+* `compact`: fewer, larger files without a shuffle, for tables without a layout
+  (a clustered table is compacted by clustering it into fewer files).
 
 Range partitioning samples the data for its bounds, so these cost one extra
 light pass plus the shuffle of the rewrite itself.
@@ -71,8 +72,8 @@ def _bucket(value: Column, bounds: list[float]) -> Column:
     return F.when(value.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
 
 
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, relative_error: float = 0.001) -> Column:
-    """A Z-order value over `columns`: quantile bucket ids of each column, bits interleaved.
+def with_zorder_key(df: DataFrame, columns: Sequence[str], name: str = "_zorder", bits: int = 8, relative_error: float = 0.001) -> DataFrame:
+    """`df` with a Z-order value over `columns`: quantile bucket ids of each column, bits interleaved.
 
     Bucket bounds come from `approxQuantile` (one pass; at most 2^bits - 1
     bounds per column reach the driver). Nulls share the lowest bucket.
@@ -80,23 +81,20 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, relative_er
     nums = df.select(*[_numeric(df, c).alias(c) for c in columns])
     probs = [i / (1 << bits) for i in range(1, 1 << bits)]
     quantiles = nums.approxQuantile(list(columns), probs, relative_error)
-    buckets = []
-    for c, qs in zip(columns, quantiles):
-        bounds = sorted(set(qs))
-        buckets.append(_bucket(_numeric(df, c), bounds).cast("long"))
+    # The bucket ids are columns of their own, so each is searched once per row and not once per bit.
+    found = {f"_bucket{j}": _bucket(_numeric(df, c), sorted(set(qs))).cast("long") for j, (c, qs) in enumerate(zip(columns, quantiles))}
     m = len(columns)
     z = F.lit(0).cast("long")
     for i in range(bits):
-        for j, b in enumerate(buckets):
-            bit = F.shiftright(b, i).bitwiseAND(F.lit(1))
+        for j, b in enumerate(found):
+            bit = F.shiftright(F.col(b), i).bitwiseAND(F.lit(1))
             z = z + F.shiftleft(bit, i * m + (m - 1 - j))
-    return z
+    return df.withColumns(found).withColumn(name, z).drop(*found)
 
 
 def zorder(df: DataFrame, columns: Sequence[str], num_files: int, bits: int = 8, spread: Sequence[str] | None = None) -> DataFrame:
     """Rows ordered along a Z-curve over `columns`, range-partitioned into `num_files` partitions."""
-    key = zorder_key(df, columns, bits)
-    keyed = df.withColumn("_zorder", key).withColumn("_spread", spread_key(df, spread))
+    keyed = with_zorder_key(df, columns, bits=bits).withColumn("_spread", spread_key(df, spread))
     return (
         keyed.repartitionByRange(max(1, num_files), F.col("_zorder"), F.col("_spread"))
         .sortWithinPartitions("_zorder", "_spread")

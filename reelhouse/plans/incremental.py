@@ -46,7 +46,9 @@ def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFr
     spark = store.spark
     files = eligible_files(landing_files).select(F.col("file_path").alias(SOURCE_FILE), F.to_date("arrived_at").alias("arrival_date"))
     staging = f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}"
-    records.join(files, SOURCE_FILE).select(*records.columns, "arrival_date").write.partitionBy("arrival_date").parquet(staging)
+    dated = records.join(files, SOURCE_FILE).select(*records.columns, "arrival_date")
+    # Each day's rows come together first, in as many tasks as they need, so a day gets few files.
+    dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(staging)
     by_day = spark.read.schema(records.schema.add("arrival_date", "date")).parquet(staging)
     reports = []
     for day in arrival_days(landing_files):
@@ -104,13 +106,14 @@ def upsert_latest(store: TableStore, records: DataFrame, table: str = "silver.cu
     """Upsert typed, titled records into a current-state table where the latest delivery wins.
 
     Rows without an id cannot be matched and go to the quarantine table; the
-    rest are reduced to their latest delivery per id and upserted.
+    rest are reduced to their latest delivery per id and upserted. Both tables
+    commit together, so a failed run can be repeated.
     """
     keyed = records.filter(F.col(KEY).isNotNull())
     rejected = records.filter(F.col(KEY).isNull()).drop("arrived_at")
-    store.save(rejected, quarantine, "append" if store.exists(quarantine) else "overwrite")
     latest = latest_delivery(keyed, columns=list(SILVER_COLUMNS))
-    store.upsert(latest, table, [KEY])
+    staged = store.stage(rejected, quarantine, "append" if store.exists(quarantine) else "overwrite")
+    store.commit(staged, store.stage_upsert(latest, table, [KEY]))
 
 
 def merge_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

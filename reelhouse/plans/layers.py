@@ -38,6 +38,8 @@ from reelhouse.sources.tables import Commit, MergeReport, TableStore, files_for
 BRONZE = "bronze.films"
 SILVER = "silver.films"
 GOLD = "gold.films"
+#: Titled rows without an id that a deduplicating Silver run set aside.
+REJECTED = "silver.rejected_films"
 
 
 def bridge_table(table: str) -> str:
@@ -94,21 +96,23 @@ def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate:
     every write succeeded. By default every titled row is merged as it comes,
     so an id repeated within one run is inserted repeatedly and null ids on
     every run; `deduplicate=True` keeps one row per id of the run (chosen
-    deterministically) and leaves rows without an id out, so that ids stay
-    unique across runs.
+    deterministically) and puts rows without an id into a quarantine table, so
+    that ids stay unique across runs.
     """
     if bronze is None:
         bronze = store.read(BRONZE)
     films = silver_films(bronze)
+    others = []
     if deduplicate:
+        mode = "append" if store.exists(REJECTED) else "overwrite"
+        others.append((films.filter(F.col(KEY).isNull()), REJECTED, mode, mode))
         films = one_per_key(films.filter(F.col(KEY).isNotNull()), KEY)
     known = store.read(SILVER) if store.exists(SILVER) else None
     film_commit, report = store.stage_create_or_merge(films, SILVER, [KEY])
-    bridges = []
     for table, frame in silver_bridges(bronze, known).items():
         mode = "append" if known is not None and store.exists(bridge_table(table)) else "overwrite"
-        bridges.append((frame, bridge_table(table), mode, mode))
-    staged = [film_commit] + store.stage_all(bridges)
+        others.append((frame, bridge_table(table), mode, mode))
+    staged = [film_commit] + store.stage_all(others)
     store.commit(*staged)
     return SilverRun(report, staged)
 

@@ -19,7 +19,7 @@ from reelhouse.operators.clean import (
     prune_columns,
     split_quarantine,
 )
-from reelhouse.operators.layout import cluster_by_range, compact, files_to_read, zorder
+from reelhouse.operators.layout import cluster_by_range, files_to_read, zorder
 from reelhouse.operators.multivalue import explode_multivalue
 from reelhouse.plans import layers
 from reelhouse.plans.catalogue import LANDING_RECORDS_SQL, TYPED_RECORDS_SQL, sql_parse
@@ -200,26 +200,31 @@ def table_save_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("reports.films_copy")
 
 
-def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000) -> DataFrame:
-    """Compact a Gold table written as many small files into few large ones, as a new version."""
+def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000, small_files: int = 64) -> DataFrame:
+    """Compact a Gold table of `small_files` times too many files, as a new version.
+
+    The files stay clustered by release date, so date filters still skip them.
+    """
     store = run_to_silver(spark, data_dir, "compact")
-    layers.gold_publish(store, rows_per_file=200)
-    rows = store.current(layers.GOLD).row_count
-    store.rewrite(layers.GOLD, lambda df: compact(df, files_for(rows, rows_per_file)), "compact", rows_per_file)
+    rows = store.current(layers.SILVER).row_count
+    files = files_for(rows, rows_per_file)
+    layers.gold_publish(store, rows_per_file=files_for(rows, files * small_files))
+    store.rewrite(layers.GOLD, lambda df: cluster_by_range(df, layers.GOLD_CLUSTER_COLUMNS, files, SPREAD_COLUMNS), "compact", rows_per_file)
     return store.read(layers.GOLD)
 
 
-def cluster_table(spark: SparkSession, data_dir: str, columns=("release_date",), rows_per_file: int = 1000) -> DataFrame:
-    """Rewrite Gold range-clustered by release date as a new version."""
+def cluster_table(spark: SparkSession, data_dir: str, columns=("release_date",), rows_per_file: int = 1_000_000, min_files: int = 16) -> DataFrame:
+    """Rewrite Gold range-clustered by release date as a new version, in at least `min_files` files."""
     store = run_to_gold(spark, data_dir, "cluster")
     rows = store.current(layers.GOLD).row_count
-    store.rewrite(layers.GOLD, lambda df: cluster_by_range(df, list(columns), files_for(rows, rows_per_file), SPREAD_COLUMNS), "cluster")
+    store.rewrite(layers.GOLD, lambda df: cluster_by_range(df, list(columns), max(min_files, files_for(rows, rows_per_file)), SPREAD_COLUMNS), "cluster")
     return store.read(layers.GOLD)
 
 
-def zorder_multi_column(spark: SparkSession, data_dir: str, columns=("release_date", "popularity"), num_files: int = 16) -> DataFrame:
-    """Rewrite Gold in Z-order over release date and popularity, as a new version."""
+def zorder_multi_column(spark: SparkSession, data_dir: str, columns=("release_date", "popularity"), rows_per_file: int = 1_000_000, min_files: int = 16) -> DataFrame:
+    """Rewrite Gold in Z-order over release date and popularity, as a new version of at least `min_files` files."""
     store = run_to_gold(spark, data_dir, "zorder")
+    num_files = max(min_files, files_for(store.current(layers.GOLD).row_count, rows_per_file))
     store.rewrite(layers.GOLD, lambda df: zorder(df, list(columns), num_files, spread=SPREAD_COLUMNS), "zorder")
     return store.read(layers.GOLD)
 
@@ -255,10 +260,10 @@ BRIDGE_ORPHANS_SQL = " UNION ALL ".join(
 )
 
 
-def gold_date_skipping(spark: SparkSession, data_dir: str, num_files: int = 16, year: int = 2020) -> DataFrame:
+def gold_date_skipping(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, min_files: int = 16, year: int = 2020) -> DataFrame:
     """How many Gold files a one-year release_date filter must read, by layout.
 
-    The same Silver rows are written as `num_files` files twice: in landing
+    The same Silver rows are written twice, as at least `min_files` files: in landing
     order (rows spread round-robin, as appends leave them) and range-clustered
     by release_date as Gold is published. For each layout the job counts the
     files whose release_date range meets the year, i.e. the files Parquet
@@ -268,6 +273,7 @@ def gold_date_skipping(spark: SparkSession, data_dir: str, num_files: int = 16,
 
     store = run_to_silver(spark, data_dir, "date-skipping")
     rows = store.read(layers.SILVER)
+    num_files = max(min_files, files_for(store.current(layers.SILVER).row_count, rows_per_file))
     store.save(rows.repartition(num_files), "gold.landing_order")
     store.save(cluster_by_range(rows, ["release_date"], num_files, SPREAD_COLUMNS), "gold.clustered")
     lo, hi = datetime.date(year, 1, 1), datetime.date(year, 12, 31)

@@ -23,7 +23,7 @@ from reelhouse.plans.catalogue import (
 from reelhouse.sources.landing import load_landing, read_table
 
 # Shared SQL fragments: rating and money measures with the 0 sentinels removed.
-_AVG = "CAST(SUM(TRY_CAST(CASE WHEN vote_average <> 0 THEN vote_average END AS DECIMAL(24,6))) AS DOUBLE) / COUNT(CASE WHEN vote_average <> 0 THEN vote_average END)"
+_AVG = "CAST(SUM(TRY_CAST(CASE WHEN vote_average <> 0 THEN vote_average END AS DECIMAL(24,6))) AS DOUBLE) / COUNT(TRY_CAST(CASE WHEN vote_average <> 0 THEN vote_average END AS DECIMAL(24,6)))"
 _BUDGET = "CAST(SUM(CASE WHEN budget > 0 THEN budget END) AS BIGINT)"
 _REVENUE = "CAST(SUM(CASE WHEN revenue > 0 THEN revenue END) AS BIGINT)"
 

@@ -37,8 +37,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local test session), a fresh private folder
-    is created and registered as the checkpoint folder.
+    A local session that names none gets a fresh private folder, registered as
+    its checkpoint folder. On a cluster the executors could not see such a
+    folder, so there the setting is required.
     """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="reelhouse-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -84,6 +84,10 @@ class TableNotFound(LookupError):
     """The table has no committed version."""
 
 
+class TableExists(ValueError):
+    """The table has a version already."""
+
+
 class VersionNotFound(LookupError):
     """The table has no such version."""
 
@@ -95,6 +99,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: list[Commit] | None = None
+        self._txns: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "TableStore":
@@ -137,6 +142,7 @@ class TableStore:
                 )
                 for r in rows
             ]
+            self._txns = {c.txn for c in self._known if c.txn is not None}
         return self._known
 
     def _entries(self, table: str) -> list[Commit]:
@@ -144,7 +150,8 @@ class TableStore:
 
     def committed(self, txn: str) -> bool:
         """True when a commit tagged with `txn` (for example a stream's batch id) is in the log."""
-        return any(c.txn == txn for c in self._all_entries())
+        self._all_entries()
+        return txn in self._txns
 
     def exists(self, table: str) -> bool:
         """True when the table has at least one committed version."""
@@ -216,12 +223,15 @@ class TableStore:
         """Rows added and removed between two versions, as multisets, with a `change` column.
 
         `exceptAll` keeps repeats: a row held twice before and once after
-        is reported removed once.
+        is reported removed once. Columns are matched by name; one that a
+        version lacks counts as null there.
         """
         old, new = self.read(table, from_version), self.read(table, to_version)
+        columns = old.columns + [c for c in new.columns if c not in old.columns]
+        old, new = (df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns]) for df in (old, new))
         added = new.exceptAll(old).withColumn("change", F.lit("added"))
-        removed = old.exceptAll(new.select(*old.columns)).withColumn("change", F.lit("removed"))
-        return added.unionByName(removed, allowMissingColumns=True)
+        removed = old.exceptAll(new).withColumn("change", F.lit("removed"))
+        return added.unionByName(removed)
 
     def register_view(self, table: str, view: str | None = None, version: int | None = None) -> str:
         """Expose a table version to SQL users as a temporary view (default name: `layer_table`)."""
@@ -303,10 +313,22 @@ class TableStore:
         known = self._all_entries()
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         known.extend(commits)
+        self._txns.update(c.txn for c in commits if c.txn is not None)
         return list(commits)
 
     def save(self, df: DataFrame, table: str, mode: str = "overwrite", operation: str | None = None, max_records_per_file: int | None = None) -> Commit:
-        """Write and commit one version. The layer folder is created as needed."""
+        """Write and commit one version. The layer folder is created as needed.
+
+        Besides `overwrite` and `append`, `error` and `ignore` write only when
+        the table does not exist; otherwise `error` raises `TableExists`, and
+        `ignore` returns the current version untouched.
+        """
+        if mode in ("error", "errorifexists", "ignore"):
+            if self.exists(table):
+                if mode == "ignore":
+                    return self.current(table)
+                raise TableExists(table)
+            mode = "overwrite"
         c = self.stage(df, table, mode, operation, max_records_per_file)
         self.commit(c)
         return c
@@ -362,7 +384,7 @@ class TableStore:
         self.commit(c)
         return report
 
-    def upsert(self, source: DataFrame, table: str, keys: Sequence[str] = ("id",)) -> Commit:
+    def stage_upsert(self, source: DataFrame, table: str, keys: Sequence[str] = ("id",)) -> Commit:
         """Replace the target rows whose key appears in `source` by the source rows; insert new keys.
 
         `source` must hold at most one row per key (see `latest_delivery`).
@@ -370,11 +392,15 @@ class TableStore:
         written as one overwrite; older versions stay readable.
         """
         if not self.exists(table):
-            return self.save(source, table, "overwrite", "upsert")
+            return self.stage(source, table, "overwrite", "upsert")
         prev = self.current(table)
         target = self._read_commit(prev)
         kept = target.join(source.select(*keys).dropDuplicates(), list(keys), "left_anti").select(*target.columns)
-        return self.save(kept.unionByName(source.select(*target.columns)), table, "overwrite", "upsert")
+        return self.stage(kept.unionByName(source.select(*target.columns)), table, "overwrite", "upsert")
+
+    def upsert(self, source: DataFrame, table: str, keys: Sequence[str] = ("id",)) -> Commit:
+        """Commit an upsert (see `stage_upsert`)."""
+        return self.commit(self.stage_upsert(source, table, keys))[0]
 
     # -- maintenance --------------------------------------------------------
     def restore(self, table: str, version: int) -> Commit:
