@@ -85,3 +85,34 @@ def late_file_report(landing_files: DataFrame, film_rows: DataFrame, hours: int
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         is_direct_csv("file_path").alias("eligible"),
     )
+
+
+def load_reconciliation(landing_files: DataFrame, film_rows: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """What became of every delivered record, per file.
+
+    `records` = `ignored` + `untitled` + `inserted` + `already_known`. `inserted` and `in_gold` are
+    counted in the stored tables. Files without records, and records without a listed file, have a row too.
+    """
+    sent = film_rows.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("title").isNull(), 1)).alias("_untitled"))
+    stored = [df.groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(F.count(F.lit(1)).alias(name)) for df, name in ((silver, "_silver"), (gold, "in_gold"))]
+    listed = landing_files.select("file_path", is_direct_csv("file_path").alias("_taken")).distinct()
+    joined = listed.join(sent, "file_path", "full").join(stored[0], "file_path", "left").join(stored[1], "file_path", "left")
+    joined = joined.na.fill(0, ["records", "_untitled", "_silver", "in_gold"]).na.fill(False, ["_taken"])
+
+    def if_taken(c: Column) -> Column:
+        return F.when(F.col("_taken"), c).otherwise(0)
+
+    return joined.select(
+        "file_path",
+        "records",
+        F.when(F.col("_taken"), 0).otherwise(F.col("records")).alias("ignored"),
+        if_taken(F.col("_untitled")).alias("untitled"),
+        if_taken(F.col("_silver")).alias("inserted"),
+        if_taken(F.col("records") - F.col("_untitled") - F.col("_silver")).alias("already_known"),
+        "in_gold",
+    )
+
+
+def unbalanced_files(reconciliation: DataFrame) -> DataFrame:
+    """Files with more rows in Silver than titled records, or with other counts in Gold than in Silver."""
+    return reconciliation.filter((F.col("already_known") < 0) | (F.col("in_gold") != F.col("inserted")))

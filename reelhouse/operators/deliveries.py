@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.layout import KEY, SOURCE_FILE
@@ -126,3 +126,21 @@ def one_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
     order = F.struct(*[F.col(c) for c in cols if c != key])
     keyed = _pick(df.filter(F.col(key).isNotNull()), key, cols, order, latest=False)
     return keyed.unionByName(df.filter(F.col(key).isNull()))
+
+
+def film_history(records: DataFrame, columns: Sequence[str], key: str = KEY, arrival: str = "arrived_at", file_col: str = SOURCE_FILE) -> DataFrame:
+    """One row per state a film had: `columns`, `valid_from`, `valid_to` (null for the last) and `is_current`.
+
+    Of the rows that arrived together, the one `latest_delivery` would take counts. A state ends when
+    a later delivery differs in any of `columns` but the file. Only one row per arrival time
+    reaches the per-film window, however often a film is repeated.
+    """
+    everything = [c for c in records.columns if c != arrival]
+    order = _latest_order(arrival, file_col, _rest(everything, arrival, file_col, key))
+    row = F.struct(*[F.col(c) for c in columns])
+    states = records.filter(F.col(key).isNotNull()).groupBy(key, arrival).agg(F.max_by(row, order).alias("_row")).select("_row.*", F.col(arrival).alias("valid_from"))
+    by_film = Window.partitionBy(key).orderBy("valid_from")
+    content = F.struct(*[F.col(c) for c in columns if c != file_col])
+    opened = states.withColumn("_before", F.lag(content).over(by_film)).filter(F.col("_before").isNull() | ~content.eqNullSafe(F.col("_before")))
+    ends = F.lead("valid_from").over(by_film)
+    return opened.select(*columns, "valid_from", ends.alias("valid_to"), ends.isNull().alias("is_current"))

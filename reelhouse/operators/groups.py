@@ -16,7 +16,7 @@ round so the plan does not grow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.layout import KEY
@@ -79,3 +79,36 @@ def duplicate_film_groups(films: DataFrame) -> DataFrame:
     labels = connected_labels(shared_keys_only(match_keys(films)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return labels.join(sizes, "label").select(F.col(KEY), F.col("label").alias("group_id"), "group_size")
+
+
+#: Columns in which 0 stands for an unknown value.
+ZERO_IS_UNKNOWN = ("budget", "revenue", "runtime", "vote_average", "vote_count")
+
+
+def merged_ids(films: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, merged_id) of every film: its group's smallest id, or its own."""
+    found = groups.select(KEY, F.col("group_id").alias("merged_id"))
+    return films.select(KEY).join(found, KEY, "left").select(KEY, F.coalesce("merged_id", KEY).alias("merged_id"))
+
+
+def merge_duplicates(films: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per group of duplicates, and every other film as it is, with `members`.
+
+    Each column takes its first known value in ascending order of id. Films outside the groups are
+    not shuffled again; within a group, values combine before the shuffle.
+    """
+    columns = films.columns
+    grouped = films.join(groups.select(KEY, "group_id"), KEY, "left")
+
+    def first_known(c: str) -> Column:
+        order = F.struct(F.col(c) == 0, F.col(KEY)) if c in ZERO_IS_UNKNOWN else F.col(KEY)
+        return F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c)
+
+    merged = (
+        grouped.filter(F.col("group_id").isNotNull())
+        .groupBy("group_id")
+        .agg(*[first_known(c) for c in columns if c != KEY], F.count(F.lit(1)).alias("members"))
+        .withColumnRenamed("group_id", KEY)
+    )
+    single = grouped.filter(F.col("group_id").isNull()).select(*columns, F.lit(1).cast("bigint").alias("members"))
+    return single.unionByName(merged)

@@ -282,3 +282,52 @@ def top_keywords(films: DataFrame, k: int = 50) -> DataFrame:
     kw = films.select(F.explode(conformed_tokens("keywords")).alias("keyword"))
     counts = kw.groupBy("keyword").agg(F.count(F.lit(1)).alias("est_films"))
     return counts.orderBy(F.col("est_films").desc(), F.col("keyword").asc()).limit(k)
+
+
+def dashboard_cube(films: DataFrame) -> DataFrame:
+    """Film measures for every combination of year, genre and country filters, each on or off.
+
+    `all_years`, `all_genres` and `all_countries` are true where a filter is off; its column is then
+    null. With a filter on, null stands for films without a date, genre or country. Each film is
+    listed once per combination it falls into, so it counts once however many genres it has.
+    """
+
+    def choices(column: str) -> Column:
+        tokens = F.coalesce(conformed_tokens(column), F.array().cast("array<string>"))
+        on = F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(None).cast("string")))
+        off = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("string").alias("value")))
+        return F.concat(off, F.transform(on, lambda t: F.struct(F.lit(False).alias("all"), t.alias("value"))))
+
+    years = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("int").alias("value")), F.struct(F.lit(False).alias("all"), F.year("release_date").alias("value")))
+    listed = _base(films, _profit().alias("_profit"), years.alias("years"), choices("genres").alias("genres"), choices("production_countries").alias("countries"))
+    for column, name in (("years", "y"), ("genres", "g"), ("countries", "c")):
+        listed = listed.withColumn(name, F.explode(column)).drop(column)
+    keys = [
+        F.col("y.all").alias("all_years"),
+        F.col("g.all").alias("all_genres"),
+        F.col("c.all").alias("all_countries"),
+        F.col("y.value").alias(YEAR),
+        F.col("g.value").alias("genre"),
+        F.col("c.value").alias("production_country"),
+    ]
+    return listed.groupBy(*keys).agg(*_rating_measures(), *_money_measures(), F.sum("_profit").cast("bigint").alias("total_profit"))
+
+
+def frequent_collaborators(films: DataFrame, min_films: int = 2) -> DataFrame:
+    """Pairs of people credited together on at least `min_films` films, with those films' measures.
+
+    Someone with several roles counts once per film. People with fewer films than that are left out
+    before pairs are built, which removes most pairs.
+    """
+    empty = F.array().cast("array<string>")
+    people = F.array_distinct(F.concat(*[F.coalesce(conformed_tokens(c), empty) for c in ("actors", "directors", "writers")]))
+    credits = films.select(KEY, rated("vote_average").alias("_rating"), known_amount("revenue").alias("_revenue"), F.explode(people).alias("person"))
+    active = credits.groupBy("person").agg(F.count(F.lit(1)).alias("_films")).filter(F.col("_films") >= min_films).select("person")
+    casts = credits.join(active, "person", "left_semi").groupBy(KEY, "_rating", "_revenue").agg(F.array_sort(F.collect_list("person")).alias("people"))
+    first = casts.select("_rating", "_revenue", "people", F.posexplode("people").alias("at", "person_a"))
+    pairs = first.select("_rating", "_revenue", "person_a", F.explode(F.slice("people", F.col("at") + 2, F.size("people"))).alias("person_b"))
+    return (
+        pairs.groupBy("person_a", "person_b")
+        .agg(F.count(F.lit(1)).alias("films"), exact_mean("_rating").alias("avg_rating"), F.sum("_revenue").cast("bigint").alias("total_revenue"))
+        .filter(F.col("films") >= min_films)
+    )

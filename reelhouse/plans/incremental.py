@@ -5,7 +5,9 @@
 * `merge_upsert_latest`: a current-state film table where the latest
   delivery of each id wins; keyless rows go to a quarantine table;
 * `landing_file_audit`, `late_file_report`: per-file checks of the landing area;
-* `duplicate_film_groups`: films entered twice under different ids.
+* `duplicate_film_groups`, `merge_duplicate_films`: films entered twice under different ids;
+* `load_reconciliation`: what became of every delivered record;
+* `sent_file_ingest`: Bronze from files kept byte by byte as they were sent.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.layout import BRIDGES, KEY, SILVER_COLUMNS, SOURCE_FILE
+from reelhouse.layout import BRIDGES, KEY, RAW_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from reelhouse.operators import audit, groups
 from reelhouse.operators.clean import filter_required
 from reelhouse.operators.deliveries import latest_delivery
@@ -109,7 +111,7 @@ def upsert_latest(store: TableStore, records: DataFrame, table: str = "silver.cu
     rest are reduced to their latest delivery per id and upserted. Both tables
     commit together, so a failed run can be repeated.
     """
-    keyed = records.filter(F.col(KEY).isNotNull())
+    keyed = records.filter(F.col(KEY).isNotNull()).select(*SILVER_COLUMNS, "arrived_at")
     rejected = records.filter(F.col(KEY).isNull()).drop("arrived_at")
     latest = latest_delivery(keyed, columns=list(SILVER_COLUMNS))
     staged = store.stage(rejected, quarantine, "append" if store.exists(quarantine) else "overwrite")
@@ -126,7 +128,7 @@ def merge_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_STATE_SQL = (
     f"SELECT {_SILVER_SELECT} FROM (SELECT t.*, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at DESC, t.src_file DESC, "
-    f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True)}) AS rn "
+    f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True, columns=SILVER_COLUMNS)}) AS rn "
     f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
     "WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
 )
@@ -171,13 +173,68 @@ def duplicate_film_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.duplicate_film_groups(film_set(spark, data_dir, DUPLICATE_GROUP_COLUMNS))
 
 
-DUPLICATE_GROUPS_SQL = with_sets(
+_GROUPS_OF_F = (
     "SELECT id, group_id, group_size FROM (SELECT id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM ("
     "SELECT id, min(label) AS group_id FROM (WITH RECURSIVE edges AS ("
     "SELECT id, 'i|' || imdb_id AS k FROM f WHERE imdb_id IS NOT NULL UNION ALL "
     "SELECT id, 't|' || CAST(release_date AS VARCHAR) || '|' || lower(trim(title, ' ')) FROM f "
     "WHERE release_date IS NOT NULL AND trim(title, ' ') <> ''), "
     "cc(id, label) AS (SELECT id, id FROM edges UNION SELECT e1.id, cc.label FROM cc JOIN edges e2 ON e2.id = cc.id JOIN edges e1 ON e1.k = e2.k) "
-    "SELECT * FROM cc) GROUP BY id)) WHERE group_size >= 2",
-    DUPLICATE_GROUP_COLUMNS,
+    "SELECT * FROM cc) GROUP BY id)) WHERE group_size >= 2"
 )
+DUPLICATE_GROUPS_SQL = with_sets(_GROUPS_OF_F, DUPLICATE_GROUP_COLUMNS)
+
+
+def merge_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film set with films entered under several ids merged into one record each.
+
+    The table `silver.merged_ids` leads from every film id to its merged one.
+    """
+    store = new_store(spark, "merged-films")
+    store.save(film_set(spark, data_dir), "silver.film_set")
+    films = store.read("silver.film_set").drop(SOURCE_FILE)
+    found = groups.duplicate_film_groups(films)
+    store.commit(*store.stage_all([(groups.merged_ids(films, found), "silver.merged_ids"), (groups.merge_duplicates(films, found), "silver.merged_films")]))
+    return store.read("silver.merged_films")
+
+
+def _first_known_sql(c: str) -> str:
+    known = f"arg_min(f.{c}, f.id) FILTER (WHERE f.{c} IS NOT NULL)"
+    return f"coalesce(arg_min(f.{c}, f.id) FILTER (WHERE f.{c} <> 0), {known}) AS {c}" if c in groups.ZERO_IS_UNKNOWN else f"{known} AS {c}"
+
+
+MERGED_FILMS_SQL = with_sets(
+    "SELECT coalesce(g.group_id, f.id) AS id, " + ", ".join(_first_known_sql(c) for c in RAW_COLUMNS if c != KEY)
+    + f", count(*) AS members FROM f LEFT JOIN ({_GROUPS_OF_F}) g ON g.id = f.id GROUP BY 1"
+)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every delivered record after the daily loads and the publication of Gold, per file."""
+    store = new_store(spark, "reconciliation")
+    manifest = read_table(spark, data_dir, "landing_files")
+    run_daily_loads(store, load_landing(spark, data_dir), manifest)
+    layers.gold_publish(store)
+    found = audit.load_reconciliation(manifest, read_table(spark, data_dir, "film_rows"), store.read(layers.SILVER), store.read(layers.GOLD))
+    store.save(found, "reports.load_reconciliation")
+    store.save(audit.unbalanced_files(store.read("reports.load_reconciliation")), "reports.unbalanced_files")
+    return store.read("reports.load_reconciliation")
+
+
+RECONCILIATION_SQL = (
+    "WITH r AS (SELECT src_file, count(*) AS n, count(*) FILTER (WHERE title IS NULL) AS untitled FROM film_rows GROUP BY 1), "
+    f"s AS (SELECT src_file, count(*) AS n FROM ({DAILY_LOADS_SQL}) GROUP BY 1), "
+    "p AS (SELECT file_path, file_path NOT LIKE '%/%' AND file_path LIKE '%.csv' AS taken FROM landing_files "
+    "UNION SELECT src_file, false FROM film_rows WHERE src_file NOT IN (SELECT file_path FROM landing_files)) "
+    "SELECT file_path, coalesce(r.n, 0) AS records, CASE WHEN taken THEN 0 ELSE coalesce(r.n, 0) END AS ignored, "
+    "CASE WHEN taken THEN coalesce(untitled, 0) ELSE 0 END AS untitled, coalesce(s.n, 0) AS inserted, "
+    "CASE WHEN taken THEN coalesce(r.n, 0) - coalesce(untitled, 0) - coalesce(s.n, 0) ELSE 0 END AS already_known, coalesce(s.n, 0) AS in_gold "
+    "FROM p LEFT JOIN r ON r.src_file = file_path LEFT JOIN s ON s.src_file = file_path"
+)
+
+
+def sent_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze from the files of `raw_files`, whatever their encoding, line ends and names."""
+    store = new_store(spark, "sent-files")
+    layers.ingest_sent_files(store, read_table(spark, data_dir, "raw_files"))
+    return store.read(layers.BRONZE)

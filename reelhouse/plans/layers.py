@@ -33,6 +33,7 @@ from reelhouse.operators.deliveries import one_per_key
 from reelhouse.operators.layout import cluster_by_range
 from reelhouse.operators.multivalue import explode_multivalue
 from reelhouse.sources.csv_landing import csv_folder_ingest
+from reelhouse.sources.sent_files import REJECTED_FIELDS, sent_records
 from reelhouse.sources.tables import Commit, MergeReport, TableStore, files_for
 
 BRONZE = "bronze.films"
@@ -40,6 +41,8 @@ SILVER = "silver.films"
 GOLD = "gold.films"
 #: Titled rows without an id that a deduplicating Silver run set aside.
 REJECTED = "silver.rejected_films"
+#: Records whose field count differs from their file's header.
+REJECTED_RECORDS = "bronze.rejected_records"
 
 
 def bridge_table(table: str) -> str:
@@ -66,6 +69,42 @@ def bronze_load(store: TableStore, records: DataFrame, table: str = BRONZE) -> C
     return store.save(records, table, mode="overwrite", operation="overwrite")
 
 
+def ingest_sent_files(store: TableStore, files: DataFrame) -> tuple[int, int]:
+    """Overwrite Bronze with the records of files kept as bytes (file_name, charset, content).
+
+    Records with a wrong field count go whole to a quarantine table, committed together with Bronze.
+    Returns the number of records written and quarantined.
+    """
+    records = sent_records(files).persist()
+    try:
+        good = records.filter(F.col(REJECTED_FIELDS).isNull()).drop(REJECTED_FIELDS)
+        bad = records.filter(F.col(REJECTED_FIELDS).isNotNull()).select(SOURCE_FILE, REJECTED_FIELDS)
+        written, rejected = store.commit(*store.stage_all([(good, BRONZE), (bad, REJECTED_RECORDS)]))
+    finally:
+        records.unpersist()
+    return written.rows_written, rejected.rows_written
+
+
+def reload_file(store: TableStore, records: DataFrame, file: str) -> list[Commit]:
+    """Replace all rows that came from one landing file by the `records` of its corrected delivery.
+
+    Rows are replaced by file, not by id, in Bronze, the film table and the bridges, in one commit;
+    a failed reload changes nothing and a repeated one has no effect. The bridges do not name
+    their file, so they are split anew from Bronze, which must hold every file that Silver holds.
+    """
+    bronze, films = store.read(BRONZE), store.read(SILVER)
+    if not films.select(SOURCE_FILE).distinct().join(bronze.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti").filter(F.col(SOURCE_FILE) != file).isEmpty():
+        raise ValueError("Bronze lacks files that Silver was loaded from")
+
+    def replaced(rows: DataFrame, new: DataFrame) -> DataFrame:
+        return rows.filter(~F.col(SOURCE_FILE).eqNullSafe(F.lit(file))).unionByName(new)
+
+    corrected = replaced(bronze, records)
+    writes = [(corrected, BRONZE), (replaced(films, silver_films(records)), SILVER)]
+    writes += [(frame, bridge_table(table)) for table, frame in silver_bridges(corrected).items()]
+    return store.commit(*store.stage_all([(*w, "overwrite", "reload") for w in writes]))
+
+
 def silver_films(bronze: DataFrame) -> DataFrame:
     """Bronze rows to Silver film rows: titled, typed, pruned, keyed."""
     typed = cast_columns(filter_required(bronze, REQUIRED), TYPED_COLUMNS, on_error="null")

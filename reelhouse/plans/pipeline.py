@@ -25,7 +25,7 @@ from reelhouse.plans import layers
 from reelhouse.plans.catalogue import LANDING_RECORDS_SQL, TYPED_RECORDS_SQL, sql_parse
 from reelhouse.session import scratch_root
 from reelhouse.sources.landing import load_landing
-from reelhouse.sources.tables import TableStore, files_for
+from reelhouse.sources.tables import TableExists, TableStore, files_for
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -200,6 +200,31 @@ def table_save_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("reports.films_copy")
 
 
+def table_save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each save mode does to a table that exists and to one that does not: outcome and rows afterwards."""
+    store = run_to_gold(spark, data_dir, "save-modes")
+    films, rated = store.read(layers.SILVER), store.read(layers.GOLD).filter(F.col("vote_average") != 0)
+    saves = [(films, "reports.a", "error"), (rated, "reports.a", "error"), (rated, "reports.a", "ignore"),
+             (rated, "reports.a", "append"), (rated, "reports.a", "overwrite"), (films, "reports.b", "ignore")]
+    steps = []
+    for step, (rows, table, mode) in enumerate(saves, 1):
+        before = store.current(table).version if store.exists(table) else None
+        try:
+            outcome = "skipped" if store.save(rows, table, mode).version == before else "written"
+        except TableExists:
+            outcome = "refused"
+        steps.append((step, mode, outcome, store.current(table).row_count))
+    return spark.createDataFrame(steps, "step int, mode string, outcome string, row_count bigint")
+
+
+SAVE_MODES_SQL = (
+    f"WITH s AS (SELECT count(*) AS n FROM ({SILVER_ROWS_SQL})), r AS (SELECT count(*) AS n FROM ({RATED_GOLD_SQL})) "
+    "SELECT step, mode, outcome, s.n * films + r.n * rated AS row_count FROM s, r, (VALUES (1, 'error', 'written', 1, 0), "
+    "(2, 'error', 'refused', 1, 0), (3, 'ignore', 'skipped', 1, 0), (4, 'append', 'written', 1, 1), (5, 'overwrite', 'written', 0, 1), "
+    "(6, 'ignore', 'written', 1, 0)) t(step, mode, outcome, films, rated)"
+)
+
+
 def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000, small_files: int = 64) -> DataFrame:
     """Compact a Gold table of `small_files` times too many files, as a new version.
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.layout import KEY, SILVER_COLUMNS, SOURCE_FILE
 from reelhouse.operators import deliveries, reports
 from reelhouse.operators.clean import filter_required
 from reelhouse.plans.catalogue import (
     FILM_SET_SQL,
+    TYPED_RECORDS_SQL,
     conformed_sql,
     film_set,
     tie_break_sql,
@@ -277,3 +279,57 @@ REDELIVERY_CHANGES_SQL = with_sets(
     f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True)}) AS rn FROM typed t JOIN landing_files l ON l.file_path = t.src_file "
     "WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1) la ON la.id = d.id"
 )
+
+
+DASHBOARD_COLUMNS = REPORT_BASE_COLUMNS + ("genres", "production_countries")
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film measures for every combination of year, genre and country filters."""
+    return reports.dashboard_cube(film_set(spark, data_dir, DASHBOARD_COLUMNS))
+
+
+DASHBOARD_CUBE_SQL = with_sets(
+    ", g AS (SELECT id, true AS all_genres, NULL AS genre FROM f UNION ALL "
+    f"SELECT f.id, false, b.genre FROM f LEFT JOIN ({conformed_sql('f', 'genres', 'genre')}) b ON b.id = f.id), "
+    "c AS (SELECT id, true AS all_countries, NULL AS production_country FROM f UNION ALL "
+    f"SELECT f.id, false, b.country FROM f LEFT JOIN ({conformed_sql('f', 'production_countries', 'country')}) b ON b.id = f.id) "
+    "SELECT all_years, all_genres, all_countries, CASE WHEN NOT all_years THEN CAST(year(release_date) AS INTEGER) END AS release_year, "
+    f"genre, production_country, count(*) AS film_count, {_AVG} AS avg_rating, {_BUDGET} AS total_budget, {_REVENUE} AS total_revenue, "
+    "CAST(sum(CASE WHEN budget > 0 AND revenue > 0 THEN revenue - budget END) AS BIGINT) AS total_profit "
+    "FROM f JOIN g ON g.id = f.id JOIN c ON c.id = f.id CROSS JOIN (VALUES (true), (false)) y(all_years) GROUP BY 1, 2, 3, 4, 5, 6",
+    DASHBOARD_COLUMNS,
+)
+
+COLLABORATOR_COLUMNS = ("vote_average", "revenue", "actors", "directors", "writers")
+
+
+def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People credited together on two or more films."""
+    return reports.frequent_collaborators(film_set(spark, data_dir, COLLABORATOR_COLUMNS))
+
+
+COLLABORATORS_SQL = with_sets(
+    ", p AS (" + " UNION ".join(conformed_sql("f", c, "name") for c in ("actors", "directors", "writers")) + ") "
+    f"SELECT a.name AS person_a, b.name AS person_b, count(*) AS films, {_AVG} AS avg_rating, {_REVENUE} AS total_revenue "
+    "FROM p a JOIN p b ON a.id = b.id AND a.name < b.name JOIN f ON f.id = a.id GROUP BY 1, 2 HAVING count(*) >= 2",
+    COLLABORATOR_COLUMNS,
+)
+
+
+def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each film had, with the period in which it was current."""
+    titled = filter_required(load_landing(spark, data_dir, with_arrival=True), ("title", KEY))
+    return deliveries.film_history(typed_records(titled).select(*SILVER_COLUMNS, "arrived_at"), SILVER_COLUMNS)
+
+
+_CONTENT = ", ".join(c for c in SILVER_COLUMNS if c != SOURCE_FILE)
+FILM_HISTORY_SQL = (
+    "WITH t AS (SELECT t.*, l.arrived_at AS valid_from, row_number() OVER (PARTITION BY t.id, l.arrived_at ORDER BY t.src_file DESC, "
+    f"t.vote_count DESC NULLS LAST, t.popularity DESC NULLS LAST, {tie_break_sql('t', descending=True, columns=SILVER_COLUMNS)}) AS rn "
+    f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file WHERE t.title IS NOT NULL AND t.id IS NOT NULL), "
+    f"s AS (SELECT *, row({_CONTENT}) AS content FROM t WHERE rn = 1), "
+    "o AS (SELECT *, lag(content) OVER w AS before, row_number() OVER w AS nth FROM s WINDOW w AS (PARTITION BY id ORDER BY valid_from)), "
+    "k AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM o WHERE nth = 1 OR content IS DISTINCT FROM before) "
+    f"SELECT {', '.join(SILVER_COLUMNS)}, valid_from, valid_to, valid_to IS NULL AS is_current FROM k"
+)

@@ -45,6 +45,12 @@ CASES = {
     "daily_incremental_load": (incremental.daily_incremental_load, incremental.DAILY_LOADS_SQL),
     "daily_load_report": (incremental.daily_load_report, incremental.DAILY_LOAD_COUNTS_SQL),
     "bridge_orphans": (pipeline.bridge_orphans, pipeline.BRIDGE_ORPHANS_SQL),
+    "dashboard_cube": (reports.dashboard_cube, reports.DASHBOARD_CUBE_SQL),
+    "frequent_collaborators": (reports.frequent_collaborators, reports.COLLABORATORS_SQL),
+    "film_history": (reports.film_history, reports.FILM_HISTORY_SQL),
+    "merge_duplicate_films": (incremental.merge_duplicate_films, incremental.MERGED_FILMS_SQL),
+    "load_reconciliation": (incremental.load_reconciliation, incremental.RECONCILIATION_SQL),
+    "table_save_modes": (pipeline.table_save_modes, pipeline.SAVE_MODES_SQL),
     "conform_bridges": (star.conform_bridges, star.CONFORMED_GENRES_SQL),
     "genre_profitability": (star.genre_profitability, star.GENRE_PROFIT_SQL),
     "star_schema_build": (star.star_schema_build, star.STAR_ROW_COUNTS_SQL),
@@ -53,7 +59,8 @@ CASES = {
 CASES.update({name: (getattr(star, name), sql) for name, sql in star.STAR_TABLE_SQL.items()})
 
 FAST = ["dedupe_films", "agg_by_genre", "trend_by_studio", "top_rated", "genre_year_rollup", "cast_columns", "quarantine_bad_rows",
-        "silver_load", "landing_file_audit", "merge_upsert_latest", "duplicate_film_groups", "redelivery_changes", "fact_films", "dim_film"]
+        "silver_load", "landing_file_audit", "merge_upsert_latest", "duplicate_film_groups", "redelivery_changes", "fact_films", "dim_film",
+        "dashboard_cube", "frequent_collaborators", "film_history", "merge_duplicate_films", "load_reconciliation"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
