@@ -36,6 +36,8 @@ SEED = 42
 BUCKET = 64
 #: Buckets above this size are linked through leaders.
 SMALL = 128
+#: Fingerprints of one bucket that one task compares; larger buckets are spread over several.
+LARGE = 50_000
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 12, dtype=np.uint64)
 
 
@@ -159,12 +161,27 @@ def links_in_buckets(batches: Iterator[pa.RecordBatch], max_bits: int = MAX_BITS
         yield from linked(*(np.concatenate(x) for x in zip(*held)))
 
 
+def _split_large(spread: DataFrame) -> DataFrame:
+    """Buckets of more than LARGE fingerprints cut into parts, with one new bucket for every two parts.
+
+    Any two fingerprints of the bucket still meet, and no task holds more than about LARGE of them.
+    """
+    parts = F.ceil(2 * F.count(F.lit(1)) / LARGE)
+    large = stored(spread.groupBy("mask", "bucket").agg(parts.alias("parts")).filter(F.col("parts") > 2))
+    if large.isEmpty():
+        return spread
+    own = F.pmod(F.xxhash64("fp"), F.col("parts"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: F.xxhash64("bucket", F.least(own, k), F.greatest(own, k)))
+    buckets = F.when(F.col("parts").isNull(), F.array("bucket")).otherwise(meetings)
+    return spread.join(large, ["mask", "bucket"], "left").select("mask", F.explode(buckets).alias("bucket"), "fp")
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(x, y) links that connect all of the distinct fingerprints `fp` within `max_bits` of each other."""
     masks = block_masks(max_bits, prints.count())
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("bucket")) for i, m in enumerate(signed)])
-    spread = prints.select(F.explode(keys).alias("k"), "fp").select("k.mask", "k.bucket", "fp")
+    spread = _split_large(prints.select(F.explode(keys).alias("k"), "fp").select("k.mask", "k.bucket", "fp"))
     return (
         spread.repartition("mask", "bucket")
         .sortWithinPartitions("mask", "bucket")

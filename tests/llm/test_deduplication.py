@@ -59,7 +59,9 @@ def test_repeated_passages_match_brute_force(corpus, monkeypatch, bucket):
     assert {r.doc_id: tuple(r)[1:] for r in substring_dedup.remove_repeats(corpus(*texts), window).collect()} == expected
 
 
-def test_links_connect_the_same_components_as_all_pairs(spark):
+@pytest.mark.parametrize("large", [50_000, 60])
+def test_links_connect_the_same_components_as_all_pairs(spark, monkeypatch, large):
+    monkeypatch.setattr(simhash_dedup, "LARGE", large)
     pick = np.random.default_rng(1)
     centre = int(pick.integers(0, 2**63))
     near = [centre ^ sum(1 << int(b) for b in pick.choice(64, pick.integers(0, 7), replace=False)) for _ in range(700)]
