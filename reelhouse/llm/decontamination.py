@@ -6,7 +6,7 @@ with the document, without overlaps, and so measures how much of it is there in
 
 Matches start from seeds: Karp-Rabin hashes of every five-word run, looked up among the benchmark's.
 Only documents with a seed are tiled. The benchmark travels to the documents in blocks of bounded
-size, so any benchmark fits and documents are never shuffled.
+size, one block per pass over them, so any benchmark fits and documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.hashing import mix, word_hashes
-from reelhouse.llm.rows import ID, TEXT
+from reelhouse.llm.rows import ID, TEXT, stored
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -113,39 +113,43 @@ class Passages:
         return found
 
 
-def contamination(benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, text: str = TEXT, block_chars: int = BLOCK_CHARS) -> Column:
-    """Array of the benchmark passages (item, coverage, tiles) that each text contains.
-
-    Case and punctuation do not matter. Passages of fewer than five words, null texts and null item
-    ids match nothing; a repeated passage reports each of its item ids.
-    """
+def blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> list[DataFrame]:
+    """The usable passages (item_id, text) in parts of about `block_chars` characters."""
     passages = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     total = passages.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + total // block_chars
+    number = 1 + total // block_chars
+    return [passages.filter(F.pmod(F.xxhash64("text"), F.lit(number)) == n) for n in range(number)]
 
-    def block(number: int) -> Column:
-        rows = passages.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect()
-        known = Passages([tuple(r) for r in rows])  # travels with the function; Spark broadcasts large ones
 
-        @F.arrow_udf(HITS)
-        def find(texts: pa.Array) -> pa.Array:
-            hit = pa.struct([("item", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())])
-            return pa.array([known.hits(t.as_py(), min_coverage) for t in texts], pa.list_(hit))
+def contamination(passages: DataFrame, min_coverage: float = MIN_COVERAGE, text: str = TEXT) -> Column:
+    """Array of the passages of one block (item, coverage, tiles) that each text contains."""
+    known = Passages([tuple(r) for r in passages.collect()])  # travels with the function; Spark broadcasts large ones
 
-        return find(F.col(text))
+    @F.arrow_udf(HITS)
+    def find(texts: pa.Array) -> pa.Array:
+        hit = pa.struct([("item", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int32())])
+        return pa.array([known.hits(t.as_py(), min_coverage) for t in texts], pa.list_(hit))
 
-    return reduce(lambda a, b: F.concat(a, b), [block(n) for n in range(blocks)])
+    return find(F.col(text))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row per document and benchmark passage it contains: doc_id, item_id, coverage, tiles."""
-    found = docs.select(ID, F.explode(contamination(benchmark, min_coverage)).alias("hit"))
+def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row per document and benchmark passage it contains: doc_id, item_id, coverage, tiles.
+
+    Case and punctuation do not matter. Passages of fewer than five words, null texts and null item
+    ids match nothing; a repeated passage reports each of its item ids.
+    """
+    found = reduce(DataFrame.unionByName, [docs.select(ID, F.explode(contamination(b, min_coverage)).alias("hit")) for b in blocks(benchmark, block_chars)])
     return found.select(ID, F.col("hit.item").alias("item_id"), "hit.coverage", "hit.tiles")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents that contain no benchmark passage, all columns."""
-    return docs.filter(F.size(contamination(benchmark, min_coverage)) == 0)
+    first, *others = blocks(benchmark, block_chars)
+    docs = docs.filter(F.size(contamination(first, min_coverage)) == 0)
+    for block in others:
+        docs = stored(docs).filter(F.size(contamination(block, min_coverage)) == 0)
+    return docs
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from reelhouse.llm import decontamination, html_extraction, language_id, pii, piece_encoding, toxicity
@@ -11,14 +12,15 @@ from reelhouse.llm import decontamination, html_extraction, language_id, pii, pi
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards mix strong potions under cold moonlight tonight again"
 
 
-def test_reordered_passages_are_found_and_others_left(spark, corpus):
+@pytest.mark.parametrize("block_chars", [10**6, 50])
+def test_reordered_passages_are_found_and_others_left(spark, corpus, block_chars):
     words = ITEM.split()
     turned = " ".join(words[10:] + ["and"] + words[:10])
     benchmark = spark.createDataFrame([(1, ITEM), (2, "too short"), (3, None), (None, ITEM)], "item_id long, text string")
     docs = corpus(f"before {ITEM.upper()}! after", turned, " ".join(words[:9]), None, "", f"{ITEM} {ITEM}")
-    found = {(r.doc_id, r.item_id, r.tiles) for r in decontamination.contaminated(docs, benchmark).collect()}
+    found = {(r.doc_id, r.item_id, r.tiles) for r in decontamination.contaminated(docs, benchmark, block_chars=block_chars).collect()}
     assert found == {(1, 1, 1), (2, 1, 2), (6, 1, 1)}
-    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [3, 4, 5]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, block_chars=block_chars).orderBy("doc_id").collect()] == [3, 4, 5]
     assert decontamination.contaminated(docs, benchmark.filter("false")).count() == 0
 
 
