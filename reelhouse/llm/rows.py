@@ -41,6 +41,12 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose (id, text key) is in `kept`, all columns; rows repeated in full identity stay once."""
-    found = match_rows(docs.withColumn(TEXT_KEY, text_key()), kept.select(ID, TEXT_KEY), "left_semi")
-    return found.dropDuplicates([ID, TEXT_KEY]).drop(TEXT_KEY)
+    """The documents whose (id, text key) is in `kept`, all columns; rows repeated in full identity stay once.
+
+    A null id is told apart by a column of its own. The join and the removal of repeats then have the
+    same keys, none of them null, and share one shuffle of the texts.
+    """
+    identity = {"_no_id": F.col(ID).isNull(), "_known_id": F.coalesce(ID, F.lit(0)), TEXT_KEY: F.col(TEXT_KEY)}
+    marked = docs.withColumn(TEXT_KEY, text_key()).withColumns(identity)
+    found = marked.join(kept.select(ID, TEXT_KEY).withColumns(identity).select(*identity), [*identity], "left_semi")
+    return found.dropDuplicates([*identity]).drop(*identity)

@@ -8,6 +8,7 @@ import pytest
 
 from reelhouse.llm import exact_dedup, line_dedup, simhash_dedup, substring_dedup
 from reelhouse.llm.components import component_roots
+from reelhouse.llm.rows import keep_rows, text_key
 
 
 def test_exact_duplicates_keep_the_smallest_id(corpus):
@@ -23,6 +24,18 @@ def test_repeated_rows_stay_once_and_keep_other_columns(corpus):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "x"), (1, "y")]
 
 
+def test_kept_rows_move_their_texts_once(spark, corpus):
+    docs = corpus((0, "x"), (None, "x"), (None, "x"), (0, "y"), (2, "x"))
+    kept = keep_rows(docs, docs.filter("doc_id IS NULL OR text = 'y'").select("doc_id", text_key().alias("_text_key")))
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [("0", "y"), ("None", "x")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = keep_rows(docs, docs.select("doc_id", text_key().alias("_text_key")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # the documents and the kept keys
+
+
 def test_frequent_and_rare_digests_agree(corpus):
     docs = corpus(*["same"] * 300, *[f"text {i % 150}" for i in range(300)])
     rows = [exact_dedup.exact_duplicates(docs, support).drop("_text_key").collect() for support in (0.3, 0.001)]
