@@ -8,12 +8,17 @@ constants state each table for DuckDB over the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.layout import KEY
 from reelhouse.operators import star
 from reelhouse.operators.multivalue import conform_bridge
-from reelhouse.plans.catalogue import conformed_sql, film_set, with_sets
+from reelhouse.plans.catalogue import conformed_sql, film_set, film_set_from, with_sets
 from reelhouse.plans.pipeline import new_store
+from reelhouse.sources.landing import eligible_files, load_landing, read_table
 from reelhouse.sources.tables import TableStore
 
 STAR_TABLES = (
@@ -61,6 +66,58 @@ def write_star(store: TableStore, films: DataFrame, layer: str = "star") -> dict
     return {c.table.split(".", 1)[1]: c.rows_written for c in staged}
 
 
+# Dimensions whose rows several films share, with the key that tells whether a row is there already.
+SHARED_KEYS = {
+    "dim_date": ["date_key"],
+    "dim_genre": ["genre_id"],
+    "dim_language": ["language_id"],
+    "dim_production": ["production_id"],
+    "dim_casting": ["person_id", "role"],
+    "dim_collection": ["collection_id"],
+}
+
+
+def refresh_star(store: TableStore, landed: DataFrame, layer: str = "star") -> dict[str, tuple[int, int]]:
+    """Append what newly landed films (one row per id) bring to the ten star tables, in one commit.
+
+    Films already in the star schema are left out, whatever their new values, so a repeated refresh
+    adds nothing. No stored row is rewritten: facts are built from the new films alone, and of the
+    shared dimensions only keys are read. Returns (rows added, rows afterwards) per table.
+    """
+    known = store.exists(f"{layer}.dim_film")
+    stored = {name: store.read(f"{layer}.{name}") for name in STAR_TABLES} if known else {}
+    films = landed.join(stored["dim_film"].select(KEY), KEY, "left_anti").select(landed.columns) if known else landed
+    path = f"{store.root}/_staging/new-films-{uuid.uuid4().hex[:10]}"
+    films.write.parquet(path)
+    films = store.spark.read.parquet(path)
+    tables = star.build_star(films)
+    if known:
+        # The calendar has no gaps, so days between the old range and the new films belong to it too.
+        bounds = stored["dim_date"].agg(F.array(F.min("date"), F.max("date")).alias("days")).select(F.explode("days").alias("release_date"))
+        tables["dim_date"] = star.dim_date(films.select("release_date").unionByName(bounds))
+        for name, keys in SHARED_KEYS.items():
+            tables[name] = tables[name].join(stored[name].select(*keys), keys, "left_anti").select(stored[name].columns)
+    staged = store.stage_all([(df, f"{layer}.{name}", "append") for name, df in tables.items()])
+    store.commit(*staged)
+    return {c.table.split(".", 1)[1]: (c.rows_written, c.row_count) for c in staged}
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each month's landed files add to every star table, one refresh per month of arrival."""
+    store, month = new_store(spark, "star-refresh"), F.trunc("arrived_at", "month")
+    records = load_landing(spark, data_dir, with_arrival=True)
+    staging = f"{store.root}/_staging/landing-by-month"
+    # Written once by month, so that each refresh reads only its own files' records.
+    records.withColumn("arrival_month", month).hint("rebalance", "arrival_month").write.partitionBy("arrival_month").parquet(staging)
+    by_month = spark.read.schema(records.schema.add("arrival_month", "date")).parquet(staging)
+    months = eligible_files(read_table(spark, data_dir, "landing_files")).select(month.alias("month")).distinct().orderBy("month")
+    reports = []
+    for (first_day,) in months.filter("month IS NOT NULL").collect():
+        landed = film_set_from(by_month.filter(F.col("arrival_month") == F.lit(first_day)))
+        reports += [(first_day, name, *rows) for name, rows in refresh_star(store, landed).items()]
+    return spark.createDataFrame(reports, "arrival_month date, table_name string, rows_added bigint, rows_after bigint")
+
+
 def conform_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed genre bridge: distinct non-empty (id, genre) pairs of the film set."""
     return conform_bridge(film_set(spark, data_dir, CONFORM_BRIDGES_COLUMNS), "genres", "genre")
