@@ -3,16 +3,23 @@
 Text nodes of one kind of content hang on the same path of tags from the page's root: paragraphs of
 the article on one path, menu entries on another. For each path of a page the text length per node
 and the punctuation per node are taken together; article paths are long and punctuated, menus are
-neither. The ratios are smoothed along the page, so a short heading between paragraphs rises with
-its neighbours, and paths below a share of the page's best are dropped. Tags and names that state
-their role (nav, footer, an "ad" class, an article element) decide before the ratios do.
+neither. An article or main element adds weight. The ratios are smoothed along the page and fused
+per path, and paths from a share of the page's best on are content.
+
+Headings, lists and tables of an article have low ratios of their own. They stay because the element
+around the content stays whole: the smallest one with nearly all of the page's weighted text, widened
+to its article or main element, and back to the title before it. Only menus, form controls, adverts
+and the like are taken out, and a name such as "sidebar" does not count on an element that holds most
+of the page.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,109 +29,228 @@ from pyspark.sql import functions as F
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
-#: Elements that never hold article text.
-ASIDE_TAGS = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in a class, id or role that name something other than the article.
+#: Elements that never hold article text; of a form only its controls and their labels.
+ASIDE_TAGS = frozenset("aside button datalist dialog footer head iframe label legend menu nav noscript object script select style svg template textarea title".split())
+#: Whole classes, ids and roles of something other than the article.
 ASIDE_NAMES = frozenset(
-    "ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login masthead menu "
-    "modal nav navbar navigation newsletter notice notification pagination popup promo promoted promotion related search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle adsense advert advertisement banner breadcrumb breadcrumbs comment comments comment-list "
+    "comments-area cookie-banner cookie-consent cookie-notice disqus disqus_thread footer masthead menu nav navbar navigation newsletter newsletter-signup "
+    "pagination popup promo promoted share-buttons sharing sidebar site-footer site-header site-nav social-links social-share sponsored toolbar".split()
 )
+#: Whole names that articles use as well: of such an element only the content paths stay.
+DOUBTFUL_NAMES = frozenset("consent cookie cookies header login modal notice notification promotion related related-articles related-posts search share signup social sponsor subscribe widget".split())
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that run within a line of text; all others start a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a new one of the same kind ends.
 SELF_ENDING = {"p": "p", "li": "li", "dt": "dt", "dd": "dd", "tr": "tr", "td": "td", "th": "th", "option": "option"}
-#: Share of the page's best path ratio that a path needs where no tag tells the article.
+#: Share of the page's best path ratio from which a path is content.
 KEPT_SHARE = 0.4
+#: Factor on the ratios of paths in an article or main element.
+MAIN_WEIGHT = 2.0
+#: Share of the page's weighted text that the element around the article holds.
+BODY_SHARE = 0.9
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
-NAME_PART = re.compile(r"[a-z]+")
+PLAIN, DOUBTFUL, NAMED, ASIDE = range(4)
+
+
+class Element(NamedTuple):
+    """An element of a page; `parent` is its place in the list of elements, `path` the number of its tag path."""
+
+    parent: int
+    tag: str
+    path: int
+    main: bool
+    role: int
+
+
+class Block(NamedTuple):
+    """A line of text, the place of its element, and whether most of it is links."""
+
+    element: int
+    text: str
+    linked: bool
 
 
-class _Blocks(HTMLParser):
-    """Text blocks of a page in order: (path number, text, inside an article, inside something else)."""
+def _role(tag: str, attrs: list) -> int:
+    if tag in ASIDE_TAGS:
+        return ASIDE
+    if tag in HEADINGS or tag in MAIN_TAGS or tag in ("html", "body"):
+        return PLAIN  # the id of a heading names its topic
+    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+    if not ASIDE_NAMES.isdisjoint(names):
+        return DOUBTFUL if tag == "section" else NAMED
+    return DOUBTFUL if tag == "header" or not DOUBTFUL_NAMES.isdisjoint(names) else PLAIN
+
+
+class _Page(HTMLParser):
+    """Elements and text blocks of a page in order, without the text of ASIDE elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.elements = [Element(0, "", 0, False, PLAIN)]
+        self.open = [0]
         self.paths: dict[tuple[int, str], int] = {}
-        self.blocks: list[tuple[int, str, bool, bool]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
-        self.at = self.open[0]
+        self.link = self.linked = 0
 
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split())
-        if words:
-            self.blocks.append((self.at[1], words, self.at[2], self.at[3]))
-        self.text = []
+        if words and self.elements[self.open[-1]].role != ASIDE:
+            self.blocks.append(Block(self.open[-1], words, 2 * self.linked > len(words)))
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self.link = len(self.open) if any(k == "href" for k, _ in attrs) else 0
+        role = _role(tag, attrs)
         if tag in INLINE:
             if tag == "br":
                 self.text.append(" ")
-            elif not self._aside(tag, attrs):
+            elif role < NAMED:
                 return
         if tag in VOID:
             if tag not in INLINE:
                 self.end_block()
             return
         self.end_block()
-        if tag in SELF_ENDING and any(o[0] == tag for o in self.open[-3:]):
+        if tag in SELF_ENDING and any(self.elements[o].tag == tag for o in self.open[-3:]):
             self._close(tag)
-        _, path, main, aside = self.open[-1]
-        main = main or tag in MAIN_TAGS
-        number = self.paths.setdefault((path, tag), len(self.paths) + 1)
-        self.open.append((tag, number, main, aside or self._aside(tag, attrs) or (tag == "header" and not main)))
-        self.at = self.open[-1]
-
-    @staticmethod
-    def _aside(tag: str, attrs: list) -> bool:
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        return tag in ASIDE_TAGS or tag not in ("html", "body", *MAIN_TAGS) and not ASIDE_NAMES.isdisjoint(NAME_PART.findall(named))
+        parent = self.elements[self.open[-1]]
+        number = self.paths.setdefault((parent.path, tag), len(self.paths) + 1)
+        main = parent.main or tag in MAIN_TAGS
+        role = ASIDE if parent.role == ASIDE else PLAIN if tag == "header" and main and role == DOUBTFUL else role
+        self.elements.append(Element(self.open[-1], tag, number, main, role))
+        self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(o[0] == tag for o in self.open):
+        if tag == "a":
+            self.link = 0
+        if any(self.elements[o].tag == tag for o in self.open):
             self.end_block()
             self._close(tag)
 
     def _close(self, tag: str) -> None:
-        while self.open.pop()[0] != tag:
+        while self.elements[self.open.pop()].tag != tag:
             pass
-        self.at = self.open[-1]
+        if len(self.open) < self.link:
+            self.link = 0  # a link without an end tag ends with the element around it
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if self.link:
+            self.linked += len(data.strip())
 
 
-def content_blocks(blocks: list[tuple[int, str, bool, bool]]) -> list[str]:
-    """The blocks on content paths, in page order."""
-    candidates = [b for b in blocks if not b[3]]
-    if any(b[2] for b in candidates):
-        return [b[1] for b in candidates if b[2]]
-    if not candidates:
-        return []
-    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
-    for path, text, _, _ in candidates:
-        totals[path] += (len(text), len(PUNCTUATION.findall(text)), 1)
-    ratio = np.array([totals[b[0]][0] / totals[b[0]][2] * (1 + totals[b[0]][1] / totals[b[0]][2]) for b in candidates])
+def _held(elements: list[Element], blocks: list[Block], amounts: Iterable[float]) -> list[float]:
+    """Sum of the blocks' amounts within each element."""
+    held = [0.0] * len(elements)
+    for block, amount in zip(blocks, amounts):
+        held[block.element] += amount
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    return held
+
+
+def _within(elements: list[Element], chosen: set[int]) -> list[bool]:
+    """Whether each element is one of the chosen or lies in one."""
+    within = [0 in chosen]
+    for i in range(1, len(elements)):
+        within.append(i in chosen or within[elements[i].parent])
+    return within
+
+
+def _aside_by_name(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """Elements whose name sets them apart from the article.
+
+    A name does not count on an element that holds the page's largest article element, or most of
+    its text; the latter may still be a long discussion when an article element has text beside it.
+    """
+    named = [i for i, e in enumerate(elements) if e.role in (DOUBTFUL, NAMED)]
+    if not named:
+        return named
+    held = _held(elements, blocks, (len(b.text) for b in blocks))
+    last = list(range(len(elements)))  # the last element within each
+    for i in range(len(elements) - 1, 0, -1):
+        last[elements[i].parent] = max(last[elements[i].parent], last[i])
+    articles = [i for i, e in enumerate(elements) if e.tag in MAIN_TAGS and 10 * held[i] > held[0]]
+    largest = max(articles, key=held.__getitem__, default=-1)
+
+    def counts(i: int) -> bool:
+        if i <= largest <= last[i]:
+            return False
+        beside = (held[a] - (held[i] if a <= i <= last[a] else 0) for a in articles if not i <= a <= last[i])
+        return 2 * held[i] <= held[0] or any(10 * text > held[0] for text in beside)
+
+    return [i for i in named if counts(i)]
+
+
+def path_levels(elements: list[Element], blocks: list[Block]) -> list[float]:
+    """Ratio of each block's path, smoothed along the page and fused per path, as a share of the page's best."""
+    totals: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for b in blocks:
+        total = totals[elements[b.element].path]
+        total[0] += len(b.text)
+        total[1] += len(PUNCTUATION.findall(b.text))
+        total[2] += 1
+    ratios = {path: length / n * (1 + marks / n) for path, (length, marks, n) in totals.items()}
+    ratio = np.array([ratios[elements[b.element].path] * (MAIN_WEIGHT if elements[b.element].main else 1) for b in blocks])
     padded = np.pad(ratio, 1, mode="edge")
     smooth = 0.25 * padded[:-2] + 0.5 * padded[1:-1] + 0.25 * padded[2:]
     fused: dict[int, list[float]] = defaultdict(list)
-    for (path, *_), value in zip(candidates, smooth):
-        fused[path].append(value)
-    level = {path: float(np.mean(values)) for path, values in fused.items()}
+    for b, value in zip(blocks, smooth.tolist()):
+        fused[elements[b.element].path].append(value)
+    level = {path: sum(values) / len(values) for path, values in fused.items()}
     best = max(level.values())
-    return [b[1] for b in candidates if level[b[0]] >= KEPT_SHARE * best]
+    return [level[elements[b.element].path] / best for b in blocks]
+
+
+def content_blocks(elements: list[Element], blocks: list[Block]) -> list[str]:
+    """The blocks of the article, in page order."""
+    named = _aside_by_name(elements, blocks)
+    aside = _within(elements, {i for i in named if elements[i].role == NAMED})
+    unsure = _within(elements, {i for i in named if elements[i].role == DOUBTFUL})
+    blocks = [b for b in blocks if not aside[b.element]]
+    if not blocks:
+        return []
+    if any(elements[b.element].main for b in blocks):  # the ratios decide on pages without an article element
+        return [b.text for b in blocks if elements[b.element].main]
+    levels = path_levels(elements, blocks)
+    content = [level >= KEPT_SHARE for level in levels]
+
+    weighted = _held(elements, blocks, (len(b.text) * level for b, level in zip(blocks, levels)))
+    body = max(i for i, held in enumerate(weighted) if held >= BODY_SHARE * weighted[0])  # the innermost: inner elements come later
+    while elements[body].main and elements[body].tag not in MAIN_TAGS:
+        body = elements[body].parent
+    held = _held(elements, blocks, (len(b.text) for b in blocks))
+    passed = _held(elements, blocks, (len(b.text) * c for b, c in zip(blocks, content)))
+    whole = _within(elements, {body} | {i for i, e in enumerate(elements) if e.tag in MAIN_TAGS and 2 * passed[i] > held[i]})
+
+    first, last = content.index(True), len(content) - 1 - content[::-1].index(True)
+    kept = []
+    for i, b in enumerate(blocks):
+        menu = b.linked and not elements[b.element].main and not first < i < last
+        kept.append(content[i] or whole[b.element] and not unsure[b.element] and not menu)
+    start = kept.index(True)
+    titles = [i for i in range(start) if elements[blocks[i].element].tag in HEADINGS]
+    title = max((i for i in titles if elements[blocks[i].element].tag == "h1"), default=max(titles, default=start))
+    for i in range(title, start):
+        kept[i] = i == title or not blocks[i].linked
+    for i in range(len(blocks) - 2, -1, -1):  # a heading belongs to what follows it
+        kept[i] = kept[i] or kept[i + 1] and elements[blocks[i].element].tag in HEADINGS
+    return [b.text for b, k in zip(blocks, kept) if k]
 
 
 def main_text_of(html: str) -> str:
-    parser = _Blocks()
+    parser = _Page()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return "\n".join(content_blocks(parser.blocks))
+    return "\n".join(content_blocks(parser.elements, parser.blocks))
 
 
 def main_text(html: str = "html") -> Column:

@@ -67,6 +67,21 @@ def test_article_text_without_its_surroundings():
     assert html_extraction.main_text_of("") == html_extraction.main_text_of("<nav>x") == ""
 
 
+# Made-up pages: § stands for a paragraph of the story.
+STORY = "A sentence with some length, and commas. Another one follows here, for the story."
+
+
+@pytest.mark.parametrize(("page", "lines"), [
+    ("<form id=page><nav>Menu</nav><h1>T</h1>§§§<label>Mail</label><select><option>x</select></form>", "T/§/§/§"),
+    ("<div class='no-sidebar header-fixed'><nav>Menu</nav><h1>T</h1>§§§</div>", "T/§/§/§"),
+    ("<div class=sidebar><h1>T</h1>§§§</div><div class=ad>Buy, now.</div>", "T/§/§/§"),
+    ("<article><div class=entry-header><h1>T</h1></div>§§<section id=related-work><h2>R</h2><p>few</section><p class=share-price>12</article>", "T/§/§/R/few/12"),
+    ("<article><h1>T</h1>§§<table><tr><td>1<td>2</table></article><div id=comments>§§§§§§§§</div>", "T/§/§/1/2"),
+])
+def test_the_whole_story_stays_whatever_its_elements_are_called(page, lines):
+    assert html_extraction.main_text_of(page.replace("§", f"<p>{STORY}</p>")) == lines.replace("/", "\n").replace("§", STORY)
+
+
 def test_personal_data_by_form():
     # Made-up addresses and numbers.
     text = "x.y@mail.example.org, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, +1 (555) 555-0100 a@b"
