@@ -217,8 +217,6 @@ def content_blocks(elements: list[Element], blocks: list[Block]) -> list[str]:
     blocks = [b for b in blocks if not aside[b.element]]
     if not blocks:
         return []
-    if any(elements[b.element].main for b in blocks):  # the ratios decide on pages without an article element
-        return [b.text for b in blocks if elements[b.element].main]
     levels = path_levels(elements, blocks)
     content = [level >= KEPT_SHARE for level in levels]
 

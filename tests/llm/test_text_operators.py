@@ -76,6 +76,7 @@ STORY = "A sentence with some length, and commas. Another one follows here, for
     ("<div class='no-sidebar header-fixed'><nav>Menu</nav><h1>T</h1>§§§</div>", "T/§/§/§"),
     ("<div class=sidebar><h1>T</h1>§§§</div><div class=ad>Buy, now.</div>", "T/§/§/§"),
     ("<article><div class=entry-header><h1>T</h1></div>§§<section id=related-work><h2>R</h2><p>few</section><p class=share-price>12</article>", "T/§/§/R/few/12"),
+    ("<ul><li><a href=a>Home</a></ul><div><h1>T</h1><div>By X</div><div>§§<ul><li>one</ul>§§</div></div>" + "<article><h3>Card</h3><p>Short text.</article>" * 5, "T/By X/§/§/one/§/§"),
     ("<article><h1>T</h1>§§<table><tr><td>1<td>2</table></article><div id=comments>§§§§§§§§</div>", "T/§/§/1/2"),
 ])
 def test_the_whole_story_stays_whatever_its_elements_are_called(page, lines):
