@@ -30,7 +30,7 @@ from reelhouse.sources.landing import read_table
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that may disclose it.
 BESIDE = 5
-#: Different surroundings in which a term must occur beside an entity to be judged.
+#: Documents in which a term must occur beside an entity to be judged.
 MIN_TOGETHER = 3
 #: Share of the entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.8, 0.95
@@ -77,8 +77,12 @@ def entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """Terms within a few words of each entity, outside all entities: entity, term hash, context hash, span."""
-    terms = []
+    """Terms within a few words of each entity, outside all entities: entity, term hash, span.
+
+    `new_entity` and `new_term` mark the first row of each entity, and of each term beside it, so that
+    counting them over the corpus counts documents.
+    """
+    terms, seen = [], set()
     for start, kind, end in found:
         cut = max(0, start - 40 * BESIDE)
         before = [m.span() for m in TERM.finditer(text, cut, start) if m.start() > cut or not cut][-BESIDE:]
@@ -86,19 +90,21 @@ def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
         spans = [(a, b) for a, b in before + after if not any(a < e and s < b for s, _, e in found)]
         if spans:
             hashes = word_hashes(" ".join(text[a:b] for a, b in spans).lower()).view(np.int64)
-            context, name = int(np.bitwise_xor.reduce(hashes)), f"{KINDS[kind]}:{text[start:end]}"
-            terms += [{"entity": name, "term": int(h), "context": context, "start": a, "end": b} for h, (a, b) in zip(hashes, spans)]
+            name = f"{KINDS[kind]}:{text[start:end]}"
+            for term, (a, b) in zip(hashes.tolist(), spans):
+                terms.append({"entity": name, "term": term, "new_entity": name not in seen, "new_term": (name, term) not in seen, "start": a, "end": b})
+                seen |= {name, (name, term)}
     return terms
 
 
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-NEAR = pa.struct([("entity", pa.string()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+NEAR = pa.struct([("entity", pa.string()), ("term", pa.int64()), ("new_entity", pa.bool_()), ("new_term", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def scan(text: str = TEXT) -> Column:
     """Struct of the entities' spans and the terms beside them."""
 
-    @F.arrow_udf("struct<found:array<struct<start:int,kind:int,end:int>>,near:array<struct<entity:string,term:long,context:long,start:int,end:int>>>")
+    @F.arrow_udf("struct<found:array<struct<start:int,kind:int,end:int>>,near:array<struct<entity:string,term:long,new_entity:boolean,new_term:boolean,start:int,end:int>>>")
     def search(texts: pa.Array) -> pa.Array:
         found, near = [], []
         for t in texts:
@@ -126,12 +132,13 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
 def disclosures(near: DataFrame, docs: DataFrame, threshold: float = GENERALISE) -> DataFrame:
     """(entity, term, disclosure) of the terms that disclose at least `threshold` of an entity.
 
-    `near` has one row per document and term beside an entity. Copies of one passage count once for
-    the joint frequency, so a much-copied text does not make its words disclosing.
+    `near` has the terms beside the entities of each document. Entities, terms and the two together
+    are all counted in documents, copies included, so a term that occurs only beside its entity
+    discloses it fully, however often the passage is copied.
     """
     total = docs.count()
-    together = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("together")).filter(F.col("together") >= MIN_TOGETHER)
-    known = near.groupBy("entity").agg(F.count_distinct(ID, TEXT_KEY).alias("entity_documents"))
+    together = near.groupBy("entity", "term").agg(F.count_if("new_term").alias("together")).filter(F.col("together") >= MIN_TOGETHER)
+    known = near.groupBy("entity").agg(F.count_if("new_entity").alias("entity_documents"))
     judged = together.join(known, "entity").join(term_frequencies(docs), "term")
     information = F.ln(F.lit(float(total)) / F.col("entity_documents"))
     mutual = F.ln(F.lit(float(total)) * F.col("together") / (F.col("entity_documents") * F.col("documents")))

@@ -100,6 +100,14 @@ def test_terms_that_give_an_entity_away_are_marked(corpus):
     assert pii.sanitise(docs).filter("doc_id = 1").first().text == "ask  at [email] now"
 
 
+def test_copies_of_a_contact_line_give_the_name_away(corpus):
+    # A made-up person and address in one line that many documents share.
+    told = [f"{i} other words. Ask Zanzibert at z@mail.example.org" for i in range(6)]
+    docs = corpus(*told, *["Ask at words other"] * 20)
+    found = pii.personal_data(docs).filter("doc_id <= 6").collect()
+    assert [[(pii.KINDS[s.kind], s.start, round(s.disclosure, 9)) for s in r.spans] for r in found] == [[("term", 19, 1.0), ("email", 32, 1.0)]] * 6
+
+
 def test_word_hashes_depend_on_the_word_alone():
     a, b = decontamination.word_hashes("one two one"), decontamination.word_hashes("  two\none")
     assert a[0] == a[2] == b[1] and a[1] == b[0] and len(np.unique(a)) == 2
