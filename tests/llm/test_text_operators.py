@@ -108,6 +108,13 @@ def test_copies_of_a_contact_line_give_the_name_away(corpus):
     assert [[(pii.KINDS[s.kind], s.start, round(s.disclosure, 9)) for s in r.spans] for r in found] == [[("term", 19, 1.0), ("email", 32, 1.0)]] * 6
 
 
+def test_documents_without_an_id_count_as_documents(corpus):
+    # A made-up person and address.
+    told = [(None, f"{w} asks Zanzibert at z@mail.example.org") for w in "one two three four".split()]
+    found = pii.personal_data(corpus(*told, *["asks at"] * 20)).filter("doc_id IS NULL").collect()
+    assert [[pii.KINDS[s.kind] for s in r.spans] for r in found] == [["term", "email"]] * 4
+
+
 def test_word_hashes_depend_on_the_word_alone():
     a, b = decontamination.word_hashes("one two one"), decontamination.word_hashes("  two\none")
     assert a[0] == a[2] == b[1] and a[1] == b[0] and len(np.unique(a)) == 2
