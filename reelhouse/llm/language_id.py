@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.rows import ID, TEXT
+from reelhouse.llm.rows import ID, TEXT, sampling_hash
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -106,14 +106,14 @@ def fit(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageMod
     """Fit on rows with `text` and `lang`; rows without a language or a letter are left out.
 
     At most about `max_texts` rows take part, as many of each language as there are up to an equal
-    share, picked by a hash of the text. Without any such row every text is undetermined.
+    share, picked by a hash of id and text. Without any such row every text is undetermined.
     """
-    rows = labelled.filter(F.col("lang").isNotNull() & has_letter()).select(TEXT, "lang")
+    rows = labelled.filter(F.col("lang").isNotNull() & has_letter()).select(TEXT, "lang", sampling_hash(labelled, "sample").alias("pick"))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel(np.zeros((0, FEATURES)), np.array([], str))
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, max_texts / len(counts) / n))])
-    sample = rows.filter(F.pmod(F.xxhash64(TEXT, F.lit("sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = rows.filter(F.pmod("pick", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select(TEXT, "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,11 @@ def text_key(text: str = TEXT) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def sampling_hash(rows: DataFrame, salt: str) -> Column:
+    """Hash to sample rows by, of the id (where there is one) and the text, so copies of a text are thinned like all rows."""
+    return F.xxhash64(*[c for c in (ID, TEXT) if c in rows.columns], F.lit(salt))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The id, text and text key of each document; null texts become empty, other columns are left out."""
     return docs.select(ID, F.coalesce(TEXT, F.lit("")).alias(TEXT), text_key().alias(TEXT_KEY))

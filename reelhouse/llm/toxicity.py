@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reelhouse.llm.hashing import mix, word_hashes
-from reelhouse.llm.rows import ID, TEXT
+from reelhouse.llm.rows import ID, TEXT, sampling_hash
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -78,24 +78,29 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(w, pa.float64())], ["slot", "weight"])
 
 
+def training_sample(labelled: DataFrame, max_texts: int) -> DataFrame:
+    """About `max_texts` of the labelled rows at most: text, toxic, and `order`, the hash that picked and orders them."""
+    order = sampling_hash(labelled, "order").alias("order")
+    rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce(TEXT, F.lit("")).alias(TEXT), F.col("toxic").cast("int").alias("toxic"), order)
+    share = min(1.0, max_texts / max(1, rows.count()))
+    return rows.filter(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000))
+
+
 def fit(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:
     """Fit on rows with a text and `toxic` (0 or 1); other labels are left out, a null text is empty.
 
-    At most about `max_texts` rows take part, picked by a hash of the text, so the choice does not
-    depend on row order. Features are extracted in parallel; the online passes run in one task over
-    this bounded sample. Without any labelled row every text scores 0.5.
+    At most about `max_texts` rows take part, picked by a hash of id and text, so the choice does not
+    depend on row order and copies are thinned too. Features are extracted in parallel; the online
+    passes run in one task over this bounded sample. Without any labelled row every text scores 0.5.
     """
-    rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce(TEXT, F.lit("")).alias(TEXT), F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64(TEXT, F.lit("order"))
-    share = min(1.0, max_texts / max(1, rows.count()))
-    sample = rows.filter(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = training_sample(labelled, max_texts)
 
     @F.arrow_udf("array<int>")
     def slots(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(features(t.as_py())) for t in texts], pa.list_(pa.int32()))
 
     trained = (
-        sample.select("toxic", slots(TEXT).alias("slots"), order.alias("order"))
+        sample.select("toxic", slots(TEXT).alias("slots"), "order")
         .repartition(1)
         .sortWithinPartitions("order")
         .select("toxic", "slots")

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from reelhouse.llm import decontamination, html_extraction, language_id, pii, piece_encoding, toxicity
 
@@ -56,6 +57,13 @@ def test_languages_within_and_across_families(corpus, spark):
     assert all(0 <= r.l.score <= 1 for r in found)
 
 
+def test_copies_are_thinned_in_training_samples(corpus, monkeypatch):
+    copies = corpus(*["the same text in every row"] * 2000).withColumn("toxic", F.lit(1))
+    assert 50 < toxicity.training_sample(copies, 100).count() < 200
+    monkeypatch.setattr(language_id, "LanguageModel", lambda vectors, languages: len(vectors))
+    assert 50 < language_id.fit(copies, max_texts=100) < 200
+
+
 def test_article_text_without_its_surroundings():
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><li>Menu</li></nav><div class='ad'>Buy</div><article><h1>Head &amp; more</h1>"
