@@ -5,13 +5,15 @@ inserted between them. Greedy string tiling covers a passage with the longest wo
 with the document, without overlaps, and so measures how much of it is there in any order.
 
 Matches start from seeds: Karp-Rabin hashes of every five-word run, looked up among the benchmark's.
-Only documents with a seed are tiled. The benchmark travels to the documents in blocks of bounded
+Only documents with a seed are tiled. Passages
+shorter than a seed are looked up whole. In scripts without spaces each character is a word. The benchmark travels to the documents in blocks of bounded
 size, one block per pass over them, so any benchmark fits and documents are never shuffled.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from functools import reduce
 
@@ -31,10 +33,21 @@ MIN_MATCH = 5
 MIN_COVERAGE = 0.8
 #: Benchmark characters that travel to the tasks at a time.
 BLOCK_CHARS = 20_000_000
+#: Characters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+WIDE_PUNCTUATION = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 _BASE = np.uint64(0xA0761D6478BD642F)
 HITS = "array<struct<item:bigint,coverage:double,tiles:int>>"
 
 
+def words_of(text: str) -> np.ndarray:
+    """Hashes of the lower-cased words."""
+    text = text.lower()
+    if not text.isascii() and SPACELESS.search(text):
+        text = SPACELESS.sub(r" \g<0> ", WIDE_PUNCTUATION.sub(" ", text))
+    return word_hashes(text)
+
+
 def rolling(words: np.ndarray, length: int = MIN_MATCH) -> np.ndarray:
     """Karp-Rabin hash of each run of `length` words."""
     n = max(0, len(words) - length + 1)
@@ -80,7 +93,12 @@ class Passages:
     """Benchmark passages with an index of their seeds."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        self.items = [(number, word_hashes(text.lower())) for number, text in rows]
+        self.items = [(number, words_of(text)) for number, text in rows]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # by length and hash
+        for number, words in self.items:
+            if 0 < len(words) < MIN_MATCH:
+                self.short[len(words)][int(rolling(words, len(words))[0])].append(number)
+        self.short = {length: dict(known) for length, known in self.short.items()}
         seeds = [rolling(words) for _, words in self.items]
         owner = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds] or [owner])
@@ -94,7 +112,7 @@ class Passages:
 
     def hits(self, text: str | None, min_coverage: float) -> list[dict]:
         """Passages covered to at least `min_coverage` by this text."""
-        doc = word_hashes((text or "").lower())
+        doc = words_of(text or "")
         runs = rolling(doc)
         at = np.flatnonzero(self.maybe[runs >> self.shift])
         low, high = (np.searchsorted(self.hashes, runs[at], side) for side in ("left", "right"))
@@ -110,6 +128,9 @@ class Passages:
                 coverage = sum(t[0] for t in tiled) / len(words)
                 if coverage >= min_coverage:
                     found.append({"item": number, "coverage": coverage, "tiles": len(tiled)})
+        for length, known in self.short.items():
+            for h in known.keys() & set(rolling(doc, length).tolist()):
+                found += [{"item": number, "coverage": 1.0, "tiles": 1} for number in known[h]]
         return found
 
 
@@ -136,8 +157,8 @@ def contamination(passages: DataFrame, min_coverage: float = MIN_COVERAGE, text:
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and benchmark passage it contains: doc_id, item_id, coverage, tiles.
 
-    Case and punctuation do not matter. Passages of fewer than five words, null texts and null item
-    ids match nothing; a repeated passage reports each of its item ids.
+    Case and punctuation do not matter. Passages of fewer than five words match as a whole; those
+    without a word, null texts and null item ids match nothing; a repeated passage reports each of its item ids.
     """
     found = reduce(DataFrame.unionByName, [docs.select(ID, F.explode(contamination(b, min_coverage)).alias("hit")) for b in blocks(benchmark, block_chars)])
     return found.select(ID, F.col("hit.item").alias("item_id"), "hit.coverage", "hit.tiles")

@@ -25,6 +25,14 @@ def test_reordered_passages_are_found_and_others_left(spark, corpus, block_chars
     assert decontamination.contaminated(docs, benchmark.filter("false")).count() == 0
 
 
+def test_short_passages_and_scripts_without_spaces_are_found(spark, corpus):
+    chinese = "敏捷的棕色狐狸跳过了那只懒惰的狗"
+    benchmark = spark.createDataFrame([(1, chinese), (2, "Rare pair"), (3, "...")], "item_id long, text string")
+    docs = corpus(f"他说，{chinese}。然后走了", "a rare, pair here", "pair rare", "那只狗很懒惰", None)
+    found = {(r.doc_id, r.item_id, r.coverage) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_pieces_equal_byte_pair_merging_and_decode_to_the_text(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE)
     model, pick = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(4)
