@@ -34,8 +34,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of each remaining document."""
-    return piece_encoding.encode_documents(docs, piece_encoding.read_vocabulary())
+    """Piece ids of each remaining document, and the digest of the text they decode to."""
+    return piece_encoding.encode_and_decode(docs, piece_encoding.read_vocabulary())
 
 
 STAGES = [

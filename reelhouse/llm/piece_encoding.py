@@ -238,11 +238,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return found.select(ID, F.size("ids").cast("long").alias("n_pieces"), "ids")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Piece ids of every document, and the digest of the text they decode to."""
+    return encode_documents(docs, vocabulary).withColumn("decoded_sha256", F.sha2(decoded(vocabulary), 256))
+
+
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document of the corpus, and the digest of the text they decode to."""
-    vocabulary = read_vocabulary()
-    found = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return found.withColumn("decoded_sha256", F.sha2(decoded(vocabulary), 256))
+    return encode_and_decode(read_table(spark, data_dir, "documents"), read_vocabulary())
 
 
 ship_with_tasks(__name__)

@@ -1,5 +1,6 @@
 """Extraction, classification and tokenisation on small made-up texts, odd rows included."""
 
+import hashlib
 import os
 import random
 
@@ -8,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelhouse.llm import decontamination, html_extraction, language_id, pii, piece_encoding, toxicity
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards mix strong potions under cold moonlight tonight again"
@@ -44,6 +46,12 @@ def test_pieces_equal_byte_pair_merging_and_decode_to_the_text(corpus):
     assert all(r.ids == model.encode(texts[r.doc_id - 1] or "") and r.decoded == (texts[r.doc_id - 1] or "") for r in rows)
 
 
+def test_the_last_stage_tells_what_its_ids_decode_to(spark, corpus):
+    texts = ["a few words, été", ""]
+    found = corpus_pipeline.tokenise(spark, corpus(*texts), "").orderBy("doc_id").collect()
+    assert [r.decoded_sha256 for r in found] == [hashlib.sha256(t.encode()).hexdigest() for t in texts]
+
+
 def test_toxic_words_are_learnt(corpus):
     pick = random.Random(5)
     plain = [" ".join(pick.choices("river stone cloud tree light water road".split(), k=12)) for _ in range(400)]
