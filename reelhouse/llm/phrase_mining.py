@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,9 +92,13 @@ def word_filter(words: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
 
 
 class _Vocabulary(dict):
-    """Word ids from 1, given out as words are met; 0 for words that the filter does not know."""
+    """Word ids from 1, given out as words are met; 0 for words that the filter does not know.
+
+    The empty bytes between two spaces are no word and have the id -1.
+    """
 
     def __init__(self, table: np.ndarray):
+        super().__init__({b"": -1, b"\n": 0})
         self.table = table
         self.words = [b""]
 
@@ -107,51 +112,71 @@ class _Vocabulary(dict):
 
 
 class _Node(dict):
-    """Inner node of the trie: a node or a hash container (a plain dict of window rests and counts) per word id."""
+    """Inner node of the trie: for each word id a node or a hash container (a plain dict of window rests and counts)."""
+
+
+_ID = 4  # bytes of a word id in a window
 
 
 class PhraseTrie:
-    """Counts of word-id windows, each ended by a 0 or by the greatest length."""
+    """Counts of windows, each a byte string of word ids of one length, filled up with zeros."""
 
     def __init__(self, burst: int = BURST):
-        self.root, self.sizes, self.burst = _Node(), Counter(), burst
+        self.root, self.entries, self.burst = _Node(), 0, burst
 
-    def add(self, window: tuple[int, ...]) -> None:
-        node, depth = self.root, 0
-        while type(child := node.get(window[depth])) is _Node:
-            node, depth = child, depth + 1
+    def add(self, window: bytes) -> None:
+        node, word, rest = self.root, window[:_ID], window[_ID:]
+        while type(child := node.get(word)) is _Node:
+            node, word, rest = child, rest[:_ID], rest[_ID:]
         if child is None:
-            child = node[window[depth]] = {}
-        rest = window[depth + 1 :]
+            child = node[word] = {}
         if rest in child:
             child[rest] += 1
             return
         child[rest] = 1
-        self.sizes[window[0]] += 1
+        self.entries += 1
         if len(child) > self.burst:
-            node[window[depth]] = split = _Node()
+            node[word] = split = _Node()
             for entry, n in child.items():
-                split.setdefault(entry[0], {})[entry[1:]] = n
+                split.setdefault(entry[:_ID], {})[entry[_ID:]] = n
 
-    def take(self, first: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    def take(self, first: bytes) -> Iterator[tuple[bytes, int]]:
         """Remove the subtree of a first word and return its windows with their counts."""
-        del self.sizes[first]
-        todo = [((first,), self.root.pop(first))]
+        todo = [(first, self.root.pop(first))]
         while todo:
             path, child = todo.pop()
             if type(child) is _Node:
-                todo.extend(((*path, word), below) for word, below in child.items())
+                todo.extend((path + word, below) for word, below in child.items())
             else:
-                yield from (((*path, *rest), n) for rest, n in child.items())
+                self.entries -= len(child)
+                yield from ((path + rest, n) for rest, n in child.items())
+
+    def largest(self) -> list[bytes]:
+        """First words of the larger half of the subtrees; a burst one counts as large."""
+        return sorted(self.root, key=lambda first: -self.burst if type(self.root[first]) is _Node else -len(self.root[first]))[: 1 + len(self.root) // 2]
+
+
+def _windows(text: bytes, ids: _Vocabulary, longest: int) -> Iterator[bytes]:
+    """The longest possible phrase at each position that starts one of two words or more."""
+    tokens = text.replace(b"\n", b" \n ").split(b" ")
+    known = np.fromiter(map(ids.__getitem__, tokens), np.int32, len(tokens))
+    known = np.concatenate((known[known >= 0], np.zeros(longest, np.int32)))
+    starts = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
+    found = known[starts[:, None] + np.arange(longest)]
+    packed = (found * np.logical_and.accumulate(found > 0, axis=1)).tobytes()
+    width = _ID * longest
+    return (packed[i : i + width] for i in range(0, len(packed), width))
 
 
-def _windows(text: bytes, ids: _Vocabulary, longest: int) -> Iterator[tuple[int, ...]]:
-    for piece in text.split(b"\n"):
-        known = [*map(ids.__getitem__, piece.split()), 0]
-        for i in range(len(known) - 2):
-            if known[i] and known[i + 1]:
-                window = tuple(known[i : i + longest])
-                yield window[: window.index(0) + 1] if 0 in window else window
+def _sorted_run(lang: str, windows: list[tuple[bytes, int]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The windows in words, each followed by a space, in the order of their bytes."""
+    if not windows:
+        return
+    ids = np.frombuffer(b"".join(w for w, _ in windows), np.int32).reshape(len(windows), -1)
+    spaced = pa.array([b"", *(w + b" " for w in words[1:])], pa.binary())
+    phrases = pc.binary_join_element_wise(*(spaced.take(pa.array(column)) for column in ids.T), b"")
+    run = pa.table([pa.repeat(pa.scalar(lang), len(windows)), phrases, pa.array([n for _, n in windows], pa.int64())], schema=_COUNTS)
+    yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
 
 
 def phrase_runs(docs: DataFrame, frequent: np.ndarray, longest: int = LONGEST) -> DataFrame:
@@ -159,32 +184,22 @@ def phrase_runs(docs: DataFrame, frequent: np.ndarray, longest: int = LONGEST) -
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(lang, trie, words, firsts):
-        # Sorted by the words themselves, since ids differ from task to task.
-        for first in sorted(firsts, key=words.__getitem__):
-            yield from sorted((lang, b"".join(words[w] + b" " for w in window if w), n) for window, n in trie.take(first))
+        return _sorted_run(lang, [entry for first in firsts for entry in trie.take(first)], words)
 
     def count(batches):
-        def rows():
-            ids, tries = _Vocabulary(table.value), defaultdict(PhraseTrie)
-            for lang, text in _texts(batches):
-                trie = tries[lang]
-                for window in _windows(text, ids, longest):
-                    trie.add(window)
-                if (size := sum(trie.sizes.values())) > TRIE_LIMIT:
-                    largest = []
-                    for first, entries in trie.sizes.most_common():
-                        largest.append(first)
-                        if (size := size - entries) <= TRIE_LIMIT // 2:
-                            break
-                    yield from run(lang, trie, ids.words, largest)
-                if len(ids) > 2 * TRIE_LIMIT:
-                    for name, full in tries.items():
-                        yield from run(name, full, ids.words, [*full.root])
-                    ids = _Vocabulary(table.value)
-            for name, full in tries.items():
-                yield from run(name, full, ids.words, [*full.root])
-
-        return _batches(rows())
+        ids, tries = _Vocabulary(table.value), defaultdict(PhraseTrie)
+        for lang, text in _texts(batches):
+            trie = tries[lang]
+            for window in _windows(text, ids, longest):
+                trie.add(window)
+            if trie.entries > TRIE_LIMIT:
+                yield from run(lang, trie, ids.words, trie.largest())
+            if len(ids) > 2 * TRIE_LIMIT:
+                for name, full in tries.items():
+                    yield from run(name, full, ids.words, [*full.root])
+                ids = _Vocabulary(table.value)
+        for name, full in tries.items():
+            yield from run(name, full, ids.words, [*full.root])
 
     return docs.mapInArrow(count, _COUNTS_DDL)
 
@@ -208,7 +223,8 @@ def merged_prefixes(rows: Iterator[tuple[str, bytes, int]], min_count: int) -> I
                 counts[-1] += n
         border = min(border, depth)
 
-    for lang, phrase, n in rows:
+    def add(lang, phrase, n):
+        nonlocal border
         words = [lang, *phrase.split(b" ")[:-1]]
         same = 0
         for old, new in zip(path, words):
@@ -222,6 +238,21 @@ def merged_prefixes(rows: Iterator[tuple[str, bytes, int]], min_count: int) -> I
         path.extend(words[same:])
         counts.extend([0] * (len(words) - same))
         counts[-1] += n
+
+    # Most pairs of words are rare. Rows are held back until those of their pair reach the least count.
+    pair, held, total = (None, b""), [], 0
+    for row in rows:
+        if row[0] != pair[0] or not row[1].startswith(pair[1]):
+            held, total = [], 0 if border is not None else min_count
+            pair = row[0], row[1][: row[1].index(b" ", row[1].index(b" ") + 1) + 1]
+        total += row[2]
+        held.append(row)
+        if total >= min_count:
+            for known in held:
+                yield from add(*known)
+            held = []
+    for known in held:
+        yield from add(*known)
     if path:
         yield from close(0, last=True)
 
