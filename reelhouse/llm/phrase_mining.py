@@ -7,9 +7,9 @@ possible phrase; shorter phrases are prefixes of windows and are counted when th
 are range-partitioned by prefix, so that even a phrase opening that a third of all windows share spreads
 over many tasks; only the prefixes on a partition's two borders need to be added up afterwards.
 
-A phrase cannot be more frequent than its words. Words are therefore counted first, and windows end before
-rare ones. Tasks know the frequent words by a bit filter of fixed size: it may let a rare word pass, which
-costs work but changes no count.
+A phrase cannot be more frequent than its words, pairs and triples of words. Hashes of these are therefore
+counted first, and windows end where a rare one begins. Tasks know the frequent ones by bit filters of
+fixed size: a filter may let a rare one pass, which costs work but changes no count.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.hashing import mix
 from reelhouse.llm.rows import TEXT, stored
 from reelhouse.session import scratch_root, ship_with_tasks
 from reelhouse.sources.landing import read_table
@@ -33,8 +34,10 @@ NO_LANG = "und"
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-#: Bits of the filter of frequent words; with 2^26 bits, at most 16 MB reach the driver and each task.
+#: Bits of a filter of frequent words, pairs or triples; with 2^26 bits it has 8 MB whatever the corpus size.
 FILTER_BITS = 1 << 26
+#: Bytes of text that a task looks at together.
+BLOCK = 4 << 20
 #: Entries of a hash container before it bursts, and of a task's trie (or its vocabulary) before subtrees leave.
 BURST = 4096
 TRIE_LIMIT = 500_000
@@ -57,10 +60,18 @@ def _batches(rows: Iterator[tuple[str, bytes, int]], size: int = 50_000) -> Iter
     yield pa.record_batch(list(columns), schema=_COUNTS)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts in plain form, joined by line breaks into blocks of one language."""
+    held, sizes = defaultdict(list), Counter()
     for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1)):
-            yield lang.as_py(), text.as_py().translate(_PLAIN)
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            held[lang].append(text.as_py())
+            sizes[lang] += len(held[lang][-1])
+            if sizes[lang] > BLOCK:
+                yield lang, b"\n".join(held.pop(lang)).translate(_PLAIN)
+                del sizes[lang]
+    for lang, texts in held.items():
+        yield lang, b"\n".join(texts).translate(_PLAIN)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -69,7 +80,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         def rows():
             counts = defaultdict(Counter)
-            for lang, text in _texts(batches):
+            for lang, text in _blocks(batches):
                 counts[lang].update(text.split())
                 if len(counts[lang]) > TRIE_LIMIT:
                     yield from ((lang, w, n) for w, n in counts.pop(lang).items())
@@ -81,16 +92,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, _COUNTS_DDL).groupBy(LANG, "phrase").agg(F.sum("n").alias("n"))
 
 
-def word_filter(words: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit array with the hash of every word of the table set; its size does not depend on the table."""
-    slot = F.pmod(F.xxhash64("phrase"), F.lit(bits))
-    cells = words.groupBy(F.floor(slot / 64).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(phrase), 64) as int))")).alias("bits"))
+def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit array with the `hash` of every row set; its size does not depend on the table."""
+    cells = hashes.groupBy(F.floor(F.pmod("hash", F.lit(bits)) / 64).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(hash, 64) as int))")).alias("bits"))
     found = cells.toPandas()
-    table = np.zeros(bits // 64, np.int64)
-    table[found["cell"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    table = np.zeros(bits // 64, np.uint64)
+    table[found["cell"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     return table
 
 
+def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes % np.uint64(64 * len(table))
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+
+
 class _Vocabulary(dict):
     """Word ids from 1, given out as words are met; 0 for words that the filter does not know.
 
@@ -100,15 +115,64 @@ class _Vocabulary(dict):
     def __init__(self, table: np.ndarray):
         super().__init__({b"": -1, b"\n": 0})
         self.table = table
-        self.words = [b""]
+        self.words, self.hashes = [b""], [0]
 
     def __missing__(self, word: bytes) -> int:
-        slot = xxhash.xxh64_intdigest(word, 42) % (64 * len(self.table))
+        found = xxhash.xxh64_intdigest(word, 42)
+        slot = found % (64 * len(self.table))
         known = (int(self.table[slot // 64]) >> (slot % 64)) & 1
         if known:
             self.words.append(word)
-        self[word] = found = len(self.words) - 1 if known else 0
-        return found
+            self.hashes.append(found)
+        self[word] = word_id = len(self.words) - 1 if known else 0
+        return word_id
+
+
+class _Grams:
+    """Word ids of a block and, for each number of words up to that of the filters, where such a phrase may be frequent."""
+
+    def __init__(self, lang: str, text: bytes, ids: _Vocabulary, filters: list[np.ndarray]):
+        tokens = text.replace(b"\n", b" \n ").split(b" ")
+        known = np.fromiter(map(ids.__getitem__, tokens), np.int32, len(tokens))
+        self.ids = np.append(known[known >= 0], np.int32(0))
+        self.words = np.array(ids.hashes, np.uint64)[self.ids]
+        self.hashes = mix(self.words + np.uint64(xxhash.xxh64_intdigest(lang)))
+        self.open = [self.ids > 0]
+        for table in filters[1:]:
+            self.lengthen()
+            self.open[-1] &= _in_filter(table, self.hashes)
+
+    def lengthen(self) -> None:
+        """Go on to phrases of one more word: both their shorter parts must be possible."""
+        self.hashes = mix(self.hashes + mix(np.roll(self.words, -len(self.open))))
+        self.open.append(self.open[-1] & np.roll(self.open[-1], -1))
+
+    def windows(self, longest: int) -> Iterator[bytes]:
+        """The longest phrase that may be frequent at each position that starts one of two words or more."""
+        starts = np.flatnonzero(self.open[1])
+        places = np.minimum(starts[:, None] + np.arange(longest), len(self.ids) - 1)  # the last id is 0
+        known = len(self.open)
+        may = np.stack([self.open[min(size, known) - 1][places[:, max(0, size - known)]] for size in range(1, longest + 1)], axis=1)
+        packed = (self.ids[places] * np.logical_and.accumulate(may, axis=1)).tobytes()
+        width = _ID * longest
+        return (packed[i : i + width] for i in range(0, len(packed), width))
+
+
+def frequent_hashes(texts: DataFrame, filters: list[np.ndarray], min_count: int) -> DataFrame:
+    """Hashes of phrases with one word more than the last filter knows that occur `min_count` times or more."""
+    known = texts.sparkSession.sparkContext.broadcast(filters)
+
+    def count(batches):
+        ids = _Vocabulary(known.value[0])
+        for lang, text in _blocks(batches):
+            grams = _Grams(lang, text, ids, known.value)
+            grams.lengthen()
+            hashes, counts = np.unique(grams.hashes[grams.open[-1]].view(np.int64), return_counts=True)
+            yield pa.record_batch([hashes, counts.astype(np.int32)], ["hash", "n"])
+            if len(ids) > 2 * TRIE_LIMIT:
+                ids = _Vocabulary(known.value[0])
+
+    return texts.mapInArrow(count, "hash long, n int").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
 class _Node(dict):
@@ -156,18 +220,6 @@ class PhraseTrie:
         return sorted(self.root, key=lambda first: -self.burst if type(self.root[first]) is _Node else -len(self.root[first]))[: 1 + len(self.root) // 2]
 
 
-def _windows(text: bytes, ids: _Vocabulary, longest: int) -> Iterator[bytes]:
-    """The longest possible phrase at each position that starts one of two words or more."""
-    tokens = text.replace(b"\n", b" \n ").split(b" ")
-    known = np.fromiter(map(ids.__getitem__, tokens), np.int32, len(tokens))
-    known = np.concatenate((known[known >= 0], np.zeros(longest, np.int32)))
-    starts = np.flatnonzero((known[:-1] > 0) & (known[1:] > 0))
-    found = known[starts[:, None] + np.arange(longest)]
-    packed = (found * np.logical_and.accumulate(found > 0, axis=1)).tobytes()
-    width = _ID * longest
-    return (packed[i : i + width] for i in range(0, len(packed), width))
-
-
 def _sorted_run(lang: str, windows: list[tuple[bytes, int]], words: list[bytes]) -> Iterator[pa.RecordBatch]:
     """The windows in words, each followed by a space, in the order of their bytes."""
     if not windows:
@@ -179,29 +231,29 @@ def _sorted_run(lang: str, windows: list[tuple[bytes, int]], words: list[bytes])
     yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
 
 
-def phrase_runs(docs: DataFrame, frequent: np.ndarray, longest: int = LONGEST) -> DataFrame:
+def phrase_runs(texts: DataFrame, filters: list[np.ndarray], longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, n): windows of two or more words, each word followed by a space, as sorted runs per task."""
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(lang, trie, words, firsts):
         return _sorted_run(lang, [entry for first in firsts for entry in trie.take(first)], words)
 
     def count(batches):
-        ids, tries = _Vocabulary(table.value), defaultdict(PhraseTrie)
-        for lang, text in _texts(batches):
+        ids, tries = _Vocabulary(known.value[0]), defaultdict(PhraseTrie)
+        for lang, text in _blocks(batches):
             trie = tries[lang]
-            for window in _windows(text, ids, longest):
+            for window in _Grams(lang, text, ids, known.value).windows(longest):
                 trie.add(window)
             if trie.entries > TRIE_LIMIT:
                 yield from run(lang, trie, ids.words, trie.largest())
             if len(ids) > 2 * TRIE_LIMIT:
                 for name, full in tries.items():
                     yield from run(name, full, ids.words, [*full.root])
-                ids = _Vocabulary(table.value)
+                ids = _Vocabulary(known.value[0])
         for name, full in tries.items():
             yield from run(name, full, ids.words, [*full.root])
 
-    return docs.mapInArrow(count, _COUNTS_DDL)
+    return texts.mapInArrow(count, _COUNTS_DDL)
 
 
 def merged_prefixes(rows: Iterator[tuple[str, bytes, int]], min_count: int) -> Iterator[tuple[str, bytes, int]]:
@@ -266,10 +318,13 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     texts = docs.select(F.coalesce(LANG, F.lit(NO_LANG)).alias(LANG), F.coalesce(TEXT, F.lit("")).cast("binary").alias(TEXT))
     words = stored(word_counts(texts))
     frequent = words.filter(F.col("n") >= min_count)
+    filters = [hash_filter(frequent.select(F.xxhash64("phrase").alias("hash")))]
+    for _ in range(2, min(longest, 4)):
+        filters.append(hash_filter(frequent_hashes(texts, filters, min_count)))
 
     # Written compressed, since the range partitioning reads the runs twice.
     path = scratch_root(spark, "phrase-runs")
-    phrase_runs(texts, word_filter(frequent), longest).write.parquet(path)
+    phrase_runs(texts, filters, longest).write.parquet(path)
 
     def merge(batches):
         rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
