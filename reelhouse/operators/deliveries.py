@@ -73,6 +73,13 @@ def first_delivery(records: DataFrame, key: str = KEY, arrival: str = "arrived_a
     return _pick(keyed, key, cols, _first_order(arrival, file_col, _rest(everything, arrival, file_col, key)), latest=False)
 
 
+def tied_keys(records: DataFrame, pick: Sequence[str], columns: Sequence[str], key: str = KEY) -> DataFrame:
+    """Keys with rows that are alike in the `pick` columns but differ in `columns`, once each."""
+    content = F.xxhash64(*columns)
+    groups = records.groupBy(*pick).agg(F.min(content).alias("_low"), F.max(content).alias("_high"))
+    return groups.filter(F.col("_low") != F.col("_high")).select(key).distinct()
+
+
 def latest_delivery(records: DataFrame, key: str = KEY, arrival: str = "arrived_at", file_col: str = SOURCE_FILE, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-null key: the row from the latest-arriving file.
 

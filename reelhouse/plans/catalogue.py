@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.layout import KEY, RAW_COLUMNS, SOURCE_FILE, TYPED_COLUMNS
 from reelhouse.operators.clean import cast_columns, filter_required
-from reelhouse.operators.deliveries import first_delivery
+from reelhouse.operators.deliveries import first_delivery, tied_keys
+from reelhouse.session import shared_dir
 from reelhouse.sources.landing import load_landing
 
 RECORD_COLUMNS = RAW_COLUMNS + (SOURCE_FILE,)
@@ -44,13 +45,21 @@ def film_set_from(records_with_arrival: DataFrame, columns=None) -> DataFrame:
 
     With `columns`, only those (and the pick columns) are read and carried
     through the per-id aggregation, so a report that needs a few columns
-    scans and shuffles only those; ties left after the pick keys are broken
-    on the carried columns.
+    scans and shuffles only those. Ids whose rows the pick columns cannot tell
+    apart are looked for first; for these few, if any, all columns are read to
+    break the tie, so every report sees the same row of a film.
     """
     titled = filter_required(records_with_arrival, ("title", KEY))
-    cols = film_set_columns(columns)
-    narrow = titled.select(*cols, "arrived_at")
-    return first_delivery(typed_records(narrow), columns=list(cols))
+    cols = list(film_set_columns(columns))
+    narrow = typed_records(titled.select(*cols, "arrived_at"))
+    if columns is None:
+        return first_delivery(narrow, columns=cols)
+    shared_dir(titled.sparkSession)
+    tied = tied_keys(narrow, PICK_COLUMNS, cols).checkpoint()
+    if tied.isEmpty():
+        return first_delivery(narrow, columns=cols)
+    whole = typed_records(titled.join(tied, KEY, "left_semi").select(*RECORD_COLUMNS, "arrived_at"))
+    return first_delivery(narrow.join(tied, KEY, "left_anti"), columns=cols).unionByName(first_delivery(whole, columns=cols))
 
 
 def film_set(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -105,12 +114,12 @@ def tie_break_sql(alias: str, descending: bool = False, columns=None) -> str:
 
 
 def film_set_sql(columns=None) -> str:
-    """The film set (optionally narrowed to `columns`) as SQL, with the same pick and tie-break."""
+    """The film set (optionally narrowed to `columns`) as SQL, with the same pick; ties are broken on all columns."""
     cols = ", ".join(film_set_columns(columns))
     return (
         f"SELECT {cols} FROM ("
         f"SELECT t.*, l.arrived_at, row_number() OVER (PARTITION BY t.id ORDER BY l.arrived_at, t.src_file, "
-        f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST, {tie_break_sql('t', columns=columns)}) AS rn "
+        f"t.vote_count ASC NULLS LAST, t.popularity ASC NULLS LAST, {tie_break_sql('t')}) AS rn "
         f"FROM ({TYPED_RECORDS_SQL}) t JOIN landing_files l ON l.file_path = t.src_file "
         f"WHERE t.title IS NOT NULL AND t.id IS NOT NULL) WHERE rn = 1"
     )

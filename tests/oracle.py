@@ -8,15 +8,13 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("film_rows", "landing_files", "language_codes")
-
 
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        table, ending = os.path.splitext(name)
+        if ending == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
