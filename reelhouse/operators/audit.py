@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.layout import KEY, SOURCE_FILE
+from reelhouse.functions.parsing import unparseable
+from reelhouse.layout import KEY, SOURCE_FILE, TYPED_COLUMNS
 from reelhouse.sources.landing import is_direct_csv
 
 LATE_AFTER_HOURS = 24
@@ -116,3 +119,35 @@ def load_reconciliation(landing_files: DataFrame, film_rows: DataFrame, silver:
 def unbalanced_files(reconciliation: DataFrame) -> DataFrame:
     """Files with more rows in Silver than titled records, or with other counts in Gold than in Silver."""
     return reconciliation.filter((F.col("already_known") < 0) | (F.col("in_gold") != F.col("inserted")))
+
+
+def column_profile(records: DataFrame, typed: Mapping[str, str] = TYPED_COLUMNS) -> DataFrame:
+    """One row per text column: nulls, blanks, unparsed values, distinct values, the most frequent one and lengths.
+
+    Columns are `column_name`, `records`, `nulls`, `blanks` (empty once spaces are stripped), `unparsed` (values of
+    `typed` columns that their type cannot take; null for other columns), `distinct_values`, `top_value`
+    and `top_count` (ties: smallest value), `min_length` and `max_length`. Equal values combine per task
+    first, so a value that a third of all records share is one row there.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in records.columns])
+    values = records.select(F.explode(cells).alias("_c")).select("_c.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, n, known = F.col("value"), F.col("n"), F.col("value").isNotNull()
+    bad = F.lit(None).cast("boolean")
+    for column, type_name in typed.items():
+        bad = F.when(F.col("column_name") == column, F.coalesce(unparseable(value, type_name), F.lit(False))).otherwise(bad)
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
+
+    return values.groupBy("column_name").agg(
+        F.sum(n).alias("records"),
+        rows(~known).alias("nulls"),
+        rows(F.trim(value) == "").alias("blanks"),
+        F.sum(F.when(bad, n).when(bad.isNotNull(), 0)).cast("bigint").alias("unparsed"),
+        F.count(value).alias("distinct_values"),
+        # The smallest value among the most frequent ones.
+        F.min_by(value, F.when(known, F.struct(-n, value))).alias("top_value"),
+        F.coalesce(F.max(F.when(known, n)), F.lit(0)).alias("top_count"),
+        F.min(F.char_length(value)).alias("min_length"),
+        F.max(F.char_length(value)).alias("max_length"),
+    )

@@ -284,12 +284,11 @@ def top_keywords(films: DataFrame, k: int = 50) -> DataFrame:
     return counts.orderBy(F.col("est_films").desc(), F.col("keyword").asc()).limit(k)
 
 
-def dashboard_cube(films: DataFrame) -> DataFrame:
-    """Film measures for every combination of year, genre and country filters, each on or off.
+def _by_filter_choice(films: DataFrame, *measures: Column) -> DataFrame:
+    """The measures of each film once per combination of year, genre and country filters that it falls into.
 
     `all_years`, `all_genres` and `all_countries` are true where a filter is off; its column is then
-    null. With a filter on, null stands for films without a date, genre or country. Each film is
-    listed once per combination it falls into, so it counts once however many genres it has.
+    null. With a filter on, null stands for films without a date, genre or country.
     """
 
     def choices(column: str) -> Column:
@@ -299,18 +298,49 @@ def dashboard_cube(films: DataFrame) -> DataFrame:
         return F.concat(off, F.transform(on, lambda t: F.struct(F.lit(False).alias("all"), t.alias("value"))))
 
     years = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("int").alias("value")), F.struct(F.lit(False).alias("all"), F.year("release_date").alias("value")))
-    listed = _base(films, _profit().alias("_profit"), years.alias("years"), choices("genres").alias("genres"), choices("production_countries").alias("countries"))
-    for column, name in (("years", "y"), ("genres", "g"), ("countries", "c")):
+    listed = films.select(*measures, years.alias("years"), choices("genres").alias("_genres"), choices("production_countries").alias("_countries"))
+    for column, name in (("years", "y"), ("_genres", "g"), ("_countries", "c")):
         listed = listed.withColumn(name, F.explode(column)).drop(column)
-    keys = [
+    return listed.select(
         F.col("y.all").alias("all_years"),
         F.col("g.all").alias("all_genres"),
         F.col("c.all").alias("all_countries"),
         F.col("y.value").alias(YEAR),
         F.col("g.value").alias("genre"),
         F.col("c.value").alias("production_country"),
-    ]
-    return listed.groupBy(*keys).agg(*_rating_measures(), *_money_measures(), F.sum("_profit").cast("bigint").alias("total_profit"))
+        *[c for c in listed.columns if c not in ("y", "g", "c")],
+    )
+
+
+FILTER_CHOICE = ("all_years", "all_genres", "all_countries", YEAR, "genre", "production_country")
+
+
+def dashboard_cube(films: DataFrame) -> DataFrame:
+    """Film measures for every combination of year, genre and country filters, each on or off.
+
+    Each film is listed once per combination it falls into, so it counts once however many genres it has.
+    """
+    measures = (F.col(KEY), rated("vote_average").alias("_rating"), known_amount("budget").alias("_budget"), known_amount("revenue").alias("_revenue"), _profit().alias("_profit"))
+    listed = _by_filter_choice(films, *measures)
+    return listed.groupBy(*FILTER_CHOICE).agg(*_rating_measures(), *_money_measures(), F.sum("_profit").cast("bigint").alias("total_profit"))
+
+
+def top_films_by_filter(films: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` best-rated and `k` most popular films for every combination of the dashboard's filters.
+
+    Candidates and their order are those of `top_rated` and `top_popular`. Every task first keeps the `k` best
+    films it has for each choice, and only those are shuffled (a rank with a limit is pushed below the exchange).
+    """
+    votes = F.coalesce(F.col("vote_count"), F.lit(0)).cast("bigint")
+    rated_rank = F.when((F.col("vote_average") != 0) & (votes >= 0), F.struct((-F.col("vote_average")).alias("first"), (-votes).alias("then")))
+    popular_rank = F.when(F.col("popularity").isNotNull(), F.struct((-F.col("popularity")).alias("first"), F.lit(0).cast("bigint").alias("then")))
+    rankings = F.array(F.struct(F.lit("rated").alias("ranking"), rated_rank.alias("order")), F.struct(F.lit("popular").alias("ranking"), popular_rank.alias("order")))
+    shown = [F.col(c) for c in (KEY, "title", "vote_average", "vote_count", "popularity")]
+    candidates = films.withColumn("_r", F.explode(F.filter(rankings, lambda r: r["order"].isNotNull())))
+    listed = _by_filter_choice(candidates, *shown, F.col("_r.ranking").alias("ranking"), F.col("_r.order").alias("_order"))
+    best = Window.partitionBy(*FILTER_CHOICE, "ranking").orderBy("_order", KEY)
+    ranked = listed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select(*FILTER_CHOICE, "ranking", "rank", KEY, "title", "vote_average", "vote_count", "popularity")
 
 
 def frequent_collaborators(films: DataFrame, min_films: int = 2) -> DataFrame:
