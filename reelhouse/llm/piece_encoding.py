@@ -8,6 +8,9 @@ forgotten, so memory does not depend on the text's length.
 In a byte-pair vocabulary a position has one valid last piece: the one that byte-pair merging would
 not join or cut differently when it stands after the piece before it. Keeping that piece gives
 exactly the ids of byte-pair merging, found left to right.
+
+Ids of short words are remembered. The encoder is broadcast, so a Python worker keeps one with all it has learned
+through all its tasks. Long words, such as whole texts in scripts without spaces, are never kept.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +33,13 @@ from reelhouse.sources.landing import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Characters of all the words whose ids a worker remembers, and of the longest of these.
+REMEMBERED = 5_000_000
+SHORT_WORD = 40
+#: Neighbouring pieces of which a worker remembers whether merging leaves them apart.
+PAIRS = 1_000_000
+#: Characters of text that are searched for new words together.
+BLOCK = 1 << 20
 NEVER = float("inf")
 NO_PIECE, UNKNOWN = -1, -2
 SHORT = (2, 1)
@@ -63,18 +72,23 @@ class Vocabulary:
 
 
 def _words(text: str) -> list[str]:
-    """A text cut before each run of space marks, after the mark that every text starts with."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    """A text cut before each run of spaces; every word is given without the first of the space marks before it."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " " or SPACE in text:
+        return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
+    return text.split(" ")
 
 
 class Encoder:
-    """Encodes and decodes texts; one per task, so that words and piece pairs are worked out once."""
+    """Encodes and decodes texts, and remembers short words and piece pairs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         self.pairs: dict[int, bool] = {}
         self.merges: dict[str, list[tuple[float, str, str]]] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.characters = 0
         self.before: tuple[str, list[int], list[int]] = "", [NO_PIECE], [0]
 
     def merging(self, piece: str) -> list[tuple[float, str, str]]:
@@ -172,22 +186,36 @@ class Encoder:
             at = start
         ids += reversed(path)
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Search every word of the texts that is not known yet, all in one sorted sweep."""
-        if len(self.words) > REMEMBERED:
+    def _learn(self, words: set[str]) -> None:
+        """Search the short words among these that are not known yet, in one sorted sweep."""
+        if self.characters > REMEMBERED:
             self.words.clear()
-        new: set[str] = set()
+            self.characters = 0
+        if len(self.pairs) > PAIRS:
+            self.pairs.clear()
+        for word in sorted(w for w in words.difference(self.words) if len(w) <= SHORT_WORD):
+            self.words[word] = np.array(self.search(SPACE + word), np.int32).tobytes()
+            self.characters += len(word)
+
+    def _ids(self, word: str) -> bytes:
+        known = self.words.get(word)
+        return np.array(self.search(SPACE + word), np.int32).tobytes() if known is None else known
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each text. No piece holds a space mark after another character, so all paths meet before each word."""
+        block, size = [], 0
         for text in texts:
-            new.update(_words(text))
-        for word in sorted(new.difference(self.words)):
-            self.words[word] = self.search(word)
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text. No piece holds a space mark after another character, so all paths meet before each word."""
-        words = _words(text)
-        if not self.words.keys() >= set(words):
-            self.learn([text])
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+            block.append(_words(text))
+            size += len(text)
+            if size > BLOCK:
+                yield from self._encode(block)
+                block, size = [], 0
+        yield from self._encode(block)
+
+    def _encode(self, block: list[list[str]]) -> Iterator[np.ndarray]:
+        self._learn(set().union(*block))
+        for words in block:
+            yield np.frombuffer(b"".join(map(self._ids, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of an array of ids; control ids give nothing, the leading space mark is dropped."""
@@ -203,18 +231,19 @@ def read_vocabulary(model_path: str | None = None) -> Vocabulary:
     return Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def encoded(vocabulary: Vocabulary, text: str = TEXT) -> Column:
-    """Piece ids of a text column; null and empty texts give an empty list.
+def encoded(encoder: Broadcast, text: str = TEXT) -> Column:
+    """Piece ids of a text column and the SHA-256 of the text they decode to; null and empty texts give an empty list.
 
-    The vocabulary must come from a byte-pair model without text normalisation.
+    The encoder's vocabulary must come from a byte-pair model without text normalisation.
     """
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            encoder.learn(t.as_py() or "" for t in texts)
-            yield pa.array((np.array(encoder.encode(t.as_py() or ""), np.int32) for t in texts), pa.list_(pa.int32()), size=len(texts))
+    @F.arrow_udf("struct<ids array<int>, decoded_sha256 string>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = list(encoder.value.encode(t.as_py() or "" for t in texts))
+        digests = [sha256(encoder.value.decode(ids).encode()).hexdigest() for ids in found]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
+        return pa.StructArray.from_arrays([lists, pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
 
     return encode(F.col(text))
 
@@ -233,19 +262,15 @@ def decoded(vocabulary: Vocabulary, ids: str = "ids") -> Column:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """doc_id, n_pieces and ids of every document, one row per input row."""
-    found = docs.select(ID, encoded(vocabulary).alias("ids"))
-    return found.select(ID, F.size("ids").cast("long").alias("n_pieces"), "ids")
-
-
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Piece ids of every document, and the digest of the text they decode to."""
-    return encode_documents(docs, vocabulary).withColumn("decoded_sha256", F.sha2(decoded(vocabulary), 256))
+    """doc_id, n_pieces, ids and decoded_sha256 of every document, one row per input row; an empty table gives none."""
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    found = docs.select(ID, encoded(encoder).alias("_found")).select(ID, "_found.*")
+    return found.select(ID, F.size("ids").cast("long").alias("n_pieces"), "ids", "decoded_sha256")
 
 
 def encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document of the corpus, and the digest of the text they decode to."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), read_vocabulary())
+    return encode_documents(read_table(spark, data_dir, "documents"), read_vocabulary())
 
 
 ship_with_tasks(__name__)
