@@ -76,6 +76,17 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _terms_before(text: str, end: int) -> list[tuple[int, int]]:
+    """Spans of the last few words before a place, looked for further back until there are enough."""
+    reach = 40 * BESIDE
+    while True:
+        cut = max(0, end - reach)
+        found = [m.span() for m in TERM.finditer(text, cut, end) if m.start() > cut or not cut]
+        if len(found) >= BESIDE or not cut:
+            return found[-BESIDE:]
+        reach *= 4
+
+
 def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
     """Terms within a few words of each entity, outside all entities: entity, term hash, span.
 
@@ -84,8 +95,7 @@ def surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
     """
     terms, seen = [], set()
     for start, kind, end in found:
-        cut = max(0, start - 40 * BESIDE)
-        before = [m.span() for m in TERM.finditer(text, cut, start) if m.start() > cut or not cut][-BESIDE:]
+        before = _terms_before(text, start)
         after = [m.span() for _, m in zip(range(BESIDE), TERM.finditer(text, end))]
         spans = [(a, b) for a, b in before + after if not any(a < e and s < b for s, _, e in found)]
         if spans:
@@ -129,15 +139,16 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     return docs.select(TEXT).mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
-def disclosures(near: DataFrame, docs: DataFrame, threshold: float = GENERALISE) -> DataFrame:
+def disclosures(near: DataFrame, docs: DataFrame, threshold: float = GENERALISE, min_together: int = MIN_TOGETHER) -> DataFrame:
     """(entity, term, disclosure) of the terms that disclose at least `threshold` of an entity.
 
     `near` has the terms beside the entities of each document. Entities, terms and the two together
     are all counted in documents, copies included, so a term that occurs only beside its entity
-    discloses it fully, however often the passage is copied.
+    discloses it fully, however often the passage is copied. A term counts from `min_together` documents
+    on; with 1, people found in a single document are protected too, at the price of more common words.
     """
     total = docs.count()
-    together = near.groupBy("entity", "term").agg(F.count_if("new_term").alias("together")).filter(F.col("together") >= MIN_TOGETHER)
+    together = near.groupBy("entity", "term").agg(F.count_if("new_term").alias("together")).filter(F.col("together") >= min_together)
     known = near.groupBy("entity").agg(F.count_if("new_entity").alias("entity_documents"))
     judged = together.join(known, "entity").join(term_frequencies(docs), "term")
     information = F.ln(F.lit(float(total)) / F.col("entity_documents"))
@@ -145,7 +156,7 @@ def disclosures(near: DataFrame, docs: DataFrame, threshold: float = GENERALISE)
     return judged.select("entity", "term", F.when(information > 0, mutual / information).alias("disclosure")).filter(F.col("disclosure") >= threshold)
 
 
-def personal_data(docs: DataFrame, threshold: float = GENERALISE) -> DataFrame:
+def personal_data(docs: DataFrame, threshold: float = GENERALISE, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Spans of personal data of every document: doc_id, text key, `base` and `spans`, sorted.
 
     `base` are the entities found by form. `spans` adds the terms beside them that disclose them;
@@ -155,14 +166,14 @@ def personal_data(docs: DataFrame, threshold: float = GENERALISE) -> DataFrame:
     rows = stored(keyed(docs).select(ID, TEXT_KEY, scan().alias("s")).select(ID, TEXT_KEY, "s.*"))
     near = rows.select(ID, TEXT_KEY, F.explode("near").alias("n")).select(ID, TEXT_KEY, "n.*")
     term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")
-    added = near.join(disclosures(near, docs, threshold), ["entity", "term"]).groupBy(ID, TEXT_KEY, "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    added = near.join(disclosures(near, docs, threshold, min_together), ["entity", "term"]).groupBy(ID, TEXT_KEY, "start", "end").agg(F.max("disclosure").alias("disclosure"))
     added = added.groupBy(ID, TEXT_KEY).agg(F.collect_list(term).alias("added"))
     base = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit(1.0).alias("disclosure")))
     found = match_rows(rows.select(ID, TEXT_KEY, base.alias("base")), added)
     return found.select(ID, TEXT_KEY, "base", F.array_sort(F.concat("base", F.coalesce("added", F.array_except("base", "base")))).alias("spans"))
 
 
-def sanitise(docs: DataFrame, threshold: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = GENERALISE, remove: float = REMOVE, min_together: int = MIN_TOGETHER) -> DataFrame:
     """The documents with entities replaced by their kind, disclosing terms by [term] or, from `remove` on, by nothing."""
 
     @F.arrow_udf("string")
@@ -178,7 +189,7 @@ def sanitise(docs: DataFrame, threshold: float = GENERALISE, remove: float = REM
             cleaned.append(text if text is None else "".join(parts) + text[done:])
         return pa.array(cleaned, pa.string())
 
-    spans = personal_data(docs, threshold).dropDuplicates([ID, TEXT_KEY]).select(ID, TEXT_KEY, F.col("spans").alias("_spans"))
+    spans = personal_data(docs, threshold, min_together).dropDuplicates([ID, TEXT_KEY]).select(ID, TEXT_KEY, F.col("spans").alias("_spans"))
     marked = match_rows(docs.withColumn(TEXT_KEY, text_key()), spans)
     return marked.withColumn(TEXT, replace(TEXT, "_spans")).drop("_spans", TEXT_KEY)
 
