@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.rows import ID, TEXT, sampling_hash
+from reelhouse.llm.rows import ID, TEXT, in_share, sampling_hash
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -112,8 +112,8 @@ def fit(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageMod
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel(np.zeros((0, FEATURES)), np.array([], str))
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, max_texts / len(counts) / n))])
-    sample = rows.filter(F.pmod("pick", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select(TEXT, "lang")
+    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.5, max_texts / len(counts) / n))])
+    sample = rows.filter(in_share("pick", share[F.col("lang")])).select(TEXT, "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,6 +27,11 @@ def sampling_hash(rows: DataFrame, salt: str) -> Column:
     return F.xxhash64(*[c for c in (ID, TEXT) if c in rows.columns], F.lit(salt))
 
 
+def in_share(hashed: str, share: float | Column) -> Column:
+    """Whether a 64-bit hash lies in the given share of all hashes, however small the share is."""
+    return F.col(hashed) / F.lit(2.0**64) + 0.5 < share
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The id, text and text key of each document; null texts become empty, other columns are left out."""
     return docs.select(ID, F.coalesce(TEXT, F.lit("")).alias(TEXT), text_key().alias(TEXT_KEY))

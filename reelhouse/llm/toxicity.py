@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from reelhouse.llm.hashing import mix, word_hashes
-from reelhouse.llm.rows import ID, TEXT, sampling_hash
+from reelhouse.llm.rows import ID, TEXT, in_share, sampling_hash
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -26,6 +26,8 @@ from reelhouse.sources.landing import read_table
 FEATURE_BITS = 22
 #: The model is fitted on about this many labelled texts at most, however many there are.
 MAX_TRAINING_TEXTS = 20_000
+#: The sample has about this many characters at most, which bounds the task that trains the model.
+MAX_TRAINING_CHARACTERS = 200_000_000
 #: Texts that score at least this are toxic.
 THRESHOLD = 0.7
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 3.0, 0.1
@@ -79,11 +81,14 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def training_sample(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """About `max_texts` of the labelled rows at most: text, toxic, and `order`, the hash that picked and orders them."""
+    """About `max_texts` of the labelled rows at most: text, toxic, and `order`, the hash that picked and orders them.
+
+    Where texts are very long, fewer are taken, so that the sample's characters are bounded as well.
+    """
     order = sampling_hash(labelled, "order").alias("order")
     rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce(TEXT, F.lit("")).alias(TEXT), F.col("toxic").cast("int").alias("toxic"), order)
-    share = min(1.0, max_texts / max(1, rows.count()))
-    return rows.filter(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000))
+    texts, characters = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(TEXT)), F.lit(0))).first()
+    return rows.filter(in_share("order", min(1.5, max_texts / max(1, texts), MAX_TRAINING_CHARACTERS / max(1, characters))))
 
 
 def fit(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelhouse.llm import decontamination, html_extraction, language_id, pii, piece_encoding, toxicity
+from reelhouse.llm.rows import in_share
 
 ITEM = "the quick brown fox jumps over the lazy dog while seven wizards mix strong potions under cold moonlight tonight again"
 
@@ -46,6 +47,14 @@ def test_pieces_equal_byte_pair_merging_and_decode_to_the_text(corpus):
     assert all(r.ids == model.encode(texts[r.doc_id - 1] or "") and r.decoded == (texts[r.doc_id - 1] or "") for r in rows)
 
 
+def test_words_without_spaces_are_not_kept():
+    encoder, pick = piece_encoding.Encoder(piece_encoding.read_vocabulary()), random.Random(8)
+    texts = ["".join(pick.choices("日本語中文字漢", k=3000)) for _ in range(5)] + ["short words", "  two spaces "]
+    ids = list(encoder.encode(texts))
+    assert [encoder.decode(i) for i in ids] == texts
+    assert encoder.characters < 50 and sum(map(len, encoder.words)) == encoder.characters and len(encoder.before[0]) < 300
+
+
 def test_the_last_stage_tells_what_its_ids_decode_to(spark, corpus):
     texts = ["a few words, été", ""]
     found = corpus_pipeline.tokenise(spark, corpus(*texts), "").orderBy("doc_id").collect()
@@ -142,3 +151,24 @@ def test_documents_without_an_id_count_as_documents(corpus):
 def test_word_hashes_depend_on_the_word_alone():
     a, b = decontamination.word_hashes("one two one"), decontamination.word_hashes("  two\none")
     assert a[0] == a[2] == b[1] and a[1] == b[0] and len(np.unique(a)) == 2
+
+
+def test_small_shares_still_pick_rows(spark):
+    hashed = spark.range(200_000).selectExpr("xxhash64(id) AS h")
+    assert 0 < hashed.filter(in_share("h", 1e-4)).count() < 60
+    assert hashed.filter(in_share("h", 1.5)).count() == 200_000
+    lowest = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "h long")
+    assert lowest.filter(in_share("h", 1e-15)).count() == 1 and lowest.filter(in_share("h", 1.5)).count() == 2
+
+
+def test_very_long_training_texts_are_fewer(corpus, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_TRAINING_CHARACTERS", 10_000)
+    labelled = corpus(*["long " * 20] * 1000).withColumn("toxic", F.lit(1))
+    assert 50 < toxicity.training_sample(labelled, 100_000).count() < 200
+
+
+def test_long_words_before_an_entity_are_found():
+    words = ["Anna"] + [c * 60 for c in "abcd"]
+    text = " ".join(words) + " a@b.org"
+    start = text.index("a@b")
+    assert [text[t["start"] : t["end"]] for t in pii.surroundings(text, [(start, 0, len(text))])] == words
