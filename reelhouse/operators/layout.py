@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -114,6 +114,21 @@ def file_ranges(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def overlapping_files(df: DataFrame, column: str) -> DataFrame:
+    """Per data file of a table read: file_path, rows and `stretch`, the group of files that must be sorted together.
+
+    An interval sweep over the files in order of their lowest value: a file that starts below the highest value
+    so far joins the stretch before it, one that only shares this value opens a new one. Nulls are lowest.
+    Files alone in their stretch are in order already. One row per file is sorted here, not the data.
+    """
+    value = F.struct(F.col(column).isNotNull().alias("known"), F.col(column).alias("value"))
+    ranges = df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+    in_order = Window.orderBy("lo", "hi", "file_path")
+    highest = F.max("hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(highest.isNull() | (F.col("lo") >= highest), 1).otherwise(0)
+    return ranges.withColumn("_opens", opens).select("file_path", "rows", F.sum("_opens").over(in_order).alias("stretch"))
+
+
 def files_to_read(df: DataFrame, column: str, lo, hi) -> DataFrame:
     """Files whose min-max range of `column` meets [lo, hi]: those a filter on it cannot skip.
 
