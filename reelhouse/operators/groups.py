@@ -4,14 +4,13 @@ Two films link when they share an external id (`imdb_id`) or have the same
 release date and the same title after stripping spaces and lower-casing.
 Groups are the connected components of these links.
 
-Instead of emitting film pairs (a group of n films would give n^2 pairs), each
-film points at its match keys, giving a bipartite film-key graph with at most
-two edges per film. Components come from iterative min-label propagation:
-every key takes the smallest label of its films, every film the smallest
-label of its keys, until nothing changes. Each round is two aggregations that
-combine map-side (a hot key costs one partial row per task) and two joins
-that adaptive execution splits when skewed; labels are checkpointed every
-round so the plan does not grow.
+Instead of emitting film pairs (a group of n films would give n^2 pairs), every
+film of a match key links to the smallest film with that key. Groups come from
+alternating star steps: links first move to each film's smallest neighbour, then
+each film and its smaller neighbours link to the smallest of them. The number of
+rounds grows with the logarithm of the longest chain of films. Every smallest
+neighbour is an aggregation that combines map-side and is written out before it is
+joined back, so adaptive execution can split the join of a film with very many links.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.layout import KEY
-from reelhouse.session import shared_dir
+from reelhouse.session import written
 
 
 def match_keys(films: DataFrame) -> DataFrame:
@@ -35,29 +34,35 @@ def match_keys(films: DataFrame) -> DataFrame:
     return films.select(F.col(KEY), F.explode(keys).alias("key")).dropDuplicates()
 
 
-def connected_labels(edges: DataFrame, node: str = KEY, key: str = "key") -> DataFrame:
-    """Smallest node id of each node's component, for nodes with at least one edge.
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return written(links.groupBy("a").agg(F.min("b").alias("least")))
 
-    Runs min-label propagation to a fixed point; the number of rounds follows
-    the components' diameter, not the data volume.
-    """
-    shared_dir(edges.sparkSession)
-    # The edges are computed once and kept for all rounds.
-    edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    labels = labels.checkpoint()
+
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links from a node `a` to a smaller one `b`."""
+    both = links.union(links.select("b", "a"))
+    to_least = both.join(_smallest_neighbour(both), "a").filter(F.col("b") > F.col("a"))
+    moved = written(to_least.select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+    least = _smallest_neighbour(moved)
+    others = moved.join(least, "a").filter(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return written(others.union(least).distinct())
+
+
+def connected_labels(edges: DataFrame, node: str = KEY, key: str = "key") -> DataFrame:
+    """Smallest node id of each node's component, for nodes with at least one edge to a key."""
+    # The edges are computed once and kept.
+    edges = written(edges.select(F.col(node).alias("a"), F.col(key).alias("key")))
+    first = written(edges.groupBy("key").agg(F.min("a").alias("b")))
+    links = written(edges.join(first, "key").filter(F.col("a") != F.col("b")).select("a", "b").distinct())
+    seen = None
     while True:
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, key).groupBy(node).agg(F.min("label").alias("proposed"))
-        updated = (
-            labels.join(proposed, node, "left")
-            .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        links = _star_round(links)
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    nodes = edges.select("a").distinct().join(links, "a", "left")
+    return nodes.select(F.col("a").alias(node), F.coalesce("b", "a").alias("label"))
 
 
 def shared_keys_only(edges: DataFrame, key: str = "key") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import conformed_tokens
 from reelhouse.layout import KEY
-from reelhouse.session import shared_dir
+from reelhouse.session import shared_dir, written
 
 PEOPLE = ("actors", "directors", "writers")
 
@@ -66,7 +66,7 @@ def credit_influence(films: DataFrame, damping: float = 0.85, rounds: int = 20)
         received = shares.join(sums, KEY).groupBy("name").agg(F.sum(F.col("sum") - F.col("share")).alias("received"))
         weight = 1.0 if step == 0 else 1 / (1 - damping**2 / 2) if step == 1 else 1 / (1 - damping**2 * weight / 4)
         following = F.lit(weight) * (base + damping * F.col("received") - F.col("before")) + F.col("before")
-        known = known.join(received, "name").select("name", "links", following.alias("next"), "now").withColumnsRenamed({"now": "before", "next": "now"}).checkpoint()
+        known = written(known.join(received, "name").select("name", "links", following.alias("now"), F.col("now").alias("before")))
 
     found = people.select("name", "films").join(known.select("name", "now"), "name", "left").join(partner_counts(credits), "name", "left")
     return found.select("name", "films", F.coalesce("partners", F.lit(0)).alias("partners"), F.coalesce("now", F.lit(base)).alias("influence"))

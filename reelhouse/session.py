@@ -7,7 +7,7 @@ import tempfile
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime join choice,
 # partition coalescing and skew splitting; the UI stays off.
@@ -59,6 +59,17 @@ def scratch_root(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_dir(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str = "rounds") -> DataFrame:
+    """The rows written to a new table under the shared folder and read back.
+
+    For iterative jobs: unlike a checkpoint, the table brings along no constraints of the plan that made it, which
+    would double with every round.
+    """
+    path = scratch_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Pickle the functions of `module_name` by value when Spark sends them to Python workers.
 

@@ -2,6 +2,7 @@
 
 import datetime
 
+from reelhouse.operators import groups
 from reelhouse.operators.groups import duplicate_film_groups
 
 
@@ -63,3 +64,14 @@ def test_hot_key_shared_by_a_third_of_films(spark):
     df = spark.createDataFrame(films, "id string, imdb_id string, title string, release_date date")
     got = {tuple(r) for r in duplicate_film_groups(df).collect()}
     assert got == brute_force(films)
+
+
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    rounds, step = [], groups._star_round
+    monkeypatch.setattr(groups, "_star_round", lambda links: rounds.append(1) or step(links))
+    # Each film shares one key with the film before it and another with the film after it.
+    order = [f"{i * 7919 % 10_007:05d}" for i in range(10_000)]
+    edges = spark.createDataFrame([(f, k) for i, f in enumerate(order) for k in (i, i + 1)], "id string, key long")
+    labels = groups.connected_labels(edges)
+    assert labels.count() == 10_000 and [r.label for r in labels.select("label").distinct().collect()] == [min(order)]
+    assert len(rounds) <= 16
