@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.hashing import mix, word_hashes
 from reelhouse.llm.rows import ID, TEXT, TEXT_KEY, keyed, match_rows, stored
+from reelhouse.llm.source_mixing import word_count
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
@@ -176,7 +177,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A null text has no words. A row repeated with its text repeats itself, so both lose their windows.
     Texts shorter than a window are returned whole; an empty table gives none.
     """
-    ranges = repeated_ranges(docs, window).groupBy(ID, TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    rows = keyed(docs)
+    again = stored(rows.groupBy(ID, TEXT_KEY).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"))
+    if again.isEmpty():
+        found = repeated_ranges(rows, window)
+    else:
+        # Rows repeated with their text lose all of it, and stand once for the windows that others share with them.
+        copies = match_rows(rows, again, "left_semi").dropDuplicates([ID, TEXT_KEY])
+        whole = copies.filter(word_count() >= window).select(ID, TEXT_KEY, F.lit(0).cast("long").alias("first"), F.lit(1 << 62).alias("last"))
+        found = repeated_ranges(match_rows(rows, again, "left_anti").unionByName(copies), window).unionByName(whole)
+    ranges = found.groupBy(ID, TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,text:string>")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -192,7 +202,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         columns = [pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])
 
-    return match_rows(keyed(docs), ranges).select(ID, cut(TEXT, "ranges").alias("cut")).select(ID, "cut.*")
+    return match_rows(rows, ranges).select(ID, cut(TEXT, "ranges").alias("cut")).select(ID, "cut.*")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,10 @@ def test_empty_tables_give_no_rows(corpus):
     none = corpus("x").filter("false")
     for operator in (exact_dedup.exact_duplicates, line_dedup.drop_common_lines, simhash_dedup.near_duplicates, substring_dedup.remove_repeats):
         assert operator(none).count() == 0
+
+
+def test_rows_repeated_with_their_text_lose_it(corpus):
+    passage, own = " ".join(f"w{i}" for i in range(50)), " ".join(f"own{i}" for i in range(40))
+    docs = corpus(*[(1, f"{passage} end")] * 3000, *[(2, "too short")] * 5, (3, f"{own} {passage}"), (4, own + " alone"), (None, passage), (None, passage))
+    found = {(r.doc_id, r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert found == {(1, 51, 51, ""), (2, 2, 0, "too short"), (3, 90, 90, ""), (4, 41, 40, "alone"), (None, 50, 50, "")}
