@@ -201,8 +201,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     first = F.min(F.struct(F.col(ID).isNull().alias("no_id"), F.col(ID).alias("id"), F.col(TEXT_KEY).alias("key")))
     prints = stored(rows.groupBy("fp").agg(first.alias("first")))
     roots = stored(component_roots(fingerprint_links(prints.select("fp"), max_bits)))
-    labelled = prints.join(roots, prints["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    heads = labelled.groupBy("root").agg(F.min("first").alias("head"))
+    # Both written out, so that the join shuffles both sides and adaptive execution can split a very large component.
+    labelled = stored(prints.join(roots, prints["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("root", "fp").alias("root")))
+    heads = stored(labelled.groupBy("root").agg(F.min("first").alias("head")))
     by_print = labelled.join(heads, "root").select("fp", "head")
     kept = F.col(ID).eqNullSafe(F.col("head.id")) & (F.col(TEXT_KEY) == F.col("head.key"))
     return rows.join(by_print, "fp").select(ID, TEXT_KEY, "fp", F.col("head.id").alias("component_id"), kept.alias("kept"))
