@@ -143,9 +143,11 @@ def _count(batches: Iterator[pa.RecordBatch], window: int, copies: bool) -> Iter
     yield table(found)
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, text key, first, last): word ranges, end exclusive, covered by windows that also start elsewhere."""
-    rows = keyed(docs)
+def repeated_ranges(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, text key, first, last): word ranges, end exclusive, covered by windows that also start elsewhere.
+
+    `rows` are keyed documents without repeated rows. A caller that joins the ranges back to them shares their shuffle.
+    """
     kmers = rows.mapInArrow(lambda b: _list_kmers(b, window), f"{ID} long, {TEXT_KEY} long, start long, windows long, minimiser long, seen long")
     shared = (
         kmers.groupBy("minimiser")
