@@ -28,6 +28,7 @@ FEATURE_BITS = 22
 MAX_TRAINING_TEXTS = 20_000
 #: The sample has about this many characters at most, which bounds the task that trains the model.
 MAX_TRAINING_CHARACTERS = 200_000_000
+_SIZE = "_characters"
 #: Texts that score at least this are toxic.
 THRESHOLD = 0.7
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 3.0, 0.1
@@ -86,8 +87,10 @@ def training_sample(labelled: DataFrame, max_texts: int) -> DataFrame:
     Where texts are very long, fewer are taken, so that the sample's characters are bounded as well.
     """
     order = sampling_hash(labelled, "order").alias("order")
-    rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce(TEXT, F.lit("")).alias(TEXT), F.col("toxic").cast("int").alias("toxic"), order)
-    texts, characters = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(TEXT)), F.lit(0))).first()
+    size = F.col(_SIZE) if _SIZE in labelled.columns else F.length(TEXT)
+    rows = labelled.filter(F.col("toxic").isin(0, 1)).select(F.coalesce(TEXT, F.lit("")).alias(TEXT), F.col("toxic").cast("int").alias("toxic"), order, size.alias(_SIZE))
+    texts, characters = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(_SIZE), F.lit(0))).first()
+    rows = rows.drop(_SIZE)
     return rows.filter(in_share("order", min(1.5, max_texts / max(1, texts), MAX_TRAINING_CHARACTERS / max(1, characters))))
 
 
@@ -129,7 +132,8 @@ def toxicity(model: ToxicityModel, text: str = TEXT) -> Column:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their toxic label; documents without one are left out."""
-    return docs.select(ID, TEXT).join(labels.filter(F.col("toxic").isNotNull()).select(ID, "toxic"), ID)
+    # Lengths are taken before the join, so that adding them up moves no texts.
+    return docs.select(ID, TEXT, F.length(TEXT).alias(_SIZE)).join(labels.filter(F.col("toxic").isNotNull()).select(ID, "toxic"), ID)
 
 
 def held_out(doc_id: str = ID) -> Column:
