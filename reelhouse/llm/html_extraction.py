@@ -8,16 +8,18 @@ per path, and paths from a share of the page's best on are content.
 
 Headings, lists and tables of an article have low ratios of their own. They stay because the element
 around the content stays whole: the smallest one with nearly all of the page's weighted text, widened
-to its article or main element, and back to the title before it. Only menus, form controls, adverts
-and the like are taken out, and a name such as "sidebar" does not count on an element that holds most
-of the page.
+to its article or main element, and back to the title before it. Only menus, forms, adverts, reader
+comments and the like are taken out. They are told by the words in their names together with their
+links, their place and their share of the text: a form or a "sidebar" that holds most of the page is
+its frame.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,16 +31,20 @@ from pyspark.sql import functions as F
 from reelhouse.session import ship_with_tasks
 from reelhouse.sources.landing import read_table
 
-#: Elements that never hold article text; of a form only its controls and their labels.
+#: Elements that never hold article text; forms may hold the whole page.
 ASIDE_TAGS = frozenset("aside button datalist dialog footer head iframe label legend menu nav noscript object script select style svg template textarea title".split())
-#: Whole classes, ids and roles of something other than the article.
-ASIDE_NAMES = frozenset(
-    "ad ads ad-banner ad-container ad-slot ad-wrapper adsbygoogle adsense advert advertisement banner breadcrumb breadcrumbs comment comments comment-list "
-    "comments-area cookie-banner cookie-consent cookie-notice disqus disqus_thread footer masthead menu nav navbar navigation newsletter newsletter-signup "
-    "pagination popup promo promoted share-buttons sharing sidebar site-footer site-header site-nav social-links social-share sponsored toolbar".split()
+#: Words in classes, ids and roles of something other than the article.
+ASIDE_WORDS = (
+    "ad adsbygoogle adsense advert advertisement advertising banner breadcrumb comment disqus footer gdpr masthead menu nav navigation "
+    "newsletter pagination popup promo promoted respond sharing sidebar sponsored toolbar"
+)
+#: Words that articles use as well; they tell something only beside another known word, as in "cookie-notice".
+DOUBTFUL_WORDS = "consent cookie login modal notice notification promotion related search share signup social sponsor subscribe widget"
+#: Words that say where or in what shape an element is shown.
+LAYOUT_WORDS = (
+    "area article bar block body bottom box button column container content form global group inner item left link list main outer panel post reader "
+    "right section site slot sticky thread top unit user wrap wrapper"
 )
-#: Whole names that articles use as well: of such an element only the content paths stay.
-DOUBTFUL_NAMES = frozenset("consent cookie cookies header login modal notice notification promotion related related-articles related-posts search share signup social sponsor subscribe widget".split())
 MAIN_TAGS = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that run within a line of text; all others start a block.
@@ -57,6 +63,13 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 PLAIN, DOUBTFUL, NAMED, ASIDE = range(4)
 
 
+def _any_of(words: str) -> str:
+    return "|".join(sorted(words.split(), key=len, reverse=True))
+
+
+NAME_WORD = re.compile(f"(?:(?P<aside>{_any_of(ASIDE_WORDS)})|(?P<doubtful>{_any_of(DOUBTFUL_WORDS)})|(?P<layout>{_any_of(LAYOUT_WORDS)}))s?")
+
+
 class Element(NamedTuple):
     """An element of a page; `parent` is its place in the list of elements, `path` the number of its tag path."""
 
@@ -75,15 +88,28 @@ class Block(NamedTuple):
     linked: bool
 
 
+@lru_cache(maxsize=10_000)
+def name_role(name: str) -> int:
+    """What a class or id says of its element; a name with an unknown word, such as "share-price", says nothing."""
+    if name == "header" or re.search("[a-z]", NAME_WORD.sub("", name)):
+        return {"header": DOUBTFUL, "site-header": NAMED}.get(name, PLAIN)
+    kinds = [word.lastgroup for word in NAME_WORD.finditer(name)]
+    if "aside" in kinds or "doubtful" in kinds and len(kinds) > 1:
+        return NAMED
+    return DOUBTFUL if kinds == ["doubtful"] else PLAIN
+
+
 def _role(tag: str, attrs: list) -> int:
     if tag in ASIDE_TAGS:
         return ASIDE
     if tag in HEADINGS or tag in MAIN_TAGS or tag in ("html", "body"):
         return PLAIN  # the id of a heading names its topic
-    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
-    if not ASIDE_NAMES.isdisjoint(names):
-        return DOUBTFUL if tag == "section" else NAMED
-    return DOUBTFUL if tag == "header" or not DOUBTFUL_NAMES.isdisjoint(names) else PLAIN
+    role = {"form": NAMED, "header": DOUBTFUL}.get(tag, PLAIN)
+    for kind, value in attrs:
+        if kind in ("class", "id", "role") and value:
+            told = max(map(name_role, value.lower().split()), default=PLAIN)
+            role = max(role, min(told, DOUBTFUL) if tag == "section" and kind == "id" else told)  # it may name a topic too
+    return role
 
 
 class _Page(HTMLParser):
@@ -93,6 +119,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element(0, "", 0, False, PLAIN)]
         self.open = [0]
+        self.depth = Counter([""])  # open elements of each tag
         self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[Block] = []
         self.text: list[str] = []
@@ -126,17 +153,20 @@ class _Page(HTMLParser):
         role = ASIDE if parent.role == ASIDE else PLAIN if tag == "header" and main and role == DOUBTFUL else role
         self.elements.append(Element(self.open[-1], tag, number, main, role))
         self.open.append(len(self.elements) - 1)
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.link = 0
-        if any(self.elements[o].tag == tag for o in self.open):
+        if self.depth[tag]:
             self.end_block()
             self._close(tag)
 
     def _close(self, tag: str) -> None:
-        while self.elements[self.open.pop()].tag != tag:
-            pass
+        ended = None
+        while ended != tag:
+            ended = self.elements[self.open.pop()].tag
+            self.depth[ended] -= 1
         if len(self.open) < self.link:
             self.link = 0  # a link without an end tag ends with the element around it
 
@@ -164,20 +194,22 @@ def _within(elements: list[Element], chosen: set[int]) -> list[bool]:
     return within
 
 
-def _aside_by_name(elements: list[Element], blocks: list[Block]) -> list[int]:
-    """Elements whose name sets them apart from the article.
+def _aside_by_name(elements: list[Element], blocks: list[Block]) -> tuple[set[int], set[int]]:
+    """Elements whose name sets them apart from the article, and those where it may.
 
     A name does not count on an element that holds the page's largest article element, or most of
     its text; the latter may still be a long discussion when an article element has text beside it.
+    A doubtful name counts in full on an element of links, and on one outside a larger article.
     """
     named = [i for i, e in enumerate(elements) if e.role in (DOUBTFUL, NAMED)]
     if not named:
-        return named
+        return set(), set()
     held = _held(elements, blocks, (len(b.text) for b in blocks))
+    links = _held(elements, blocks, (len(b.text) * b.linked for b in blocks))
     last = list(range(len(elements)))  # the last element within each
     for i in range(len(elements) - 1, 0, -1):
         last[elements[i].parent] = max(last[elements[i].parent], last[i])
-    articles = [i for i, e in enumerate(elements) if e.tag in MAIN_TAGS and 10 * held[i] > held[0]]
+    articles = [i for i, e in enumerate(elements) if e.tag in MAIN_TAGS and not elements[e.parent].main and 10 * held[i] > held[0]]
     largest = max(articles, key=held.__getitem__, default=-1)
 
     def counts(i: int) -> bool:
@@ -186,7 +218,13 @@ def _aside_by_name(elements: list[Element], blocks: list[Block]) -> list[int]:
         beside = (held[a] - (held[i] if a <= i <= last[a] else 0) for a in articles if not i <= a <= last[i])
         return 2 * held[i] <= held[0] or any(10 * text > held[0] for text in beside)
 
-    return [i for i in named if counts(i)]
+    def certain(i: int) -> bool:
+        outside = largest >= 0 and not largest <= i <= last[largest] and held[largest] > held[i]
+        return elements[i].role == NAMED or outside or 2 * links[i] > held[i]
+
+    named = [i for i in named if counts(i)]
+    aside = {i for i in named if certain(i)}
+    return aside, set(named) - aside
 
 
 def path_levels(elements: list[Element], blocks: list[Block]) -> list[float]:
@@ -211,9 +249,7 @@ def path_levels(elements: list[Element], blocks: list[Block]) -> list[float]:
 
 def content_blocks(elements: list[Element], blocks: list[Block]) -> list[str]:
     """The blocks of the article, in page order."""
-    named = _aside_by_name(elements, blocks)
-    aside = _within(elements, {i for i in named if elements[i].role == NAMED})
-    unsure = _within(elements, {i for i in named if elements[i].role == DOUBTFUL})
+    aside, unsure = (_within(elements, chosen) for chosen in _aside_by_name(elements, blocks))
     blocks = [b for b in blocks if not aside[b.element]]
     if not blocks:
         return []
@@ -234,7 +270,8 @@ def content_blocks(elements: list[Element], blocks: list[Block]) -> list[str]:
         menu = b.linked and not elements[b.element].main and not first < i < last
         kept.append(content[i] or whole[b.element] and not unsure[b.element] and not menu)
     start = kept.index(True)
-    titles = [i for i in range(start) if elements[blocks[i].element].tag in HEADINGS]
+    titled = any(k and elements[b.element].tag == "h1" for b, k in zip(blocks, kept))
+    titles = [i for i in range(start) if elements[blocks[i].element].tag in HEADINGS and not titled]
     title = max((i for i in titles if elements[blocks[i].element].tag == "h1"), default=max(titles, default=start))
     for i in range(title, start):
         kept[i] = i == title or not blocks[i].linked

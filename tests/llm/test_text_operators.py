@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -111,11 +112,35 @@ STORY = "A sentence with some length, and commas. Another one follows here, for
     ("<article><div class=entry-header><h1>T</h1></div>§§<section id=related-work><h2>R</h2><p>few</section><p class=share-price>12</article>", "T/§/§/R/few/12"),
     ("<ul><li><a href=a>Home</a></ul><div><h1>T</h1><div>By X</div><div>§§<ul><li>one</ul>§§</div></div>" + "<article><h3>Card</h3><p>Short text.</article>" * 5, "T/By X/§/§/one/§/§"),
     ("<article><h1>T</h1>§§<table><tr><td>1<td>2</table></article><div id=comments>§§§§§§§§</div>", "T/§/§/1/2"),
+    ("<div><h1>T</h1>§§<p class=cookie-recipe>Flour</p><div id=broadcast>§</div><div class=post-header>few</div>§</div>", "T/§/§/Flour/§/few/§"),
 ])
 def test_the_whole_story_stays_whatever_its_elements_are_called(page, lines):
     assert html_extraction.main_text_of(page.replace("§", f"<p>{STORY}</p>")) == lines.replace("/", "\n").replace("§", STORY)
 
 
+@pytest.mark.parametrize("beside", [
+    *[f"<div class={name}>§§<p>ok</div>" for name in ("comments-section", "reader-comments", "commentlist", "advert-box", "sidebar-left", "widget-area", "cookie-notice")],
+    "<div id=respond>§</div>", "<div id=gdpr>§</div>", "<section class=comments>§</section>", "<form><p>Write to us, every week.</p><input name=mail><button>Go</button></form>",
+])
+def test_surroundings_of_a_story_leave_wherever_they_stand(beside):
+    title, story = "<h1>T</h1>", "§§§§§"
+    pages = [f"<main>{title}{story}{beside}</main>", f"<article>{title}§§{beside}§§§</article>", f"<div>{title}{story}</div>{beside}", f"{beside}<main>{title}{story}</main>"]
+    expected = "\n".join(["T", *[STORY] * 5])
+    assert [html_extraction.main_text_of(p.replace("§", f"<p>{STORY}</p>")) for p in pages] == [expected] * 4
+
+
+@pytest.mark.parametrize("title", ["<h1>T</h1>", "<h2>T</h2>"])
+def test_the_name_of_the_site_is_not_part_of_the_story(title):
+    page = f"<header><h1>Site</h1><p>Daily news</header><main>{title}<p>{STORY}<p>{STORY}</main>"
+    assert html_extraction.main_text_of(page) == f"T\n{STORY}\n{STORY}"
+
+
+def test_deeply_nested_pages_take_time_in_line_with_their_length():
+    start = time.process_time()
+    assert html_extraction.main_text_of("<div><article>" * 20_000 + STORY + "</span></b></section>" * 20_000) == STORY
+    assert time.process_time() - start < 5
+
+
 def test_personal_data_by_form():
     # Made-up addresses and numbers.
     text = "x.y@mail.example.org, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, +1 (555) 555-0100 a@b"
