@@ -24,11 +24,58 @@ def test_reordered_passages_are_found_and_others_left(spark, corpus, block_chars
     benchmark = spark.createDataFrame([(1, ITEM), (2, "too short"), (3, None), (None, ITEM)], "item_id long, text string")
     docs = corpus(f"before {ITEM.upper()}! after", turned, " ".join(words[:9]), None, "", f"{ITEM} {ITEM}")
     found = {(r.doc_id, r.item_id, r.tiles) for r in decontamination.contaminated(docs, benchmark, block_chars=block_chars).collect()}
-    assert found == {(1, 1, 1), (2, 1, 2), (6, 1, 1)}
+    assert found == {(d, i, n) for d, n in ((1, 1), (2, 2), (6, 1)) for i in (1, None)}
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, block_chars=block_chars).orderBy("doc_id").collect()] == [3, 4, 5]
     assert decontamination.contaminated(docs, benchmark.filter("false")).count() == 0
 
 
+def test_a_passage_without_an_id_still_removes_documents(spark, corpus):
+    benchmark = spark.createDataFrame([(None, ITEM)], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(corpus(f"so {ITEM}", "clean", None), benchmark).orderBy("doc_id").collect()] == [2, 3]
+
+
+def tiled_by_all_pairs(doc: list, item: list, shortest: int) -> int:
+    """Words of the item that plain greedy string tiling covers."""
+    doc, item, total = [*doc, None], [*item, ""], 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n]:
+                    n += 1
+                best = max(best, (n, -i, -d))
+        length, i, d = best
+        if length < shortest:
+            return total
+        total += length
+        for k in range(length):
+            item[k - i], doc[k - d] = "", None
+
+
+def test_contamination_equals_plain_tiling():
+    pick = random.Random(9)
+    phrase = "which of these is the".split()  # many passages share it
+    items = [(phrase if i % 2 else []) + pick.choices("abcdefgh" if i % 3 else "ab", k=pick.randint(5, 25)) for i in range(40)]
+    known, hits = decontamination.Passages([(i, " ".join(words)) for i, words in enumerate(items)]), 0
+    for _ in range(12):
+        parts = [item[cut:] + item[:cut] for item in pick.sample(items, 2) for cut in [pick.randint(0, 9)]]
+        doc = [*parts[0], *pick.choices("abxy", k=5), *parts[1][: pick.randint(3, 30)], *phrase]
+        covered = {i: tiled_by_all_pairs(doc, item, 5) / len(item) for i, item in enumerate(items)}
+        found = {h["item"]: h["coverage"] for h in known.hits(" ".join(doc))}
+        assert found == {i: share for i, share in covered.items() if share >= 0.8}
+        hits += len(found)
+    assert hits > 12
+
+
+def test_repetitive_texts_are_tiled_in_line_with_their_length():
+    known = decontamination.Passages([(1, "na " * 200), *[(i, f"what is the name of the river near {i} {i + 1} {i + 2} {i + 3} {i + 4}") for i in range(2, 5000)]])
+    start = time.process_time()
+    assert [(h["item"], h["tiles"]) for h in known.hits("na " * 100_000)] == [(1, 1)]
+    assert not any(known.hits("what is the name of the river near here") for _ in range(1000))
+    assert time.process_time() - start < 5
+
+
 def test_short_passages_and_scripts_without_spaces_are_found(spark, corpus):
     chinese = "敏捷的棕色狐狸跳过了那只懒惰的狗"
     benchmark = spark.createDataFrame([(1, chinese), (2, "Rare pair"), (3, "...")], "item_id long, text string")
