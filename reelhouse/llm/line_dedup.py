@@ -3,8 +3,8 @@ r"""Line deduplication: drop lines that many documents share.
 Each line is reduced to a 128-bit digest of its key (edges stripped, ASCII letters lower-cased). The
 digests are range-partitioned by digest and document and sorted within each partition by document
 and position, so a line found in a third of all documents spreads over many tasks. Each partition
-is streamed once: a document's occurrences of a line collapse to their first position and a bitmap,
-and each line leaves one partial count per task. Decisions come back as a compressed bitmap per
+is streamed once in that order: a document counts where its first occurrence of a line passes by, and
+each line leaves one partial count per task. Decisions come back as a compressed bitmap per
 document (64 line positions per word, words without a dropped line left out); texts are never
 shuffled by line.
 
@@ -13,7 +13,7 @@ Only DataFrame functions run on this path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.rows import ID, TEXT, TEXT_KEY, keyed, match_rows, stored
@@ -29,44 +29,49 @@ def line_key(line: Column) -> Column:
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
-    """Per document that loses lines: doc_id, text key and `keep`, a map from word number to 64 keep bits.
+    """Per document that loses lines: doc_id, text key and `keep`, an array of (word, bits) in order of word.
 
     Bit p % 64 of word p / 64 is set if line p stays; absent words keep all their lines. A line is
     dropped when its key has at least `min_chars` code points and at least `min_documents` documents
     hold it; with `keep_first`, its first line in the document with the smallest id stays.
     """
-    lines = keyed(docs).select(ID, TEXT_KEY, F.posexplode(F.split(TEXT, "\n", -1)).alias("line", "_text"))
     key = line_key(F.col("_text"))
-    lines = stored(lines.filter(F.char_length(key) >= max(1, min_chars)).select(F.unhex(F.md5(key)).alias("digest"), ID, TEXT_KEY, "line"))
+    lines = keyed(docs).select(ID, TEXT_KEY, F.posexplode(F.split(TEXT, "\n", -1)).alias("line", "_text"))
+    lines = lines.filter(F.char_length(key) >= max(1, min_chars)).select(F.unhex(F.md5(key)).alias("digest"), ID, TEXT_KEY, "line")
 
     document = ["digest", ID, TEXT_KEY]
-    word, bit = F.floor(F.col("line") / 64).cast("int"), F.expr("shiftleft(1L, line % 64)")
-    occurrences = (
-        lines.repartitionByRange(*document)
-        .sortWithinPartitions(*document, "line")
-        .groupBy(*document)
-        .agg(F.min("line").alias("first"), F.collect_list(F.struct(word.alias("word"), bit.alias("bit"))).alias("bits"))
-    )
-    place = F.struct(F.col(ID).isNull(), ID, TEXT_KEY, "first")
-    common = (
-        occurrences.groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min(place).alias("kept_place"))
-        .filter(F.col("documents") >= min_documents)
-    )
+    ordered = lines.repartitionByRange(*document).sortWithinPartitions(*document, "line")
+    # The window needs no other partitioning or order than this, so it streams over the sorted rows.
+    occurrences = stored(ordered.withColumn("first", F.row_number().over(Window.partitionBy(*document).orderBy("line")) == 1))
+
+    place = F.struct(F.col(ID).isNull(), ID, TEXT_KEY, "line")
+    kept_place = [F.min(place).alias("kept_place")] if keep_first else []
+    common = occurrences.filter("first").groupBy("digest").agg(F.count(F.lit(1)).alias("documents"), *kept_place).filter(F.col("documents") >= min_documents)
     # Written out, so that the join shuffles both sides and adaptive execution can split a very common line.
-    dropped = occurrences.join(stored(common), "digest").select(ID, TEXT_KEY, F.explode("bits").alias("b"), (place == F.col("kept_place")).alias("holds_first"), "first")
+    dropped = occurrences.join(stored(common), "digest")
     if keep_first:
-        dropped = dropped.filter(~(F.col("holds_first") & (F.col("b.word") == F.floor(F.col("first") / 64)) & (F.col("b.bit") == F.expr("shiftleft(1L, first % 64)"))))
-    words = dropped.groupBy(ID, TEXT_KEY, F.col("b.word").alias("word")).agg(F.bitwise_not(F.bit_or("b.bit")).alias("keep"))
-    return words.groupBy(ID, TEXT_KEY).agg(F.map_from_entries(F.collect_list(F.struct("word", "keep"))).alias("keep"))
+        dropped = dropped.filter(~place.eqNullSafe(F.col("kept_place")))
+    words = dropped.groupBy(ID, TEXT_KEY, F.floor(F.col("line") / 64).cast("int").alias("word")).agg(F.bitwise_not(F.bit_or(F.expr("shiftleft(1L, line % 64)"))).alias("bits"))
+    return words.groupBy(ID, TEXT_KEY).agg(F.array_sort(F.collect_list(F.struct("word", "bits"))).alias("keep"))
+
+
+def all_words(keep: str) -> Column:
+    """The bits of every word up to the last one given, so that a line's word is found by its number."""
+
+    def with_gap(entry, i):
+        before = F.when(i == 0, -1).otherwise(F.get(F.col(keep), i - 1)["word"])
+        return F.concat(F.array_repeat(F.lit(-1).cast("long"), entry["word"] - before - 1), F.array(entry["bits"]))
+
+    return F.flatten(F.transform(keep, with_gap))
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """doc_id, kept text, n_lines before dropping and n_dropped for every document."""
+    bitmaps = bitmaps.withColumn("keep", all_words("keep"))
     joined = match_rows(keyed(docs), bitmaps).select(ID, F.split(TEXT, "\n", -1).alias("lines"), "keep")
 
     def stays(_, p):
-        bits = F.try_element_at(F.col("keep"), F.floor(p / 64).cast("int"))
+        bits = F.get(F.col("keep"), F.floor(p / 64).cast("int"))
         return bits.isNull() | (F.call_function("getbit", bits, (p % 64).cast("int")) == 1)
 
     kept = F.when(F.col("keep").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))

@@ -1,10 +1,12 @@
 """Deduplication operators against brute force on small made-up texts, odd rows included."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from reelhouse.llm import exact_dedup, line_dedup, simhash_dedup, substring_dedup
 from reelhouse.llm.components import component_roots
@@ -17,6 +19,30 @@ def test_exact_duplicates_keep_the_smallest_id(corpus):
     assert found == {5: (3, 3, False), 3: (3, 3, True), None: (3, 3, False), 4: (4, 2, True), 9: (4, 2, False), 7: (7, 1, True)}
 
 
+def test_exact_duplicates_match_brute_force(corpus):
+    pick = random.Random(3)
+    rows = [(i, "".join(pick.choices("ab \t\n\r\u00a0", k=pick.randint(0, 4)))) for i in range(400)]
+    groups = {}
+    for number, text in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text), []).append(number)
+    expected = {i: (min(ids), len(ids), i == min(ids)) for ids in groups.values() for i in ids}
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(corpus(*rows)).collect()} == expected
+
+
+def test_fingerprints_match_brute_force(spark, corpus):
+    pick = random.Random(4)
+    texts = [" ".join(pick.choices(["Ab", "c", "été", "ÉTÉ", "x\u00a0y", "1,"], k=pick.randint(0, 30))) for _ in range(60)] + [None, " \t ", "one"]
+
+    def fingerprint(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    found = corpus(*texts).select("doc_id", simhash_dedup.fingerprint("text").alias("fp")).collect()
+    assert {r.doc_id: r.fp % 2**64 for r in found} == {i: fingerprint(t) for i, t in enumerate(texts, 1)}
+
+
 def test_repeated_rows_stay_once_and_keep_other_columns(corpus):
     docs = corpus((1, "x"), (1, "x"), (1, "y"), (2, "x")).withColumnRenamed("source", "keep_id")
     kept = exact_dedup.drop_exact_duplicates(docs)
@@ -56,6 +82,32 @@ def test_first_line_can_stay_and_long_documents_use_many_words(corpus):
     assert found == {1: "\n".join(lines), 2: ""}
 
 
+def test_dropped_lines_match_brute_force(corpus):
+    pick = random.Random(7)
+    pool = ["", "  ", "Menu", " menu\t", "MENU\r", "Été", "été", *[f"line {i}" for i in range(40)]]
+    texts = ["\n".join(pick.choices(pool, k=pick.randint(0, 12))) for _ in range(40)] + [None, "\n" * 300 + "menu\n" * 200 + "own"]
+    rows = [*enumerate(texts, 1), (None, "menu\nx"), (1, texts[0]), (1, "menu\nother"), (1, "menu\nother")]
+
+    def key(line):
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\x0c\r"))
+
+    holders = Counter(k for _, text in {(i, t or "") for i, t in rows} for k in {key(line) for line in text.split("\n")} if k)
+    expected = []
+    for number, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if holders[key(line)] < 10]
+        expected.append((str(number), len(lines), len(lines) - len(kept), "\n".join(kept)))
+    assert 0 < sum(n >= 10 for n in holders.values()) < len(holders)
+    assert sorted((str(r.doc_id), r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_common_lines(corpus(*rows)).collect()) == sorted(expected)
+
+
+def test_lines_are_moved_and_sorted_once_to_find_first_occurrences(corpus, monkeypatch):
+    plans = []
+    monkeypatch.setattr(line_dedup, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or rows)
+    line_dedup.keep_bitmaps(corpus("a\nb"))
+    assert plans[0].count("Exchange") == plans[0].count("Sort [") == 1 and "Aggregate" not in plans[0]
+
+
 @pytest.mark.parametrize("bucket", [100_000, 20])
 def test_repeated_passages_match_brute_force(corpus, monkeypatch, bucket):
     monkeypatch.setattr(substring_dedup, "BUCKET", bucket)
