@@ -2,6 +2,8 @@
 
 * `daily_incremental_load`: one Bronze and Silver run per arrival day, in
   order, each taking only that day's newly landed files;
+* `daily_load_by_bucket`: the same loads into a film table in buckets, which
+  merges read in place;
 * `merge_upsert_latest`: a current-state film table where the latest
   delivery of each id wins; keyless rows go to a quarantine table;
 * `landing_file_audit`, `late_file_report`: per-file checks of the landing area;
@@ -25,16 +27,31 @@ from reelhouse.operators.deliveries import latest_delivery
 from reelhouse.plans import layers
 from reelhouse.plans.catalogue import TYPED_RECORDS_SQL, film_set, tie_break_sql, typed_records, with_sets
 from reelhouse.plans.pipeline import new_store
+from reelhouse.session import scratch_root
+from reelhouse.sources.buckets import BucketedTable
 from reelhouse.sources.landing import eligible_files, load_landing, read_table
 from reelhouse.sources.tables import MergeReport, TableStore
 
 
+#: Landed files for each bucket of the film table, so that a bucket's size does not grow with the catalogue.
+FILES_PER_BUCKET = 50
+
+
 def arrival_days(landing_files: DataFrame) -> list:
     """Distinct arrival dates of eligible files, in order (one entry per day: small)."""
     days = eligible_files(landing_files).select(F.to_date("arrived_at").alias("day")).distinct().orderBy("day")
     return [r.day for r in days.collect()]
 
 
+def by_arrival_day(records: DataFrame, landing_files: DataFrame, path: str) -> DataFrame:
+    """The records written once under `path`, partitioned by their file's `arrival_date`, so that a day is read alone."""
+    files = eligible_files(landing_files).select(F.col("file_path").alias(SOURCE_FILE), F.to_date("arrived_at").alias("arrival_date"))
+    dated = records.join(files, SOURCE_FILE).select(*records.columns, "arrival_date")
+    # Each day's rows come together first, in as many tasks as they need, so a day gets few files.
+    dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(path)
+    return records.sparkSession.read.schema(records.schema.add("arrival_date", "date")).parquet(path)
+
+
 def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFrame) -> list[tuple]:
     """For each arrival day in order: Bronze from that day's files, then a Silver run.
 
@@ -45,13 +62,7 @@ def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFr
     records one Silver film table version. Re-running a finished day inserts
     only its null-id rows again.
     """
-    spark = store.spark
-    files = eligible_files(landing_files).select(F.col("file_path").alias(SOURCE_FILE), F.to_date("arrived_at").alias("arrival_date"))
-    staging = f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}"
-    dated = records.join(files, SOURCE_FILE).select(*records.columns, "arrival_date")
-    # Each day's rows come together first, in as many tasks as they need, so a day gets few files.
-    dated.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(staging)
-    by_day = spark.read.schema(records.schema.add("arrival_date", "date")).parquet(staging)
+    by_day = by_arrival_day(records, landing_files, f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}")
     reports = []
     for day in arrival_days(landing_files):
         batch = by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
@@ -69,6 +80,18 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(layers.SILVER)
 
 
+def daily_load_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final Silver after one merge per arrival day into a film table in buckets, which no merge moves."""
+    root, landing_files = scratch_root(spark, "buckets"), read_table(spark, data_dir, "landing_files")
+    buckets = max(8, landing_files.count() // FILES_PER_BUCKET)
+    films = BucketedTable(f"films_{uuid.uuid4().hex}", f"{root}/films", KEY, buckets)
+    records = typed_records(filter_required(load_landing(spark, data_dir), ("title",))).select(*SILVER_COLUMNS)
+    by_day = by_arrival_day(records, landing_files, f"{root}/landing-by-day")
+    for day in arrival_days(landing_files):
+        films.merge_insert_only(by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date"))
+    return films.forget(spark)
+
+
 def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before, inserted and after for each arrival-day run of the incremental load."""
     store = new_store(spark, "daily-report")
