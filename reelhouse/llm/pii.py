@@ -203,7 +203,11 @@ def _listed(spans: str) -> Column:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per kind and all marked spans of every document of the corpus."""
     found = personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(4)]
     return found.select(ID, *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 

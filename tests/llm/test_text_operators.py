@@ -220,6 +220,13 @@ def test_documents_without_an_id_count_as_documents(corpus):
     assert [[pii.KINDS[s.kind] for s in r.spans] for r in found] == [["term", "email"]] * 4
 
 
+def test_the_report_counts_each_kind_of_entity(spark, corpus, workdir):
+    # Made-up addresses and a made-up phone number.
+    corpus("a@b.org c@d.org 10.0.0.25", "call +1 (555) 555-0100", "a@b.org", None).write.parquet(f"{workdir}/documents.parquet")
+    report = pii.personal_data_report(spark, workdir).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, report.collect())) == [(1, 2, 1, 0, 0), (2, 0, 0, 0, 1), (3, 1, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
 def test_word_hashes_depend_on_the_word_alone():
     a, b = decontamination.word_hashes("one two one"), decontamination.word_hashes("  two\none")
     assert a[0] == a[2] == b[1] and a[1] == b[0] and len(np.unique(a)) == 2
