@@ -64,9 +64,14 @@ def ingest_landing_folder(store: TableStore, folder: str, table: str = BRONZE) -
     return bronze_load(store, records, table)
 
 
+def stage_bronze(store: TableStore, records: DataFrame, table: str = BRONZE) -> Commit:
+    """Write the landing records as they are, as the Bronze version that comes next when it is committed."""
+    return store.stage(records, table, "overwrite", "overwrite")
+
+
 def bronze_load(store: TableStore, records: DataFrame, table: str = BRONZE) -> Commit:
     """Overwrite Bronze with the landing records as they are; returns the version (rows written)."""
-    return store.save(records, table, mode="overwrite", operation="overwrite")
+    return store.commit(stage_bronze(store, records, table))[0]
 
 
 def ingest_sent_files(store: TableStore, files: DataFrame) -> tuple[int, int]:
@@ -111,14 +116,19 @@ def silver_films(bronze: DataFrame) -> DataFrame:
     return ensure_key(prune_columns(typed, SILVER_DROPPED), KEY)
 
 
+def keyed_records(bronze: DataFrame) -> DataFrame:
+    """The raw Bronze rows with the key that the film table gives them."""
+    return bronze if KEY in bronze.columns else ensure_key(cast_columns(bronze, {"release_date": "date"}), KEY)
+
+
 def silver_bridges(bronze: DataFrame, known: DataFrame | None = None) -> dict[str, DataFrame]:
     """The raw list bridges of Bronze, untitled rows included, keyed like the film table.
 
-    Records whose id is among the `known` films are left out; a null id is never known.
+    Records whose id is among the `known` ids are left out; a null id is never known.
     """
-    keyed = bronze if KEY in bronze.columns else ensure_key(cast_columns(bronze, {"release_date": "date"}), KEY)
+    keyed = keyed_records(bronze)
     if known is not None:
-        keyed = keyed.join(known.select(KEY).join(keyed.select(KEY).distinct(), KEY, "left_semi").distinct(), KEY, "left_anti")
+        keyed = keyed.join(known, KEY, "left_anti")
     return {
         table: explode_multivalue(keyed, KEY, column, name, LIST_SEPARATOR)
         for column, name, table in BRIDGES
@@ -141,19 +151,25 @@ def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate:
     if bronze is None:
         bronze = store.read(BRONZE)
     films = silver_films(bronze)
-    others = []
+    writes = []
     if deduplicate:
         mode = "append" if store.exists(REJECTED) else "overwrite"
-        others.append((films.filter(F.col(KEY).isNull()), REJECTED, mode, mode))
+        writes.append((films.filter(F.col(KEY).isNull()), REJECTED, mode, mode))
         films = one_per_key(films.filter(F.col(KEY).isNotNull()), KEY)
-    known = store.read(SILVER) if store.exists(SILVER) else None
-    film_commit, report = store.stage_create_or_merge(films, SILVER, [KEY])
-    for table, frame in silver_bridges(bronze, known).items():
-        mode = "append" if known is not None and store.exists(bridge_table(table)) else "overwrite"
-        others.append((frame, bridge_table(table), mode, mode))
-    staged = [film_commit] + store.stage_all(others)
+    before = store.current(SILVER).row_count if store.exists(SILVER) else None
+    # The film table is searched once for the ids of the run; the merge and the bridges share what is found.
+    known = None if before is None else store.known_keys(keyed_records(bronze), SILVER, [KEY]).persist()
+    try:
+        for table, frame in silver_bridges(bronze, known).items():
+            mode = "append" if known is not None and store.exists(bridge_table(table)) else "overwrite"
+            writes.append((frame, bridge_table(table), mode, mode))
+        merge = (films, SILVER, "overwrite", "create") if known is None else (store.unseen(films, SILVER, [KEY], known), SILVER, "append", "merge")
+        staged = store.stage_all([merge, *writes])
+    finally:
+        if known is not None:
+            known.unpersist()
     store.commit(*staged)
-    return SilverRun(report, staged)
+    return SilverRun(MergeReport(before or 0, staged[0].rows_written, staged[0].row_count), staged)
 
 
 def gold_publish(store: TableStore, rows_per_file: int = 1_000_000) -> Commit:

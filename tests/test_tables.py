@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.layout import RAW_COLUMNS
+from reelhouse.plans import layers
 from reelhouse.sources.tables import TableStore, VersionNotFound
 
 SCHEMA = "id string, title string"
@@ -111,7 +113,6 @@ def test_register_view_for_sql(spark, workdir):
 
 def test_silver_load_deduplicate_option(spark, workdir):
     from reelhouse.layout import RAW_COLUMNS
-    from reelhouse.plans import layers
 
     cols = list(RAW_COLUMNS) + ["src_file"]
 
@@ -151,3 +152,15 @@ def test_diff_between_versions_keeps_repeats(spark, workdir):
     store.save(spark.createDataFrame([("1", "A"), ("3", "C")], SCHEMA), t)
     got = sorted((r.id, r.title, r.change) for r in store.diff(t, 0, 1).collect())
     assert got == [("1", "A", "removed"), ("2", "B", "removed"), ("3", "C", "added")]
+
+
+def test_a_silver_run_searches_the_film_table_once(spark, workdir, monkeypatch):
+    store = TableStore.create(spark, f"{workdir}/wh")
+    others = [F.lit("x, y").alias(c) for c in RAW_COLUMNS if c not in ("id", "title")]
+    bronze = spark.createDataFrame([("1", "One"), (None, "No id"), ("2", None)], "id string, title string").select("*", *others, F.lit("f.csv").alias("src_file"))
+    layers.silver_load(store, bronze)
+    reads, read = [], TableStore.read
+    monkeypatch.setattr(TableStore, "read", lambda self, table, version=None: reads.append(table) or read(self, table, version))
+    run = layers.silver_load(store, bronze)
+    assert reads == [layers.SILVER]
+    assert (run.report.rows_before, run.report.rows_inserted, run.report.rows_after) == (2, 1, 3)
