@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from reelhouse.plans.pipeline import new_store
 from reelhouse.session import scratch_root
 from reelhouse.sources.buckets import BucketedTable
 from reelhouse.sources.landing import eligible_files, load_landing, read_table
-from reelhouse.sources.tables import MergeReport, TableStore
+from reelhouse.sources.tables import Commit, MergeReport, TableStore
 
 
 #: Landed files for each bucket of the film table, so that a bucket's size does not grow with the catalogue.
@@ -63,13 +64,19 @@ def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFr
     only its null-id rows again.
     """
     by_day = by_arrival_day(records, landing_files, f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}")
-    reports = []
-    for day in arrival_days(landing_files):
-        batch = by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date")
-        layers.bronze_load(store, batch)
-        run = layers.silver_load(store)
-        r: MergeReport = run.report
-        reports.append((day, r.rows_before, r.rows_inserted, r.rows_after))
+    days, reports = arrival_days(landing_files), []
+
+    def stage(day) -> Commit:
+        return layers.stage_bronze(store, by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date"))
+
+    with ThreadPoolExecutor(1) as ahead:
+        bronze = ahead.submit(stage, days[0]) if days else None
+        for day, following in zip(days, [*days[1:], None]):
+            store.commit(bronze.result())
+            # The next day's records are written while this day's are merged, and become Bronze after that.
+            bronze = ahead.submit(stage, following) if following else None
+            r: MergeReport = layers.silver_load(store).report
+            reports.append((day, r.rows_before, r.rows_inserted, r.rows_after))
     return reports
 
 
