@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,17 +66,30 @@ def run_daily_loads(store: TableStore, records: DataFrame, landing_files: DataFr
     by_day = by_arrival_day(records, landing_files, f"{store.root}/_staging/landing-by-day-{uuid.uuid4().hex[:10]}")
     days, reports = arrival_days(landing_files), []
 
-    def stage(day) -> Commit:
-        return layers.stage_bronze(store, by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date"))
+    def stage(day, after: Commit | None) -> Commit:
+        return layers.stage_bronze(store, by_day.filter(F.col("arrival_date") == F.lit(day)).drop("arrival_date"), after=after)
 
-    with ThreadPoolExecutor(1) as ahead:
-        bronze = ahead.submit(stage, days[0]) if days else None
+    def finish(before: Future | None, bronze: Commit, merge: Future) -> MergeReport:
+        if before is not None:
+            before.result()  # no day becomes visible after one that failed
+        store.commit(bronze)
+        return layers.finish_silver_load(store, merge.result()).report
+
+    # Three days are at work at once: the records of the next are written while the films of one are merged and the
+    # bridges of the one before are filled. Days are committed in order.
+    with ThreadPoolExecutor(1) as ahead, ThreadPoolExecutor(1) as merging, ThreadPoolExecutor(1) as behind:
+        films = finished = None
+        bronze = ahead.submit(stage, days[0], None) if days else None
         for day, following in zip(days, [*days[1:], None]):
-            store.commit(bronze.result())
-            # The next day's records are written while this day's are merged, and become Bronze after that.
-            bronze = ahead.submit(stage, following) if following else None
-            r: MergeReport = layers.silver_load(store).report
-            reports.append((day, r.rows_before, r.rows_inserted, r.rows_after))
+            landed = bronze.result()
+            bronze = ahead.submit(stage, following, landed) if following else None
+            merge = merging.submit(layers.begin_silver_load, store, store.read_staged(landed), films)
+            earlier, finished = finished, behind.submit(finish, finished, landed, merge)
+            reports.append((day, finished))
+            films = merge.result().commit
+            if earlier is not None:
+                earlier.result()  # the next merge reads this day's films on top of committed ones
+    reports = [(day, r.rows_before, r.rows_inserted, r.rows_after) for day, r in ((day, run.result()) for day, run in reports)]
     return reports
 
 

@@ -64,9 +64,9 @@ def ingest_landing_folder(store: TableStore, folder: str, table: str = BRONZE) -
     return bronze_load(store, records, table)
 
 
-def stage_bronze(store: TableStore, records: DataFrame, table: str = BRONZE) -> Commit:
-    """Write the landing records as they are, as the Bronze version that comes next when it is committed."""
-    return store.stage(records, table, "overwrite", "overwrite")
+def stage_bronze(store: TableStore, records: DataFrame, table: str = BRONZE, after: Commit | None = None) -> Commit:
+    """Write the landing records as they are, as the Bronze version that comes next (or follows `after`) when it is committed."""
+    return store.stage(records, table, "overwrite", "overwrite", after=after)
 
 
 def bronze_load(store: TableStore, records: DataFrame, table: str = BRONZE) -> Commit:
@@ -136,6 +136,52 @@ def silver_bridges(bronze: DataFrame, known: DataFrame | None = None) -> dict[st
     }
 
 
+def _bridge_writes(store: TableStore, bronze: DataFrame, known: DataFrame | None) -> list[tuple]:
+    """The writes that let the bridges grow by a run's records; without a film table they start anew."""
+    modes = {table: "append" if known is not None and store.exists(bridge_table(table)) else "overwrite" for _, _, table in BRIDGES}
+    return [(frame, bridge_table(table), modes[table], modes[table]) for table, frame in silver_bridges(bronze, known).items()]
+
+
+@dataclass
+class FilmMerge:
+    """The film table's part of a Silver run, written but not committed; `finish_silver_load` does the rest."""
+
+    commit: Commit
+    bronze: DataFrame
+    known: DataFrame | None
+
+
+def begin_silver_load(store: TableStore, bronze: DataFrame, after: Commit | None = None) -> FilmMerge:
+    """Merge a run's films on top of `after`, the film table's version of the run before, committed or not.
+
+    The next run can begin as soon as this returns, while the bridges of this one are still written.
+    """
+    films = silver_films(bronze)
+    if after is None and store.exists(SILVER):
+        after = store.current(SILVER)
+    if after is None:
+        return FilmMerge(store.stage(films, SILVER, "overwrite", "create"), bronze, None)
+    known = store.known_keys(keyed_records(bronze), SILVER, [KEY], after).persist()
+    try:
+        new = store.unseen(films, SILVER, [KEY], known, after)
+        return FilmMerge(store.stage(new, SILVER, "append", "merge", after=after, fold=True), bronze, known)
+    except BaseException:
+        known.unpersist()
+        raise
+
+
+def finish_silver_load(store: TableStore, merge: FilmMerge) -> SilverRun:
+    """Write the bridges of a run that has begun, and commit them together with its films."""
+    try:
+        staged = [merge.commit, *store.stage_all(_bridge_writes(store, merge.bronze, merge.known))]
+    finally:
+        if merge.known is not None:
+            merge.known.unpersist()
+    store.commit(*staged)
+    films = merge.commit
+    return SilverRun(MergeReport(films.row_count - films.rows_written, films.rows_written, films.row_count), staged)
+
+
 def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate: bool = False) -> SilverRun:
     """One Silver run from Bronze (default: Bronze's current version).
 
@@ -160,9 +206,7 @@ def silver_load(store: TableStore, bronze: DataFrame | None = None, deduplicate:
     # The film table is searched once for the ids of the run; the merge and the bridges share what is found.
     known = None if before is None else store.known_keys(keyed_records(bronze), SILVER, [KEY]).persist()
     try:
-        for table, frame in silver_bridges(bronze, known).items():
-            mode = "append" if known is not None and store.exists(bridge_table(table)) else "overwrite"
-            writes.append((frame, bridge_table(table), mode, mode))
+        writes += _bridge_writes(store, bronze, known)
         merge = (films, SILVER, "overwrite", "create") if known is None else (store.unseen(films, SILVER, [KEY], known), SILVER, "append", "merge")
         staged = store.stage_all([merge, *writes])
     finally:
