@@ -1,9 +1,15 @@
 """Periods of a film as records of earlier and later exports come in, whatever their order."""
 
+import datetime
 import itertools
 import json
+import os
 
+from reelhouse.layout import RAW_COLUMNS
+from reelhouse.sources.tables import TableStore
+from reelhouse.streaming import history
 from reelhouse.streaming.history import periods, with_record
+from reelhouse.streaming.landing import parquet_record_stream
 
 
 def film(title, src_file, votes=1):
@@ -27,3 +33,28 @@ def test_late_records_correct_periods_in_any_order():
             with_record(states, *record)
         found = [(json.loads(f)["title"], start, end) for f, start, end in periods(states)]
         assert found == [("A", "2026-01-01", "2026-01-03"), ("B", "2026-01-03", "2026-01-04"), ("A", "2026-01-04", "2026-01-05"), ("B", "2026-01-05", None)]
+
+
+def test_stream_corrects_periods_and_keeps_state_in_few_partitions(spark, workdir):
+    day = [datetime.datetime(2026, 1, d) for d in range(1, 10)]
+    schema = ", ".join(f"{c} string" for c in (*RAW_COLUMNS, "src_file"))
+    # Made-up exports for the test; the second arrives after the third.
+    manifest = spark.createDataFrame([("a.csv", day[0], day[0]), ("b.csv", day[2], day[7]), ("c.csv", day[4], day[4])], "file_path string, exported_at timestamp_ntz, arrived_at timestamp_ntz")
+    store, checkpoint = TableStore.create(spark, f"{workdir}/wh"), f"{workdir}/checkpoint"
+    os.makedirs(f"{workdir}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        for files in ([("a.csv", "A"), ("c.csv", "A")], [("b.csv", "B")]):
+            for name, title in files:
+                rows = [{"id": "1", "title": title, "src_file": name}, {"id": None, "title": title, "src_file": name}]
+                spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{workdir}/landing/{name}.parquet")
+            history.film_history_stream(store, parquet_record_stream(spark, f"{workdir}/landing", schema, 1), manifest, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    found = sorted((r.valid_from, r.valid_to, r.title) for r in history.film_history(store).filter("NOT is_current").collect())
+    assert found == [(day[0], day[2], "A"), (day[2], day[4], "B")]
+    assert [r.valid_from for r in history.film_history(store).filter("is_current").collect()] == [day[4]]
+    partitions = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
