@@ -34,8 +34,14 @@ from reelhouse.sources.landing import eligible_files, load_landing, read_table
 from reelhouse.sources.tables import Commit, MergeReport, TableStore
 
 
-#: Landed files for each bucket of the film table, so that a bucket's size does not grow with the catalogue.
-FILES_PER_BUCKET = 50
+#: Landed files for each bucket of the film table, so that a bucket's size does not grow with the catalogue. Every
+#: load adds a file to each bucket and every merge opens them all, so buckets hold as many keys as a task sorts with ease.
+FILES_PER_BUCKET = 1000
+
+
+def bucket_count(landing_files: DataFrame) -> int:
+    """Buckets of a film table that is loaded from the landed files."""
+    return max(8, landing_files.count() // FILES_PER_BUCKET)
 
 
 def arrival_days(landing_files: DataFrame) -> list:
@@ -103,8 +109,7 @@ def daily_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final Silver after one merge per arrival day into a film table in buckets, which no merge moves."""
     root, landing_files = scratch_root(spark, "buckets"), read_table(spark, data_dir, "landing_files")
-    buckets = max(8, landing_files.count() // FILES_PER_BUCKET)
-    films = BucketedTable(f"films_{uuid.uuid4().hex}", f"{root}/films", KEY, buckets)
+    films = BucketedTable(f"films_{uuid.uuid4().hex}", f"{root}/films", KEY, bucket_count(landing_files))
     records = typed_records(filter_required(load_landing(spark, data_dir), ("title",))).select(*SILVER_COLUMNS)
     by_day = by_arrival_day(records, landing_files, f"{root}/landing-by-day")
     for day in arrival_days(landing_files):

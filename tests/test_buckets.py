@@ -48,3 +48,7 @@ def test_merges_do_not_move_the_table(spark, films):
 def test_daily_loads_by_bucket_match_sql(spark, request, tables):
     folder = request.getfixturevalue(tables)
     assert_same(incremental.daily_load_by_bucket(spark, folder), folder, incremental.DAILY_LOADS_SQL)
+
+
+def test_buckets_are_few_enough_for_many_loads(spark):
+    assert [incremental.bucket_count(spark.range(files)) for files in (50, 5_000, 50_000)] == [8, 8, 50]
