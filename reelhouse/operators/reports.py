@@ -10,6 +10,7 @@ genre holding a third of all films) therefore cost one partial row per task.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -284,20 +285,23 @@ def top_keywords(films: DataFrame, k: int = 50) -> DataFrame:
     return counts.orderBy(F.col("est_films").desc(), F.col("keyword").asc()).limit(k)
 
 
-def _by_filter_choice(films: DataFrame, *measures: Column) -> DataFrame:
+def _by_filter_choice(films: DataFrame, *measures: Column, with_off: bool = True) -> DataFrame:
     """The measures of each film once per combination of year, genre and country filters that it falls into.
 
     `all_years`, `all_genres` and `all_countries` are true where a filter is off; its column is then
-    null. With a filter on, null stands for films without a date, genre or country.
+    null. With a filter on, null stands for films without a date, genre or country. Without `with_off`, only
+    the combinations with all three filters on are listed.
     """
 
     def choices(column: str) -> Column:
         tokens = F.coalesce(conformed_tokens(column), F.array().cast("array<string>"))
         on = F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(None).cast("string")))
+        listed = F.transform(on, lambda t: F.struct(F.lit(False).alias("all"), t.alias("value")))
         off = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("string").alias("value")))
-        return F.concat(off, F.transform(on, lambda t: F.struct(F.lit(False).alias("all"), t.alias("value"))))
+        return F.concat(off, listed) if with_off else listed
 
-    years = F.array(F.struct(F.lit(True).alias("all"), F.lit(None).cast("int").alias("value")), F.struct(F.lit(False).alias("all"), F.year("release_date").alias("value")))
+    off_year = [F.struct(F.lit(True).alias("all"), F.lit(None).cast("int").alias("value"))] if with_off else []
+    years = F.array(*off_year, F.struct(F.lit(False).alias("all"), F.year("release_date").alias("value")))
     listed = films.select(*measures, years.alias("years"), choices("genres").alias("_genres"), choices("production_countries").alias("_countries"))
     for column, name in (("years", "y"), ("_genres", "g"), ("_countries", "c")):
         listed = listed.withColumn(name, F.explode(column)).drop(column)
@@ -325,11 +329,22 @@ def dashboard_cube(films: DataFrame) -> DataFrame:
     return listed.groupBy(*FILTER_CHOICE).agg(*_rating_measures(), *_money_measures(), F.sum("_profit").cast("bigint").alias("total_profit"))
 
 
+def _with_filters_off(listed: DataFrame) -> DataFrame:
+    """Rows listed with all three filters on, once for each way to switch some of them off."""
+    names = FILTER_CHOICE[:3]
+    switches = F.array(*[F.struct(*[F.lit(off).alias(n) for n, off in zip(names, way)]) for way in product((True, False), repeat=3)])
+    switched = listed.drop(*names).withColumn("_off", F.explode(switches))
+    values = [F.when(~F.col(f"_off.{n}"), F.col(value)).alias(value) for n, value in zip(names, FILTER_CHOICE[3:])]
+    return switched.select("_off.*", *values, *[c for c in switched.columns if c not in ("_off", *FILTER_CHOICE)])
+
+
 def top_films_by_filter(films: DataFrame, k: int = 10) -> DataFrame:
     """The `k` best-rated and `k` most popular films for every combination of the dashboard's filters.
 
-    Candidates and their order are those of `top_rated` and `top_popular`. Every task first keeps the `k` best
-    films it has for each choice, and only those are shuffled (a rank with a limit is pushed below the exchange).
+    Candidates and their order are those of `top_rated` and `top_popular`. Films are first ranked with all filters
+    on, which lists each of them least often. Who is among the best with a filter off is so with it on, too, so the
+    other rankings are made from these winners alone. Every task keeps the `k` best films it has for each choice, and
+    only those are shuffled (a rank with a limit is pushed below the exchange).
     """
     votes = F.coalesce(F.col("vote_count"), F.lit(0)).cast("bigint")
     rated_rank = F.when((F.col("vote_average") != 0) & (votes >= 0), F.struct((-F.col("vote_average")).alias("first"), (-votes).alias("then")))
@@ -337,10 +352,13 @@ def top_films_by_filter(films: DataFrame, k: int = 10) -> DataFrame:
     rankings = F.array(F.struct(F.lit("rated").alias("ranking"), rated_rank.alias("order")), F.struct(F.lit("popular").alias("ranking"), popular_rank.alias("order")))
     shown = [F.col(c) for c in (KEY, "title", "vote_average", "vote_count", "popularity")]
     candidates = films.withColumn("_r", F.explode(F.filter(rankings, lambda r: r["order"].isNotNull())))
-    listed = _by_filter_choice(candidates, *shown, F.col("_r.ranking").alias("ranking"), F.col("_r.order").alias("_order"))
+    listed = _by_filter_choice(candidates, *shown, F.col("_r.ranking").alias("ranking"), F.col("_r.order").alias("_order"), with_off=False)
     best = Window.partitionBy(*FILTER_CHOICE, "ranking").orderBy("_order", KEY)
-    ranked = listed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return ranked.select(*FILTER_CHOICE, "ranking", "rank", KEY, "title", "vote_average", "vote_count", "popularity")
+    winners = listed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).drop("rank")
+    # A film can win under several genres or countries; with these filters off it takes one place.
+    ranked = _with_filters_off(winners).withColumn("rank", F.dense_rank().over(best)).filter(F.col("rank") <= k)
+    once = ranked.dropDuplicates([*FILTER_CHOICE, "ranking", "rank"])
+    return once.select(*FILTER_CHOICE, "ranking", "rank", KEY, "title", "vote_average", "vote_count", "popularity")
 
 
 def frequent_collaborators(films: DataFrame, min_films: int = 2) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from oracle import assert_same
 from reelhouse.layout import KEY
-from reelhouse.operators import influence, names, periods
+from reelhouse.operators import influence, names, periods, reports
 from reelhouse.plans import insights
 from reelhouse.plans.catalogue import film_set
 
@@ -29,6 +29,19 @@ def test_jobs_match_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
+def test_films_are_first_ranked_under_their_own_values_alone(spark):
+    # Made-up films with more genres and countries than any real one.
+    many = [(str(i), f"film {i}", 5.0, i, 1.0, datetime.date(2000 + i % 2, 1, 1), "a,b,c,d", "x,y,z") for i in range(40)]
+    films = spark.createDataFrame(many, f"{KEY} string, title string, vote_average double, vote_count int, popularity double, release_date date, genres string, production_countries string")
+    best = reports.top_films_by_filter(films)
+    found = [r.id for r in best.filter("all_years AND all_genres AND all_countries AND ranking = 'rated'").orderBy("rank").collect()]
+    assert found == [str(i) for i in range(39, 29, -1)]
+    assert best.count() == 3 * 5 * 4 * 2 * 10
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    # The innermost lists, those of all films, hold no choice with a filter off.
+    assert "true" not in plan[plan.rindex("WindowGroupLimit"):]
+
+
 def test_planted_name_endings_are_found(spark):
     films = [(str(i), f"Studio {i % 5},Inc." if i % 2 else f"Inc. {i}, Nova , Works") for i in range(60)] + [("x", ", Inc.,,Inc.,Nova"), ("none", None)]
     table = spark.createDataFrame(films, f"{KEY} string, production_companies string")
