@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse.layout import KEY
 from reelhouse.operators import star
 from reelhouse.operators.multivalue import conform_bridge
-from reelhouse.plans.catalogue import conformed_sql, film_set, film_set_from, with_sets
+from reelhouse.plans.catalogue import conformed_sql, film_set, film_set_columns, film_set_from, with_sets
 from reelhouse.plans.pipeline import new_store
 from reelhouse.sources.landing import eligible_files, load_landing, read_table
 from reelhouse.sources.tables import TableStore
@@ -47,6 +47,12 @@ DIM_COLLECTION_COLUMNS = ("collection_name",)
 FACT_FILMS_COLUMNS = ("genres", "release_date", "budget", "revenue", "runtime", "vote_average")
 FACT_MOVIE_RATING_COLUMNS = ("vote_average", "release_date")
 GENRE_PROFITABILITY_COLUMNS = ("genres", "release_date", "budget", "revenue", "runtime", "vote_average")
+# Columns that any of the ten tables is made from.
+STAR_COLUMNS = tuple(
+    dict.fromkeys(
+        DIM_FILM_COLUMNS + DIM_LANGUAGE_COLUMNS + DIM_PRODUCTION_COLUMNS + DIM_CASTING_COLUMNS + DIM_COLLECTION_COLUMNS + FACT_FILMS_COLUMNS + FACT_MOVIE_RATING_COLUMNS
+    )
+)
 
 
 FILM_SET_TABLE = "silver.film_set"
@@ -88,7 +94,7 @@ def refresh_star(store: TableStore, landed: DataFrame, layer: str = "star") -> d
     stored = {name: store.read(f"{layer}.{name}") for name in STAR_TABLES} if known else {}
     films = landed.join(stored["dim_film"].select(KEY), KEY, "left_anti").select(landed.columns) if known else landed
     path = f"{store.root}/_staging/new-films-{uuid.uuid4().hex[:10]}"
-    films.write.parquet(path)
+    films.select(*film_set_columns(STAR_COLUMNS)).write.parquet(path)
     films = store.spark.read.parquet(path)
     tables = star.build_star(films)
     if known:
@@ -107,13 +113,14 @@ def star_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store, month = new_store(spark, "star-refresh"), F.trunc("arrived_at", "month")
     records = load_landing(spark, data_dir, with_arrival=True)
     staging = f"{store.root}/_staging/landing-by-month"
-    # Written once by month, so that each refresh reads only its own files' records.
-    records.withColumn("arrival_month", month).hint("rebalance", "arrival_month").write.partitionBy("arrival_month").parquet(staging)
+    # Written once by month, so that each refresh reads only its own files' records. Every task writes the months it
+    # has, of which there are few, so the records are not shuffled for it.
+    records.withColumn("arrival_month", month).write.partitionBy("arrival_month").parquet(staging)
     by_month = spark.read.schema(records.schema.add("arrival_month", "date")).parquet(staging)
     months = eligible_files(read_table(spark, data_dir, "landing_files")).select(month.alias("month")).distinct().orderBy("month")
     reports = []
     for (first_day,) in months.filter("month IS NOT NULL").collect():
-        landed = film_set_from(by_month.filter(F.col("arrival_month") == F.lit(first_day)))
+        landed = film_set_from(by_month.filter(F.col("arrival_month") == F.lit(first_day)), STAR_COLUMNS)
         reports += [(first_day, name, *rows) for name, rows in refresh_star(store, landed).items()]
     return spark.createDataFrame(reports, "arrival_month date, table_name string, rows_added bigint, rows_after bigint")
 

@@ -25,3 +25,10 @@ def test_monthly_report_counts_every_row_once(spark, sf0001):
         assert r.rows_after == last.get(r.table_name, 0) + r.rows_added
         last[r.table_name] = r.rows_after
     assert last["dim_film"] == film_set(spark, sf0001).count()
+
+
+def test_refresh_copies_only_what_the_star_holds(spark, sf0001):
+    store = new_store(spark, "refresh-columns")
+    refresh_star(store, film_set(spark, sf0001))
+    copied = set(spark.read.parquet(f"{store.root}/_staging/new-films-*").columns)
+    assert {"id", "overview", "writers"} <= copied and not copied & {"homepage", "tagline", "keywords", "poster_path"}
