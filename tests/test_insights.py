@@ -135,3 +135,11 @@ def test_influence_solves_its_equations(spark):
     assert [found[p].influence for p in listed] == pytest.approx(list(expected), rel=1e-4)
     assert [found[p].partners for p in listed] == [int((row > 0).sum()) for row in w]
     assert sum(r.influence for r in found.values()) == pytest.approx(1, abs=1e-4)
+
+
+def test_influence_moves_one_number_for_each_person_of_a_block():
+    films = [([1, other],) for other in range(2, 102)]
+    block = next(influence._film_block(2)(0, films))
+    moved = {int(p): n for _, (_, ids, links) in influence._links(block) for p, n in zip(ids, links)}
+    assert sum(len(ids) for _, (_, ids, _) in influence._links(block)) == 101  # not one for each of the 200 credits
+    assert moved[1] == 100 and all(moved[p] == 1 for p in range(2, 102))
